@@ -46,7 +46,7 @@ from panelwise.operators.ranking import rank_extremes
 from panelwise.operators.windows import previous_exact, running_total
 from panelwise.sources.readers import life_records
 from panelwise.sources.schemas import LIFE_PANEL
-from panelwise.sources.storage import new_location, subpath
+from panelwise.sources.storage import new_location, reads_from, subpath
 
 KEY = ["country", "year"]
 # Status values in the order a missing status is filled from a country's other rows.
@@ -156,14 +156,13 @@ def clean_life_records(raw: DataFrame, location: str) -> CleanResult:
     """
     table_path = subpath(location, "table")
     missing_path = subpath(location, "still_missing")
-    if any(p.removeprefix("file:").startswith(location.removeprefix("file:"))
-           for p in raw.inputFiles()):
+    if reads_from(raw, location):
         raise ValueError(f"refusing to write the cleaned panel over its input {location}")
     (clean_panel(raw).repartition("country").sortWithinPartitions(*KEY)
      .write.mode("errorifexists").parquet(table_path))
     spark = raw.sparkSession
     table = spark.read.schema(LIFE_PANEL).parquet(table_path)
-    missing = table.filter(F.col("status").isNull() | F.col("life_expectancy").isNull())
+    missing = still_missing(table)
     missing.write.mode("errorifexists").parquet(missing_path)
     return CleanResult(table, spark.read.schema(LIFE_PANEL).parquet(missing_path), location)
 

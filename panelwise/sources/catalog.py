@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwise.sources.storage import new_location
+from panelwise.sources.storage import new_location, reads_from
 
 
 def _quote(name: str) -> str:
@@ -71,8 +71,7 @@ def stage(df: DataFrame, name: str, schema: T.StructType, location: str | None =
     """
     spark = df.sparkSession
     location = location or new_location(spark, f"stage-{name}")
-    target = location.removeprefix("file:").rstrip("/")
-    if any(path.removeprefix("file:").startswith(target) for path in df.inputFiles()):
+    if reads_from(df, location):
         raise ValueError(f"refusing to stage {name} into {location}, which the query reads")
     drop_table(spark, name)
     create_table(spark, name, schema, location)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,19 @@ def subpath(base: str, *parts: str) -> str:
     return _join(base, *parts)
 
 
+def _plain(path: str) -> str:
+    if path.startswith("file:"):
+        path = urlparse(path).path
+    return path.rstrip("/")
+
+
+def reads_from(df: DataFrame, location: str) -> bool:
+    """True when the plan of ``df`` reads any file at or below ``location``."""
+    target = _plain(location)
+    return any(_plain(p) == target or _plain(p).startswith(target + "/")
+               for p in df.inputFiles())
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 
