@@ -253,6 +253,14 @@ def covid_cumulative_drops(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("location", "date", "prev_date", "prev_total_cases", "total_cases"))
 
 
+def covid_population_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reports whose population differs from the location's previous reported day."""
+    latest = _latest(spark, data_dir).select("location", "date", "population")
+    prev = previous_present(latest, "population", ["location"], "date")
+    return (prev.filter(F.col("population") != F.col("prev_population"))
+            .select("location", "date", "prev_date", "prev_population", "population"))
+
+
 # --- ingest -------------------------------------------------------------------
 
 @dataclass
@@ -344,10 +352,23 @@ def covid_vaccinations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_covid_vaccinations(raw, new_location(spark, "covid_vaccinations_ingest")).table
 
 
+def _latest_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = parse_vaccinations(covid_vaccinations(spark, data_dir)).filter(_has_key())
+    return keep_latest(parsed, KEY, ["reported_at"]).select(*parsed.columns)
+
+
+def covid_vaccination_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current vaccination reports whose cumulative people vaccinated falls below the
+    location's previous reported day with a count."""
+    latest = _latest_vaccinations(spark, data_dir).select("location", "date", "people_vaccinated")
+    prev = previous_present(latest, "people_vaccinated", ["location"], "date")
+    return (prev.filter(F.col("people_vaccinated") < F.col("prev_people_vaccinated"))
+            .select("location", "date", "prev_date", "prev_people_vaccinated", "people_vaccinated"))
+
+
 def covid_vaccinations_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current, parsed vaccination report per (location, date), written as a keyed table."""
-    parsed = parse_vaccinations(covid_vaccinations(spark, data_dir)).filter(_has_key())
-    latest = keep_latest(parsed, KEY, ["reported_at"]).select(*parsed.columns)
+    latest = _latest_vaccinations(spark, data_dir)
     out = new_location(spark, "covid_vaccinations_latest")
     return write_keyed(latest, subpath(out, "table"), KEY)
 

@@ -165,6 +165,18 @@ SELECT p.location, p.date, p.prev_date, b.total_cases AS prev_total_cases, p.tot
 FROM prev p JOIN present b ON b.location = p.location AND b.date = p.prev_date
 WHERE p.total_cases < b.total_cases"""
 
+COVID_POPULATION_CHANGES = "WITH" + _LATEST + r""",
+present AS (SELECT location, date, population FROM latest WHERE population IS NOT NULL),
+paired AS (
+  SELECT a.location, a.date, a.population,
+         (SELECT max(b.date) FROM present b WHERE b.location = a.location AND b.date < a.date)
+           AS prev_date
+  FROM present a
+)
+SELECT p.location, p.date, p.prev_date, b.population AS prev_population, p.population
+FROM paired p JOIN present b ON b.location = p.location AND b.date = p.prev_date
+WHERE p.population <> b.population"""
+
 COVID_DEATHS_INGEST = r"""
 SELECT * FROM covid_deaths
 WHERE location IS NOT NULL AND date IS NOT NULL AND reported_at IS NOT NULL"""
@@ -190,6 +202,21 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({_PARSED_VACCINATIONS}))
 WHERE rn = 1"""
 
+COVID_VACCINATION_DROPS = f"""
+WITH latest AS ({COVID_VACCINATIONS_LATEST}),
+present AS (SELECT location, date, people_vaccinated FROM latest
+            WHERE people_vaccinated IS NOT NULL),
+paired AS (
+  SELECT a.location, a.date, a.people_vaccinated,
+         (SELECT max(b.date) FROM present b WHERE b.location = a.location AND b.date < a.date)
+           AS prev_date
+  FROM present a
+)
+SELECT p.location, p.date, p.prev_date, b.people_vaccinated AS prev_people_vaccinated,
+       p.people_vaccinated
+FROM paired p JOIN present b ON b.location = p.location AND b.date = p.prev_date
+WHERE p.people_vaccinated < b.people_vaccinated"""
+
 _PAIRS = f"""
 pairs AS (
   SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
@@ -329,6 +356,8 @@ COVID_SQL = {
     "covid_rollup_coverage": COVID_ROLLUP_COVERAGE,
     "covid_life_vs_gdp": COVID_LIFE_VS_GDP,
     "covid_daily_vaccinations_us": COVID_DAILY_VACCINATIONS_US,
+    "covid_population_changes": COVID_POPULATION_CHANGES,
+    "covid_vaccination_drops": COVID_VACCINATION_DROPS,
 }
 
 STREAM_SQL = {

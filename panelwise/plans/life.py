@@ -41,9 +41,10 @@ from panelwise.operators.fill import (
     interpolate_gaps,
     missing_rows,
     overwrite_group,
+    with_neighbours,
 )
 from panelwise.operators.ranking import rank_extremes
-from panelwise.operators.windows import previous_exact, running_total
+from panelwise.operators.windows import previous_exact, previous_present, running_total
 from panelwise.sources.readers import life_records
 from panelwise.sources.schemas import LIFE_PANEL
 from panelwise.sources.storage import new_location, reads_from, subpath
@@ -449,6 +450,29 @@ def life_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return ols_slope(df, "life_expectancy", "year", ["country"], "n_years", "slope")
 
 
+def life_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which a country's cleaned status differs from its previous year with a
+    status: candidates for mislabelled years."""
+    df = _cleaned(spark, data_dir).select("country", "year", "status")
+    prev = previous_present(df, "status", ["country"], "year")
+    return (prev.filter(F.col("prev_status").isNotNull() & (F.col("status") != F.col("prev_status")))
+            .select("country", "year", "prev_year", "prev_status", "status"))
+
+
+# A BMI below this fraction of both exact neighbours is reported as a likely unit slip.
+BMI_SLIP_FRACTION = 0.2
+
+
+def life_bmi_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-years whose positive BMI is below a fifth of both adjacent years' BMI,
+    the signature of a value entered in the wrong unit."""
+    df = _cleaned(spark, data_dir).select("country", "year", "bmi")
+    n = with_neighbours(df, "bmi", ["country"], "year")
+    slip = ((F.col("bmi") > 0) & (F.col("bmi") < F.col("prev_bmi") * F.lit(BMI_SLIP_FRACTION))
+            & (F.col("bmi") < F.col("next_bmi") * F.lit(BMI_SLIP_FRACTION)))
+    return n.filter(slip).select("country", "year", "bmi", "prev_bmi", "next_bmi")
+
+
 def still_missing(df: DataFrame) -> DataFrame:
     """Rows of a cleaned panel still missing a status or a life expectancy."""
     return df.filter(is_blank(F.col("status")) | F.col("life_expectancy").isNull())

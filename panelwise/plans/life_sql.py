@@ -310,6 +310,25 @@ SELECT country, count(*) AS n_years,
 FROM clean WHERE life_expectancy <> 0
 GROUP BY country"""
 
+LIFE_STATUS_CHANGES = "WITH" + _CLEAN + r""",
+present AS (SELECT country, year, status FROM clean WHERE status IS NOT NULL),
+paired AS (
+  SELECT a.country, a.year, a.status,
+         (SELECT max(b.year) FROM present b WHERE b.country = a.country AND b.year < a.year)
+           AS prev_year
+  FROM present a
+)
+SELECT p.country, p.year, p.prev_year, b.status AS prev_status, p.status
+FROM paired p JOIN present b ON b.country = p.country AND b.year = p.prev_year
+WHERE p.status <> b.status"""
+
+LIFE_BMI_UNIT_SLIPS = "WITH" + _CLEAN + r"""
+SELECT c.country, c.year, c.bmi, p.bmi AS prev_bmi, n.bmi AS next_bmi
+FROM clean c
+JOIN clean p ON p.country = c.country AND p.year = c.year - 1
+JOIN clean n ON n.country = c.country AND n.year = c.year + 1
+WHERE c.bmi > 0 AND c.bmi < p.bmi * 0.2 AND c.bmi < n.bmi * 0.2"""
+
 # Query name -> reference SQL.
 LIFE_SQL = {
     "life_records_ingest": LIFE_RECORDS_INGEST,
@@ -349,4 +368,6 @@ LIFE_SQL = {
     "life_gdp_correlation": LIFE_GDP_CORRELATION,
     "life_bmi_correlation": LIFE_BMI_CORRELATION,
     "life_trend_slope": LIFE_TREND_SLOPE,
+    "life_status_changes": LIFE_STATUS_CHANGES,
+    "life_bmi_unit_slips": LIFE_BMI_UNIT_SLIPS,
 }
