@@ -114,3 +114,28 @@ def test_empty_input_gives_empty_results(spark, empty, tmp_path):
     assert life.life_increase_extremes(spark, str(tmp_path)).count() == 0
     (audit,) = life.life_cleaning_audit(spark, str(tmp_path)).collect()
     assert audit.rows_read == 0
+
+
+def test_delete_matching_removes_surplus_copies_like_deduplication(spark):
+    from panelwise.operators.dedup import delete_matching, surplus_rows
+    from panelwise.plans import life
+    from panelwise.sources.readers import life_records
+    from tests.conftest import data_dir
+    raw = life_records(spark, data_dir("odd"))
+    surplus = surplus_rows(raw, ["country", "year"], [F.col("row_id")])
+    kept = delete_matching(raw, surplus, ["row_id"])
+    want = life.deduplicate(raw)
+    assert kept.exceptAll(want).count() == 0 and want.exceptAll(kept).count() == 0
+
+
+def test_update_matching_overwrites_without_multiplying_rows(spark):
+    from panelwise.operators.dedup import update_matching
+    from panelwise.plans import life
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    d = life.life_deduplicated(spark, folder)
+    developing = d.filter(F.trim("status") == "Developing").select("country")
+    got = update_matching(d, developing, ["country"], {"status": F.lit("Developing")})
+    want = life.life_status_overwritten(spark, folder)
+    assert got.count() == d.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
