@@ -8,10 +8,17 @@ marker for the batch id is written only if no earlier attempt committed.
 Readers see only committed attempts and, per key, the row of the latest
 batch, so the table holds the newest value of every key.
 
+``compact`` writes the current table as a snapshot that covers every batch
+committed so far; readers then take the newest committed snapshot plus only
+the later batches (pruned on the ``batch_id`` partition column), so reads
+stay proportional to the table, not to the age of the stream.
+
 Layout under the table folder::
 
     data/batch_id=<n>/attempt=<uuid>/part-*.parquet   rows of one attempt
     commits/batch_id=<n>/part-*.json                  {"attempt": "<uuid>"}
+    snapshots/upto=<n>/attempt=<uuid>/part-*.parquet  the table as of batch n
+    snapshot_commits/upto=<n>/part-*.json             {"attempt": "<uuid>"}
 """
 
 from __future__ import annotations
@@ -63,18 +70,63 @@ class UpsertTable:
         # An interrupted earlier attempt may have left an empty marker folder: append.
         marker.coalesce(1).write.mode("append").json(self._commits_path(batch_id))
 
-    def read(self) -> DataFrame:
-        """The current table: per key, the row of the latest committed batch."""
-        stored = T.StructType([*self.schema.fields,
-                               T.StructField("batch_id", T.LongType()),
+    def _committed_parts(self, data_dir: str, commit_dir: str, part: str) -> DataFrame | None:
+        stored = T.StructType([*self.schema.fields, T.StructField(part, T.LongType()),
                                T.StructField("attempt", T.StringType())])
+        marks = T.StructType([*_COMMIT_SCHEMA.fields, T.StructField(part, T.LongType())])
+        try:
+            data = self.spark.read.schema(stored).parquet(subpath(self.path, data_dir))
+            commits = self.spark.read.schema(marks).json(subpath(self.path, commit_dir))
+        except AnalysisException:
+            return None
+        return data.join(commits, [part, "attempt"], "left_semi").drop("attempt")
+
+    def _snapshot_upto(self) -> int | None:
+        marks = T.StructType([*_COMMIT_SCHEMA.fields, T.StructField("upto", T.LongType())])
         try:
-            data = self.spark.read.schema(stored).parquet(subpath(self.path, "data"))
-            commits = self.spark.read.schema(
-                T.StructType([*_COMMIT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-            ).json(self._commits_path())
+            commits = self.spark.read.schema(marks).json(subpath(self.path, "snapshot_commits"))
         except AnalysisException:
+            return None
+        row = commits.agg(F.max("upto")).first()
+        return None if row is None else row[0]
+
+    def read(self) -> DataFrame:
+        """The current table: per key, the row of the latest committed batch."""
+        upto = self._snapshot_upto()
+        batches = self._committed_parts("data", "commits", "batch_id")
+        if batches is not None and upto is not None:
+            batches = batches.filter(F.col("batch_id") > upto)
+        parts = [] if batches is None else [batches]
+        if upto is not None:
+            snap = self._committed_parts("snapshots", "snapshot_commits", "upto")
+            if snap is not None:
+                snap = snap.filter(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+                parts.append(snap)
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        committed = data.join(commits, ["batch_id", "attempt"], "left_semi")
-        newest = keep_latest(committed.drop("attempt"), self.keys, ["batch_id"])
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        newest = keep_latest(rows, self.keys, ["batch_id"])
         return newest.select(*self.schema.fieldNames())
+
+    def compact(self) -> int | None:
+        """Write the current table as a snapshot covering every committed batch.
+
+        Returns the last batch id covered, or None when nothing is committed.
+        Run it between stream triggers or from a separate job; nothing is deleted.
+        """
+        batches = self._committed_parts("data", "commits", "batch_id")
+        if batches is None:
+            return None
+        row = batches.agg(F.max("batch_id")).first()
+        if row is None or row[0] is None:
+            return None
+        upto = row[0]
+        if self._snapshot_upto() == upto:
+            return upto
+        attempt = uuid.uuid4().hex
+        self.read().write.mode("errorifexists").parquet(
+            subpath(self.path, "snapshots", f"upto={upto}", f"attempt={attempt}"))
+        marker = self.spark.createDataFrame([(attempt,)], _COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("append").json(
+            subpath(self.path, "snapshot_commits", f"upto={upto}"))
+        return upto

@@ -85,3 +85,21 @@ def test_daily_totals_over_many_batches(spark):
     con = duck(data_dir("odd"))
     expected = con.execute(STREAM_SQL["covid_daily_totals_stream"]).fetchall()
     assert_same_rows(got.collect(), expected, got.columns)
+
+
+def test_compaction_keeps_the_table_and_later_batches_still_apply(spark):
+    landing, files = _landing("covid_deaths", 4)
+    base = tempfile.mkdtemp(prefix="stream-job-")
+    job = jobs.StreamJob(os.path.join(base, "table"), os.path.join(base, "checkpoint"))
+    _deliver(files[:2], landing)
+    jobs._run(jobs.start_latest_reports(spark, landing, job, max_files_per_trigger=1))
+    table = jobs.latest_reports_table(spark, job)
+    before = table.read().collect()
+    assert table.compact() is not None
+    assert_same_rows(table.read().collect(), before, table.schema.fieldNames())
+    _deliver(files[2:], landing)
+    jobs._run(jobs.start_latest_reports(spark, landing, job, max_files_per_trigger=1))
+    con = duck(data_dir("odd"))
+    expected = con.execute(STREAM_SQL["covid_deaths_stream_upsert"]).fetchall()
+    got = jobs.read_latest_reports(spark, job)
+    assert_same_rows(got.collect(), expected, got.columns)
