@@ -293,24 +293,25 @@ def ingest_covid_deaths(raw: DataFrame, location: str) -> IngestResult:
     """
     spark = raw.sparkSession
     table = raw.filter(_has_key())
-    quarantine = raw.filter(~_has_key()).select(F.lit("covid_deaths").alias("source"), _key_text(raw).alias("row_key"),
-                F.lit(_MISSING_KEY).alias("reason"))
-    pairs = table.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
-    counts = table.agg(
-        F.count(F.lit(1)).alias("rows_kept"),
-        F.count(F.when((F.col("new_cases") < 0) | (F.col("new_deaths") < 0), 1))
-        .alias("negative_rows"),
-        F.count(F.when(F.col("population").isNull(), 1)).alias("null_population_rows"))
-    repeated = pairs.agg(F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_pairs"))
-    paths = {k: subpath(location, k) for k in ("table", "quarantine", "summary", "repeated")}
+    quarantine = raw.filter(~_has_key()).select(
+        F.lit("covid_deaths").alias("source"), _key_text(raw).alias("row_key"),
+        F.lit(_MISSING_KEY).alias("reason"))
+    per_pair = table.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when((F.col("new_cases") < 0) | (F.col("new_deaths") < 0), 1)).alias("_neg"),
+        F.count(F.when(F.col("population").isNull(), 1)).alias("_nopop"))
+    summary = per_pair.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows_kept"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negative_rows"),
+        F.coalesce(F.sum("_nopop"), F.lit(0)).cast("long").alias("null_population_rows"),
+        F.count(F.when(F.col("_rows") > 1, 1)).alias("repeated_pairs"))
+    paths = {k: subpath(location, k) for k in ("table", "quarantine", "summary")}
     table.write.mode("errorifexists").parquet(paths["table"])
     quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
-    counts.write.mode("errorifexists").parquet(paths["summary"])
-    repeated.write.mode("errorifexists").parquet(paths["repeated"])
-    summary = spark.read.parquet(paths["summary"]).unionByName(
-        spark.read.parquet(paths["repeated"]), allowMissingColumns=True)
+    summary.write.mode("errorifexists").parquet(paths["summary"])
     return IngestResult(spark.read.schema(COVID_DEATHS).parquet(paths["table"]),
-                        spark.read.parquet(paths["quarantine"]), summary, location)
+                        spark.read.parquet(paths["quarantine"]),
+                        spark.read.parquet(paths["summary"]), location)
 
 
 def ingest_covid_vaccinations(raw: DataFrame, location: str) -> IngestResult:

@@ -44,10 +44,9 @@ def test_covid_ingests_quarantine_and_summarise(spark, tmp_path):
         ("A", "Asia", "Aland", None, 10, 5, 0, 1, 0, None)], COVID_DEATHS)
     out = covid.ingest_covid_deaths(deaths, str(tmp_path / "deaths"))
     assert out.table.count() == 2 and out.quarantine.count() == 2
-    summary = out.summary.collect()
-    merged = {k: v for r in summary for k, v in r.asDict().items() if v is not None}
-    assert merged == {"rows_kept": 2, "negative_rows": 1, "null_population_rows": 1,
-                      "repeated_pairs": 1}
+    (summary,) = out.summary.collect()
+    assert summary.asDict() == {"rows_kept": 2, "negative_rows": 1,
+                                "null_population_rows": 1, "repeated_pairs": 1}
     vacc = spark.createDataFrame([
         ("A", "Asia", "Aland", dt.date(2021, 1, 1), 10, " 1,234", "7.0", 1.0, 60.0, T0),
         ("A", "Asia", "Aland", dt.date(2021, 1, 2), 10, "", "NaN", 1.0, 60.0, T0),
