@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, then optionally a point and digits.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# \z anchors at the very end: Java's $ would also accept a trailing line break.
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -20,18 +20,19 @@ D = decimal.Decimal
 
 def test_parse_decimal_accepts_only_plain_numbers(spark):
     texts = [" 65.3", "65,4", "NA", "", None, "0", "-1.25", "+2.35", "999.95", "1000",
-             "58.85", "1e3", ".5", "5.", "12.049999"]
+             "58.85", "1e3", ".5", "5.", "12.049999", "12\n", "\n12"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_decimal("t")).collect()]
     assert got == [D("65.3"), None, None, None, None, D("0.0"), D("-1.3"), D("2.4"), None, None,
-                   D("58.9"), None, None, None, D("12.0")]
+                   D("58.9"), None, None, None, D("12.0"), None, None]
 
 
 def test_parse_count_truncates_toward_zero(spark):
-    texts = ["12.0", " 107 ", "1,234", "NaN", "", None, "-3.7", "12.9999", "99999999999999999999"]
+    texts = ["12.0", " 107 ", "1,234", "NaN", "", None, "-3.7", "12.9999", "99999999999999999999",
+             "7\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_count("t")).collect()]
-    assert got == [12, 107, None, None, None, None, -3, 12, None]
+    assert got == [12, 107, None, None, None, None, -3, 12, None, None]
 
 
 def test_rounded_ratio_is_half_away_from_zero(spark):
