@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
@@ -70,11 +70,8 @@ def test_rounded_ratio_matches_decimal_half_up(spark, pairs, scale):
         if q == 0:
             assert g is None
             continue
-        want = (Decimal(p) / Decimal(q)).quantize(Decimal(1).scaleb(-scale),
-                                                  rounding=ROUND_HALF_UP)
-        exact = Decimal(p * 10 ** scale) / Decimal(q)
-        # The quotient above is computed to 28 digits; compare on the exact rational instead.
-        num, den = abs(p) * 10 ** scale, abs(q)
-        magnitude = (2 * num + den) // (2 * den)
-        sign = -1 if (p < 0) != (q < 0) and p != 0 else 1
-        assert g == float(Decimal(sign * magnitude).scaleb(-scale)), (p, q, scale, want, exact)
+        with localcontext() as ctx:
+            ctx.prec = 60
+            want = (Decimal(p) / Decimal(q)).quantize(Decimal(1).scaleb(-scale),
+                                                      rounding=ROUND_HALF_UP)
+        assert g == float(want), (p, q, scale)
