@@ -21,3 +21,18 @@ def test_matches_reference_sql(spark, name, scale):
     cols = [d[0] for d in con.description]
     assert df.columns == cols
     assert_same_rows(df.collect(), expected, cols)
+
+
+@pytest.mark.parametrize("name", ["covid_late_reports", "covid_latest_reports",
+                                  "covid_weekly_totals", "covid_staged_totals"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    folder = data_dir("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = getattr(covid, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    con = duck(folder)
+    expected = con.execute(COVID_SQL[name]).fetchall()
+    assert_same_rows(rows, expected, [d[0] for d in con.description])
