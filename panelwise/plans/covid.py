@@ -27,7 +27,12 @@ from panelwise.functions.text import parse_count, unreadable
 from panelwise.operators.aggregates import peak, ratio_of_sums, span_completeness
 from panelwise.operators.dedup import keep_latest
 from panelwise.operators.ranking import rank_extremes
-from panelwise.operators.windows import previous_present, running_total, trailing_days, week_start
+from panelwise.operators.windows import (
+    previous_present,
+    running_total_of_join,
+    trailing_days,
+    week_start,
+)
 from panelwise.sources.catalog import publish_view, stage
 from panelwise.sources.readers import covid_deaths, covid_vaccinations
 from panelwise.sources.schemas import COVID_DEATHS, COVID_VACCINATIONS_TYPED, STAGED_VACCINATIONS
@@ -376,9 +381,9 @@ def covid_vaccinations_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- joined panels ------------------------------------------------------------
 
-def _pairs(spark: SparkSession, data_dir: str, deaths_filter: Column | None = None) -> DataFrame:
-    """Every deaths row beside every vaccinations row of equal location and date,
-    for country deaths rows, with the parsed doses of the vaccinations row."""
+def _rolling(spark: SparkSession, data_dir: str, deaths_filter: Column | None = None) -> DataFrame:
+    """Every country deaths row beside every vaccinations row of equal location and
+    date, with the running total of parsed doses over the location's pairs."""
     d = _countries(covid_deaths(spark, data_dir)).select(
         "continent", "location", "date", "population")
     if deaths_filter is not None:
@@ -386,11 +391,8 @@ def _pairs(spark: SparkSession, data_dir: str, deaths_filter: Column | None = No
     v = covid_vaccinations(spark, data_dir).select(
         "location", "date", "new_vaccinations",
         parse_count("new_vaccinations").alias("_doses"))
-    return d.join(v, KEY, "inner")
-
-
-def _rolling(pairs: DataFrame) -> DataFrame:
-    return running_total(pairs, "_doses", ["location"], "date", "rolling_people_vaccinated")
+    return running_total_of_join(d, v, ["location"], "date", "_doses",
+                                 "rolling_people_vaccinated")
 
 
 _ROLLING_COLUMNS = ["continent", "location", "date", "population", "new_vaccinations",
@@ -399,13 +401,13 @@ _ROLLING_COLUMNS = ["continent", "location", "date", "population", "new_vaccinat
 
 def covid_rolling_vaccinations_us(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined panels for the United States with a running total of new vaccinations."""
-    pairs = _pairs(spark, data_dir, F.col("location") == F.lit(US))
-    return _rolling(pairs).select(*_ROLLING_COLUMNS)
+    rolled = _rolling(spark, data_dir, F.col("location") == F.lit(US))
+    return rolled.select(*_ROLLING_COLUMNS)
 
 
 def covid_rolling_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running vaccinations per country location with their percentage of population."""
-    rolled = _rolling(_pairs(spark, data_dir))
+    rolled = _rolling(spark, data_dir)
     return rolled.select(*_ROLLING_COLUMNS,
                          percentage("rolling_people_vaccinated", "population")
                          .alias("vaccine_percentage"))
@@ -413,7 +415,7 @@ def covid_rolling_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covid_rolling_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined country panels with running vaccinations, published as a view and read back."""
-    rolled = _rolling(_pairs(spark, data_dir)).select(*_ROLLING_COLUMNS)
+    rolled = _rolling(spark, data_dir).select(*_ROLLING_COLUMNS)
     return publish_view(rolled, ROLLING_VIEW)
 
 

@@ -140,3 +140,23 @@ def test_update_matching_overwrites_without_multiplying_rows(spark):
     want = life.life_status_overwritten(spark, folder)
     assert got.count() == d.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_running_total_of_join_matches_pairs_brute_force(spark):
+    from panelwise.operators.windows import running_total_of_join
+    left = [("a", 1, "x"), ("a", 1, "y"), ("a", 2, "z"), ("a", 4, "w"), ("b", 1, "u")]
+    right = [("a", 1, 5), ("a", 1, None), ("a", 2, None), ("a", 3, 9), ("a", 4, 2), ("a", 4, 2),
+             ("b", 2, 7)]
+    ldf = spark.createDataFrame(left, "k string, t int, tag string")
+    rdf = spark.createDataFrame(right, "k string, t int, v long")
+    def order(row):
+        return tuple((x is None, x if x is not None else 0) for x in row)
+
+    got = sorted((tuple(r) for r in
+                  running_total_of_join(ldf, rdf, ["k"], "t", "v", "run").collect()), key=order)
+    pairs = [(k, t, tag, v) for k, t, tag in left for k2, t2, v in right if (k, t) == (k2, t2)]
+    want = []
+    for k, t, tag, v in pairs:
+        earlier = [pv for pk, pt, _, pv in pairs if pk == k and pt <= t and pv is not None]
+        want.append((k, t, tag, v, sum(earlier) if earlier else None))
+    assert got == sorted(want, key=order)
