@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the COVID-19 queries.
+"""Expected-result SQL (DuckDB dialect) for the COVID-19 queries.
 
 Each constant is a standalone query over views named ``covid_deaths`` and
 ``covid_vaccinations`` and states what the Spark query of the same name
@@ -323,7 +323,7 @@ SELECT a.location, a.date, a.daily_doses,
              WHERE b.location = a.location AND b.date <= a.date) AS BIGINT) AS cumulative_doses
 FROM daily a"""
 
-# Query name -> reference SQL.  The approximate queries have none: their
+# Query name -> expected-result SQL.  The approximate queries have none: their
 # results are only bounded, not fixed.
 COVID_SQL = {
     "covid_inspect_cases": COVID_INSPECT_CASES,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the life-expectancy queries.
+"""Expected-result SQL (DuckDB dialect) for the life-expectancy queries.
 
 Each constant is a standalone query over a view named ``life_records`` and
 states what the Spark query of the same name returns.  They are written
@@ -329,7 +329,7 @@ JOIN clean p ON p.country = c.country AND p.year = c.year - 1
 JOIN clean n ON n.country = c.country AND n.year = c.year + 1
 WHERE c.bmi > 0 AND c.bmi < p.bmi * 0.2 AND c.bmi < n.bmi * 0.2"""
 
-# Query name -> reference SQL.
+# Query name -> expected-result SQL.
 LIFE_SQL = {
     "life_records_ingest": LIFE_RECORDS_INGEST,
     "life_clean_panel": LIFE_CLEAN_PANEL,

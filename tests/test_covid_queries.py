@@ -1,4 +1,4 @@
-"""Every COVID-19 query with a fixed result against its reference SQL on DuckDB."""
+"""Every COVID-19 query with a fixed result against its expected-result SQL on DuckDB."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(COVID_SQL))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     folder = data_dir(scale)
     df = getattr(covid, name)(spark, folder)
     con = duck(folder)

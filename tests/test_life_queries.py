@@ -1,4 +1,4 @@
-"""Every life-expectancy query against its reference SQL on DuckDB, at two scales."""
+"""Every life-expectancy query against its expected-result SQL on DuckDB, at two scales."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(LIFE_SQL))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     folder = data_dir(scale)
     df = getattr(life, name)(spark, folder)
     con = duck(folder)

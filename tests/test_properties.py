@@ -51,7 +51,7 @@ SETTINGS = settings(max_examples=6, deadline=None,
 @SETTINGS
 @given(st.lists(texts, min_size=1, max_size=120))
 @example(["12\n", "\n12", " 5 \n", "-0.05", "+999.94", "999.95", "1,5"])
-def test_parsers_match_reference(spark, values):
+def test_parsers_match_decimal_module(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = df.select(parse_decimal("t").alias("d"), parse_count("t").alias("c")).collect()
     for v, row in zip(values, got):
