@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.text import blank_to_null, is_blank, parse_decimal, unreadable
@@ -473,6 +473,25 @@ def life_bmi_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     return n.filter(slip).select("country", "year", "bmi", "prev_bmi", "next_bmi")
 
 
+# Adult mortality below this fraction of the country's median is reported as implausibly small.
+MORTALITY_OUTLIER_FRACTION = 0.1
+
+
+def life_mortality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-years whose adult mortality is below a tenth of the country's median,
+    flagged before running totals of mortality are read.
+
+    The exact median runs over a window on country, which shares the cleaning
+    chain's exchange and sees at most one row per year.
+    """
+    df = _cleaned(spark, data_dir).select("country", "year", "adult_mortality")
+    med = df.withColumn("median_adult_mortality",
+                        F.median("adult_mortality").over(Window.partitionBy("country")))
+    low = F.col("adult_mortality") < F.col("median_adult_mortality") * F.lit(
+        MORTALITY_OUTLIER_FRACTION)
+    return med.filter(low).select("country", "year", "adult_mortality", "median_adult_mortality")
+
+
 def still_missing(df: DataFrame) -> DataFrame:
     """Rows of a cleaned panel still missing a status or a life expectancy."""
     return df.filter(is_blank(F.col("status")) | F.col("life_expectancy").isNull())

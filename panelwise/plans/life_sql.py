@@ -329,6 +329,15 @@ JOIN clean p ON p.country = c.country AND p.year = c.year - 1
 JOIN clean n ON n.country = c.country AND n.year = c.year + 1
 WHERE c.bmi > 0 AND c.bmi < p.bmi * 0.2 AND c.bmi < n.bmi * 0.2"""
 
+LIFE_MORTALITY_OUTLIERS = "WITH" + _CLEAN + r""",
+medians AS (
+  SELECT country, quantile_cont(adult_mortality, 0.5) AS median_adult_mortality
+  FROM clean GROUP BY country
+)
+SELECT c.country, c.year, c.adult_mortality, m.median_adult_mortality
+FROM clean c JOIN medians m ON m.country = c.country
+WHERE c.adult_mortality < m.median_adult_mortality * 0.1"""
+
 # Query name -> expected-result SQL.
 LIFE_SQL = {
     "life_records_ingest": LIFE_RECORDS_INGEST,
@@ -370,4 +379,5 @@ LIFE_SQL = {
     "life_trend_slope": LIFE_TREND_SLOPE,
     "life_status_changes": LIFE_STATUS_CHANGES,
     "life_bmi_unit_slips": LIFE_BMI_UNIT_SLIPS,
+    "life_mortality_outliers": LIFE_MORTALITY_OUTLIERS,
 }
