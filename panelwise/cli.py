@@ -2,6 +2,7 @@
 
     python -m panelwise list
     python -m panelwise run life_increase --data /data/panels --out /data/out/life_increase
+    python -m panelwise analyse life_increase --panel /tables/life_panel --out /data/out/inc
     python -m panelwise stream daily_totals --source /landing/covid_deaths \\
         --table /tables/daily_totals --checkpoint /checkpoints/daily_totals
 
@@ -18,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.plans import covid, life
+from panelwise.plans.life_analysis import ANALYSES
+from panelwise.sources.schemas import LIFE_PANEL
 from panelwise.streaming import jobs
 
 
@@ -54,6 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the Parquet tables")
     run.add_argument("--out", required=True, help="new folder for the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    analyse = sub.add_parser("analyse", help="run a life analysis on a written cleaned panel")
+    analyse.add_argument("query", choices=sorted(ANALYSES))
+    analyse.add_argument("--panel", required=True, help="the cleaned panel written by life_clean_panel")
+    analyse.add_argument("--out", required=True, help="new folder for the result")
+    analyse.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     stream = sub.add_parser("stream", help="keep a streaming job running")
     stream.add_argument("job", choices=sorted(STREAMS))
     stream.add_argument("--source", required=True, help="folder the report files arrive in")
@@ -71,10 +79,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = SparkSession.builder.appName(f"panelwise-{getattr(args, 'query', args.command)}") \
         .getOrCreate()
-    if args.command == "run":
-        if args.query not in queries:
-            parser.error(f"unknown query {args.query}; see `panelwise list`")
-        df = queries[args.query](spark, args.data)
+    if args.command in ("run", "analyse"):
+        if args.command == "run":
+            if args.query not in queries:
+                parser.error(f"unknown query {args.query}; see `panelwise list`")
+            df = queries[args.query](spark, args.data)
+        else:
+            df = ANALYSES[args.query](spark.read.schema(LIFE_PANEL).parquet(args.panel))
         writer = df.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", "true")

@@ -22,18 +22,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.functions.text import blank_to_null, is_blank, parse_decimal, unreadable
-from panelwise.operators.aggregates import (
-    correlation,
-    group_means,
-    ols_slope,
-    span_completeness,
-    threshold_cohorts,
-    value_range,
-)
+from panelwise.operators.aggregates import span_completeness
 from panelwise.operators.dedup import duplicate_keys, keep_first, number_duplicates
 from panelwise.operators.fill import (
     fill_from_group,
@@ -41,10 +34,8 @@ from panelwise.operators.fill import (
     interpolate_gaps,
     missing_rows,
     overwrite_group,
-    with_neighbours,
 )
-from panelwise.operators.ranking import rank_extremes
-from panelwise.operators.windows import previous_exact, previous_present, running_total
+from panelwise.plans import life_analysis as analysis
 from panelwise.sources.readers import life_records
 from panelwise.sources.schemas import LIFE_PANEL
 from panelwise.sources.storage import new_location, reads_from, subpath
@@ -52,12 +43,6 @@ from panelwise.sources.storage import new_location, reads_from, subpath
 KEY = ["country", "year"]
 # Status values in the order a missing status is filled from a country's other rows.
 STATUS_PRIORITY = ["Developing", "Developed"]
-# Literals of the exploration queries.
-SNAPSHOT_YEAR = 2022
-GDP_THRESHOLD = 1800
-INSPECTED_COUNTRIES = ["Afghanistan", "Albania"]
-MORTALITY_COUNTRY = "United States of America"
-TOP_N = 10
 
 
 # --- cleaning steps -----------------------------------------------------------
@@ -284,212 +269,132 @@ def life_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
     return interpolate_life(_filled_typed(spark, data_dir))
 
 
-# --- exploration of the cleaned panel -----------------------------------------
+# --- exploration of the cleaned panel (see life_analysis) -----------------------
 
 def life_inspect_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows of the inspected countries."""
-    return _cleaned(spark, data_dir).filter(F.col("country").isin(INSPECTED_COUNTRIES))
+    return analysis.inspect_countries(_cleaned(spark, data_dir))
 
 
 def life_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum and maximum life expectancy per country, zeros included."""
-    return value_range(_cleaned(spark, data_dir), "life_expectancy", ["country"])
+    return analysis.min_max(_cleaned(spark, data_dir))
 
 
 def life_min_max_nonzero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum and maximum per country, without countries having a zero or no extreme."""
-    return value_range(_cleaned(spark, data_dir), "life_expectancy", ["country"], drop_zero=True)
-
-
-def _increase(spark: SparkSession, data_dir: str) -> DataFrame:
-    return value_range(_cleaned(spark, data_dir), "life_expectancy", ["country"],
-                       drop_zero=True, spread="life_increase")
+    return analysis.min_max_nonzero(_cleaned(spark, data_dir))
 
 
 def life_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum minus minimum life expectancy per country, largest first."""
-    return _increase(spark, data_dir).orderBy(F.desc("life_increase"), F.asc("country"))
+    return analysis.increase(_cleaned(spark, data_dir))
 
 
 def life_increase_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country with the i-th highest increase beside the one with the i-th lowest."""
-    return rank_extremes(_increase(spark, data_dir), "life_increase", ["country"],
-                         {"country": "country", "life_increase": "life_increase"})
-
-
-def _nonzero_life(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("life_expectancy") != 0)
+    return analysis.increase_extremes(_cleaned(spark, data_dir))
 
 
 def life_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean non-zero life expectancy per year, to two decimals."""
-    df = _nonzero_life(_cleaned(spark, data_dir))
-    return group_means(df, ["year"], {"avg_life_expectancy": "life_expectancy"}, 2) \
-        .orderBy("year")
-
-
-def _life_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _nonzero_life(_cleaned(spark, data_dir))
-    return group_means(df, ["country"], {"avg_life_expectancy": "life_expectancy",
-                                         "avg_bmi": "bmi"}, 1)
+    return analysis.by_year(_cleaned(spark, data_dir))
 
 
 def life_vs_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean life expectancy and BMI per country over non-zero life expectancy, by BMI."""
-    return _life_bmi(spark, data_dir).orderBy(F.asc_nulls_first("avg_bmi"), F.asc("country"))
+    return analysis.vs_bmi(_cleaned(spark, data_dir))
 
 
 def life_vs_bmi_nonzero(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``life_vs_bmi`` without countries whose rounded mean BMI is zero or missing."""
-    return (_life_bmi(spark, data_dir).filter(F.col("avg_bmi") != 0)
-            .orderBy(F.asc("avg_bmi"), F.asc("country")))
+    """Mean life expectancy and BMI per country, without a zero rounded mean BMI."""
+    return analysis.vs_bmi_nonzero(_cleaned(spark, data_dir))
 
 
 def life_bmi_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten highest beside ten lowest countries by rounded mean BMI, with mean life expectancy."""
-    df = _cleaned(spark, data_dir).filter(F.col("life_expectancy") > 0)
-    means = group_means(df, ["country"], {"avg_life_expectancy": "life_expectancy",
-                                          "avg_bmi": "bmi"}, 1).filter(F.col("avg_bmi") > 0)
-    return rank_extremes(means, "avg_bmi", ["country"],
-                         {"country": "country", "avg_life_expectancy": "avg_life_expectancy",
-                          "avg_bmi": "avg_bmi"}, n=TOP_N)
+    return analysis.bmi_extremes(_cleaned(spark, data_dir))
 
 
 def life_vs_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean life expectancy and GDP per country, zeros included."""
-    return group_means(_cleaned(spark, data_dir), ["country"],
-                       {"avg_life_expectancy": "life_expectancy", "avg_gdp": "gdp"}, 1)
+    return analysis.vs_gdp(_cleaned(spark, data_dir))
 
 
 def life_gdp_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot-year life expectancy and GDP where neither is zero, by GDP."""
-    df = _cleaned(spark, data_dir)
-    return (df.filter((F.col("year") == SNAPSHOT_YEAR) & (F.col("life_expectancy") != 0)
-                      & (F.col("gdp") != 0))
-            .select("country", "life_expectancy", "gdp")
-            .orderBy("gdp", "country"))
-
-
-def _cohorts(df: DataFrame, keys: list[str]) -> DataFrame:
-    return threshold_cohorts(df, "gdp", GDP_THRESHOLD, "life_expectancy", 2, keys=keys,
-                             high="high_gdp", low="low_gdp")
+    return analysis.gdp_snapshot(_cleaned(spark, data_dir))
 
 
 def life_gdp_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and mean life expectancy of snapshot-year rows at or above, and at or below,
-    the GDP threshold (a row at the threshold is in both)."""
-    df = _cleaned(spark, data_dir).filter(F.col("year") == SNAPSHOT_YEAR)
-    return _cohorts(df, [])
+    """Snapshot-year counts and mean life expectancy at or above and at or below the GDP threshold."""
+    return analysis.gdp_cohorts(_cleaned(spark, data_dir))
 
 
 def life_gdp_cohorts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GDP cohorts for every year."""
-    return _cohorts(_cleaned(spark, data_dir), ["year"])
+    return analysis.gdp_cohorts_by_year(_cleaned(spark, data_dir))
 
 
 def life_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean life expectancy per status, zeros included; NULL status is its own group."""
-    return group_means(_cleaned(spark, data_dir), ["status"],
-                       {"avg_life_expectancy": "life_expectancy"}, 1)
+    return analysis.by_status(_cleaned(spark, data_dir))
 
 
 def life_by_status_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct countries and mean life expectancy per status."""
-    return group_means(_cleaned(spark, data_dir), ["status"],
-                       {"avg_life_expectancy": "life_expectancy"}, 1,
-                       distinct={"num_of_countries": "country"})
-
-
-def _mortality(df: DataFrame) -> DataFrame:
-    out = running_total(df, "adult_mortality", ["country"], "year", "rolling_total", unique=True)
-    return out.select("country", "year", "adult_mortality", "rolling_total")
+    return analysis.by_status_countries(_cleaned(spark, data_dir))
 
 
 def life_running_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adult mortality and its running total by year for one country (name ignoring case)."""
-    df = _cleaned(spark, data_dir).filter(F.col("country").ilike(MORTALITY_COUNTRY))
-    return _mortality(df).orderBy("country", "year")
+    return analysis.running_mortality(_cleaned(spark, data_dir))
 
 
 def life_running_mortality_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of adult mortality by year for every country."""
-    return _mortality(_cleaned(spark, data_dir))
+    return analysis.running_mortality_all(_cleaned(spark, data_dir))
 
 
 def life_year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change in life expectancy from the exact previous year; no comparison across gaps."""
-    df = previous_exact(_cleaned(spark, data_dir), "life_expectancy", ["country"], "year")
-    return (df.filter(F.col("life_expectancy").isNotNull()
-                      & F.col("prev_life_expectancy").isNotNull())
-            .select("country", "year", "life_expectancy", "prev_life_expectancy",
-                    (F.col("life_expectancy") - F.col("prev_life_expectancy"))
-                    .cast("decimal(4,1)").alias("change")))
-
-
-def life_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First and last year per country, years present and years missing in between."""
-    return span_completeness(life_records(spark, data_dir), "country", "year",
-                             "first_year", "last_year", "years_present", "missing_years")
+    return analysis.year_over_year_change(_cleaned(spark, data_dir))
 
 
 def life_gdp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the correlation of life expectancy with GDP across countries, zeros excluded."""
-    df = _cleaned(spark, data_dir).filter((F.col("life_expectancy") != 0) & (F.col("gdp") != 0))
-    return correlation(df, "life_expectancy", "gdp", ["year"])
+    return analysis.gdp_correlation(_cleaned(spark, data_dir))
 
 
 def life_bmi_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the correlation of life expectancy with BMI across countries, zeros excluded."""
-    df = _cleaned(spark, data_dir).filter((F.col("life_expectancy") > 0) & (F.col("bmi") > 0))
-    return correlation(df, "life_expectancy", "bmi", ["year"])
+    return analysis.bmi_correlation(_cleaned(spark, data_dir))
 
 
 def life_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the least-squares yearly trend of non-zero life expectancy."""
-    df = _nonzero_life(_cleaned(spark, data_dir))
-    return ols_slope(df, "life_expectancy", "year", ["country"], "n_years", "slope")
+    return analysis.trend_slope(_cleaned(spark, data_dir))
 
 
 def life_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Years in which a country's cleaned status differs from its previous year with a
-    status: candidates for mislabelled years."""
-    df = _cleaned(spark, data_dir).select("country", "year", "status")
-    prev = previous_present(df, "status", ["country"], "year")
-    return (prev.filter(F.col("prev_status").isNotNull() & (F.col("status") != F.col("prev_status")))
-            .select("country", "year", "prev_year", "prev_status", "status"))
-
-
-# A BMI below this fraction of both exact neighbours is reported as a likely unit slip.
-BMI_SLIP_FRACTION = 0.2
+    """Years in which a country's cleaned status differs from its previous year with a status."""
+    return analysis.status_changes(_cleaned(spark, data_dir))
 
 
 def life_bmi_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country-years whose positive BMI is below a fifth of both adjacent years' BMI,
-    the signature of a value entered in the wrong unit."""
-    df = _cleaned(spark, data_dir).select("country", "year", "bmi")
-    n = with_neighbours(df, "bmi", ["country"], "year")
-    slip = ((F.col("bmi") > 0) & (F.col("bmi") < F.col("prev_bmi") * F.lit(BMI_SLIP_FRACTION))
-            & (F.col("bmi") < F.col("next_bmi") * F.lit(BMI_SLIP_FRACTION)))
-    return n.filter(slip).select("country", "year", "bmi", "prev_bmi", "next_bmi")
-
-
-# Adult mortality below this fraction of the country's median is reported as implausibly small.
-MORTALITY_OUTLIER_FRACTION = 0.1
+    """Country-years whose positive BMI is below a fifth of both adjacent years' BMI."""
+    return analysis.bmi_unit_slips(_cleaned(spark, data_dir))
 
 
 def life_mortality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country-years whose adult mortality is below a tenth of the country's median,
-    flagged before running totals of mortality are read.
+    """Country-years whose adult mortality is below a tenth of the country's median."""
+    return analysis.mortality_outliers(_cleaned(spark, data_dir))
 
-    The exact median runs over a window on country, which shares the cleaning
-    chain's exchange and sees at most one row per year.
-    """
-    df = _cleaned(spark, data_dir).select("country", "year", "adult_mortality")
-    med = df.withColumn("median_adult_mortality",
-                        F.median("adult_mortality").over(Window.partitionBy("country")))
-    low = F.col("adult_mortality") < F.col("median_adult_mortality") * F.lit(
-        MORTALITY_OUTLIER_FRACTION)
-    return med.filter(low).select("country", "year", "adult_mortality", "median_adult_mortality")
+
+def life_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last year per country, years present and years missing in between."""
+    return span_completeness(life_records(spark, data_dir), "country", "year",
+                             "first_year", "last_year", "years_present", "missing_years")
 
 
 def still_missing(df: DataFrame) -> DataFrame:

@@ -47,3 +47,14 @@ def test_stream_once(spark, tmp_path):
     from panelwise.streaming import jobs
     got = jobs.read_daily_totals(spark, jobs.StreamJob(str(tmp_path / "t"), str(tmp_path / "ck")))
     assert got.count() > 0
+
+
+def test_analyse_a_written_panel_matches_the_query(spark, tmp_path):
+    from panelwise.plans import life
+    panel = str(tmp_path / "panel")
+    life.life_interpolated(spark, data_dir("sf0.001")).write.parquet(panel)
+    out = str(tmp_path / "by_year")
+    assert cli.main(["analyse", "life_by_year", "--panel", panel, "--out", out]) == 0
+    got = spark.read.parquet(out)
+    want = life.life_by_year(spark, data_dir("sf0.001"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
