@@ -2,7 +2,7 @@
 
     python -m panelwise list
     python -m panelwise run life_increase --data /data/panels --out /data/out/life_increase
-    python -m panelwise analyse life_increase --panel /tables/life_panel --out /data/out/inc
+    python -m panelwise analyse life_increase --table /tables/life_panel --out /data/out/inc
     python -m panelwise stream daily_totals --source /landing/covid_deaths \\
         --table /tables/daily_totals --checkpoint /checkpoints/daily_totals
 
@@ -19,8 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.plans import covid, life
+from panelwise.plans.covid import LATEST_ANALYSES
 from panelwise.plans.life_analysis import ANALYSES
-from panelwise.sources.schemas import LIFE_PANEL
+from panelwise.sources.schemas import COVID_DEATHS, LIFE_PANEL
 from panelwise.streaming import jobs
 
 
@@ -57,9 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the Parquet tables")
     run.add_argument("--out", required=True, help="new folder for the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    analyse = sub.add_parser("analyse", help="run a life analysis on a written cleaned panel")
-    analyse.add_argument("query", choices=sorted(ANALYSES))
-    analyse.add_argument("--panel", required=True, help="the cleaned panel written by life_clean_panel")
+    analyse = sub.add_parser("analyse", help="run an analysis on a written table: the cleaned "
+                             "life panel or the current COVID-19 reports")
+    analyse.add_argument("query", choices=sorted([*ANALYSES, *LATEST_ANALYSES]))
+    analyse.add_argument("--table", required=True,
+                         help="life_clean_panel's or covid_latest_reports' written table")
     analyse.add_argument("--out", required=True, help="new folder for the result")
     analyse.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     stream = sub.add_parser("stream", help="keep a streaming job running")
@@ -84,8 +87,11 @@ def main(argv: list[str] | None = None) -> int:
             if args.query not in queries:
                 parser.error(f"unknown query {args.query}; see `panelwise list`")
             df = queries[args.query](spark, args.data)
+        elif args.query in ANALYSES:
+            df = ANALYSES[args.query](spark.read.schema(LIFE_PANEL).parquet(args.table))
         else:
-            df = ANALYSES[args.query](spark.read.schema(LIFE_PANEL).parquet(args.panel))
+            latest = spark.read.schema(COVID_DEATHS).parquet(args.table)
+            df = LATEST_ANALYSES[args.query](latest)
         writer = df.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", "true")

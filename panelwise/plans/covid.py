@@ -223,9 +223,9 @@ def covid_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_keyed(_latest(spark, data_dir), subpath(out, "table"), KEY)
 
 
-def covid_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per location, the most new cases in a day and the earliest date with that count."""
-    latest = _latest(spark, data_dir)
+def peak_day(latest: DataFrame) -> DataFrame:
+    """Per location of a current-reports table, the most new cases in a day and the
+    earliest date with that count (NULL for a location without new cases)."""
     best = F.max(F.when(F.col("new_cases").isNotNull(),
                         F.struct(F.col("new_cases"), (-F.unix_date("date")).alias("d"))))
     return (latest.groupBy("location").agg(best.alias("_best"))
@@ -233,16 +233,15 @@ def covid_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.date_from_unix_date(-F.col("_best.d")).alias("peak_date")))
 
 
-def covid_rolling_7day_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_7day_cases(latest: DataFrame) -> DataFrame:
     """Seven-day trailing count and mean of new cases per location and date."""
-    out = trailing_days(_latest(spark, data_dir), "new_cases", ["location"], "date", 7,
+    out = trailing_days(latest, "new_cases", ["location"], "date", 7,
                         "days_reported", "avg_new_cases_7d")
     return out.select("location", "date", "new_cases", "days_reported", "avg_new_cases_7d")
 
 
-def covid_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_totals(latest: DataFrame) -> DataFrame:
     """Weekly (Monday-started) new cases, deaths, peak cumulative cases and days per location."""
-    latest = _latest(spark, data_dir)
     return latest.groupBy("location", week_start("date").alias("week_start")).agg(
         F.sum("new_cases").alias("new_cases"),
         F.sum("new_deaths").alias("new_deaths"),
@@ -250,20 +249,56 @@ def covid_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("days_reported"))
 
 
+def _changes(latest: DataFrame, col: str, falls_only: bool) -> DataFrame:
+    prev = previous_present(latest.select("location", "date", col), col, ["location"], "date")
+    changed = (F.col(col) < F.col(f"prev_{col}")) if falls_only else (
+        F.col(col) != F.col(f"prev_{col}"))
+    return prev.filter(changed).select("location", "date", "prev_date", f"prev_{col}", col)
+
+
+def cumulative_drops(latest: DataFrame) -> DataFrame:
+    """Current reports whose cumulative cases fall below the previous reported day's."""
+    return _changes(latest, "total_cases", falls_only=True)
+
+
+def population_changes(latest: DataFrame) -> DataFrame:
+    """Current reports whose population differs from the location's previous reported day."""
+    return _changes(latest, "population", falls_only=False)
+
+
+# Query name -> analysis of a current-reports table (one row per location and date).
+LATEST_ANALYSES = {
+    "covid_peak_day": peak_day,
+    "covid_rolling_7day_cases": rolling_7day_cases,
+    "covid_weekly_totals": weekly_totals,
+    "covid_cumulative_drops": cumulative_drops,
+    "covid_population_changes": population_changes,
+}
+
+
+def covid_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, the most new cases in a day and the earliest date with that count."""
+    return peak_day(_latest(spark, data_dir))
+
+
+def covid_rolling_7day_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing count and mean of new cases per location and date."""
+    return rolling_7day_cases(_latest(spark, data_dir))
+
+
+def covid_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly (Monday-started) new cases, deaths, peak cumulative cases and days per location."""
+    return weekly_totals(_latest(spark, data_dir))
+
+
 def covid_cumulative_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports whose cumulative cases fall below the previous reported day's."""
-    latest = _latest(spark, data_dir).select("location", "date", "total_cases")
-    prev = previous_present(latest, "total_cases", ["location"], "date")
-    return (prev.filter(F.col("total_cases") < F.col("prev_total_cases"))
-            .select("location", "date", "prev_date", "prev_total_cases", "total_cases"))
+    return cumulative_drops(_latest(spark, data_dir))
 
 
 def covid_population_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports whose population differs from the location's previous reported day."""
-    latest = _latest(spark, data_dir).select("location", "date", "population")
-    prev = previous_present(latest, "population", ["location"], "date")
-    return (prev.filter(F.col("population") != F.col("prev_population"))
-            .select("location", "date", "prev_date", "prev_population", "population"))
+    return population_changes(_latest(spark, data_dir))
 
 
 # --- ingest -------------------------------------------------------------------

@@ -54,7 +54,19 @@ def test_analyse_a_written_panel_matches_the_query(spark, tmp_path):
     panel = str(tmp_path / "panel")
     life.life_interpolated(spark, data_dir("sf0.001")).write.parquet(panel)
     out = str(tmp_path / "by_year")
-    assert cli.main(["analyse", "life_by_year", "--panel", panel, "--out", out]) == 0
+    assert cli.main(["analyse", "life_by_year", "--table", panel, "--out", out]) == 0
     got = spark.read.parquet(out)
     want = life.life_by_year(spark, data_dir("sf0.001"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_analyse_written_current_reports(spark, tmp_path):
+    from panelwise.plans import covid
+    latest = covid.covid_latest_reports(spark, data_dir("sf0.001"))
+    table = str(tmp_path / "latest")
+    latest.write.parquet(table)
+    out = str(tmp_path / "weekly")
+    assert cli.main(["analyse", "covid_weekly_totals", "--table", table, "--out", out]) == 0
+    got = spark.read.parquet(out)
+    want = covid.covid_weekly_totals(spark, data_dir("sf0.001"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
