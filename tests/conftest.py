@@ -44,7 +44,11 @@ def spark():
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+    """The folder of one scale's tables; the optional odd-rows copy is skipped when absent."""
+    folder = os.path.join(data_root(), scale)
+    if scale == "odd" and not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return folder
 
 
 def duck(folder: str):
