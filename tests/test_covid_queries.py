@@ -36,3 +36,18 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
     con = duck(folder)
     expected = con.execute(COVID_SQL[name]).fetchall()
     assert_same_rows(rows, expected, [d[0] for d in con.description])
+
+
+@pytest.mark.parametrize("name", ["covid_rolling_percentage", "covid_vaccinations_ingest",
+                                  "covid_daily_totals", "covid_life_vs_gdp"])
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    folder = data_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        rows = getattr(covid, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    con = duck(folder)
+    expected = con.execute(COVID_SQL[name]).fetchall()
+    assert_same_rows(rows, expected, [d[0] for d in con.description])

@@ -21,3 +21,17 @@ def test_matches_expected_sql(spark, name, scale):
     cols = [d[0] for d in con.description]
     assert df.columns == cols
     assert_same_rows(df.collect(), expected, cols)
+
+
+@pytest.mark.parametrize("name", ["life_interpolated", "life_by_year", "life_gdp_cohorts"])
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    folder = data_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        rows = getattr(life, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    con = duck(folder)
+    expected = con.execute(LIFE_SQL[name]).fetchall()
+    assert_same_rows(rows, expected, [d[0] for d in con.description])
