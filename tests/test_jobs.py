@@ -137,3 +137,19 @@ def test_csv_reader_uses_the_declared_schema(spark, tmp_path):
     assert got == [(1, "Aland", 2020, None, "61.0", 5, D("20.1"), 100),
                    (2, "Aland", 2021, "Developing", None, None, None, None)]
     assert os.path.exists(path)
+
+
+def test_flagship_plan_without_broadcast_reuses_the_pairs_partitioning(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = covid.covid_rolling_percentage(spark, data_dir("sf0.01"))._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # Each panel once for the pairs, two narrow aggregates, the window and the totals.
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert "coalesce(location" not in plan
