@@ -153,3 +153,21 @@ def test_flagship_plan_without_broadcast_reuses_the_pairs_partitioning(spark):
     # Each panel once for the pairs, two narrow aggregates, the window and the totals.
     assert plan.count("Exchange hashpartitioning") == 6
     assert "coalesce(location" not in plan
+
+
+@pytest.mark.parametrize("name,partial", [("life_deduplicated", "partial_min(struct("),
+                                          ("covid_latest_reports", "partial_max(struct("),
+                                          ("covid_peak_day", "partial_max(struct(")])
+def test_survivor_choice_combines_copies_before_the_shuffle(spark, name, partial):
+    if name == "covid_latest_reports":
+        # The job writes its table; check the plan that chooses the current reports.
+        df = covid.latest_reports(covid.covid_deaths(spark, data_dir("sf0.01")))
+    else:
+        mod = covid if name.startswith("covid") else life
+        df = getattr(mod, name)(spark, data_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    first_partial = max(i for i, line in enumerate(lines) if partial in line)
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    # Printed top-down: the partial aggregate sits below (after) an exchange.
+    assert any(i < first_partial for i in exchanges)
