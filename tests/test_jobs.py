@@ -171,3 +171,15 @@ def test_survivor_choice_combines_copies_before_the_shuffle(spark, name, partial
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     # Printed top-down: the partial aggregate sits below (after) an exchange.
     assert any(i < first_partial for i in exchanges)
+
+
+def test_cleaning_a_csv_export_matches_the_parquet_table(spark, tmp_path):
+    from panelwise.sources.readers import read_csv
+    folder = data_dir("odd")
+    raw = life_records(spark, folder)
+    csv_path = str(tmp_path / "life_records_csv")
+    raw.write.option("header", "true").csv(csv_path)
+    from_csv = life.clean_panel(read_csv(spark, csv_path, LIFE_RECORDS))
+    from_parquet = life.clean_panel(raw)
+    assert from_csv.exceptAll(from_parquet).count() == 0
+    assert from_parquet.exceptAll(from_csv).count() == 0
