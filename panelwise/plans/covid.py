@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.numeric import percentage, rounded_percentage, rounded_ratio
@@ -301,6 +301,23 @@ def covid_population_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_changes(_latest(spark, data_dir))
 
 
+def name_key(col: str) -> Column:
+    """A location name with case and runs of spaces ignored."""
+    return F.lower(F.regexp_replace(F.trim(F.col(col)), " +", " "))
+
+
+def covid_location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location names, across both panels, that differ only in case or spacing: each
+    variant beside its shared key and the number of variants, to review before joins
+    that compare names exactly."""
+    names = (covid_deaths(spark, data_dir).select("location")
+             .unionByName(covid_vaccinations(spark, data_dir).select("location"))
+             .distinct().withColumn("name_key", name_key("location")))
+    counted = names.withColumn("n_variants",
+                               F.count(F.lit(1)).over(Window.partitionBy("name_key")))
+    return counted.filter(F.col("n_variants") > 1).select("name_key", "location", "n_variants")
+
+
 # --- ingest -------------------------------------------------------------------
 
 @dataclass

@@ -177,6 +177,18 @@ SELECT p.location, p.date, p.prev_date, b.population AS prev_population, p.popul
 FROM paired p JOIN present b ON b.location = p.location AND b.date = p.prev_date
 WHERE p.population <> b.population"""
 
+COVID_LOCATION_NAME_VARIANTS = r"""
+WITH names AS (
+  SELECT DISTINCT location FROM (SELECT location FROM covid_deaths
+                                 UNION ALL SELECT location FROM covid_vaccinations)
+),
+keyed AS (SELECT lower(regexp_replace(trim(location), ' +', ' ', 'g')) AS name_key, location
+          FROM names),
+counts AS (SELECT name_key, count(*) AS n_variants FROM keyed GROUP BY name_key)
+SELECT k.name_key, k.location, c.n_variants
+FROM keyed k JOIN counts c ON c.name_key = k.name_key
+WHERE c.n_variants > 1"""
+
 COVID_DEATHS_INGEST = r"""
 SELECT * FROM covid_deaths
 WHERE location IS NOT NULL AND date IS NOT NULL AND reported_at IS NOT NULL"""
@@ -358,6 +370,7 @@ COVID_SQL = {
     "covid_daily_vaccinations_us": COVID_DAILY_VACCINATIONS_US,
     "covid_population_changes": COVID_POPULATION_CHANGES,
     "covid_vaccination_drops": COVID_VACCINATION_DROPS,
+    "covid_location_name_variants": COVID_LOCATION_NAME_VARIANTS,
 }
 
 STREAM_SQL = {

@@ -177,3 +177,21 @@ def test_rolling_view_is_published(spark, folder):
     covid.covid_rolling_view(spark, folder)
     covid.covid_rolling_view(spark, folder)
     assert spark.table("percent_population_vaccinated").count() == 4
+
+
+def test_location_name_variants(spark, tmp_path):
+    # Location names made up for the test: two spellings of one place and one distinct place.
+    rows = [("X", "Asia", "North  Aland", dt.date(2021, 1, 1), 1, 1, 1, 1, 1, T0),
+            ("X", "Asia", "north aland", dt.date(2021, 1, 2), 1, 1, 1, 1, 1, T0),
+            ("Y", "Asia", "Borea", dt.date(2021, 1, 1), 1, 1, 1, 1, 1, T0)]
+    vacc = [("X", "Asia", " North Aland", dt.date(2021, 1, 1), 1, "1", "1", 1.0, 70.0, T0)]
+    spark.createDataFrame(rows, COVID_DEATHS).write.parquet(str(tmp_path / "covid_deaths.parquet"))
+    spark.createDataFrame(vacc, COVID_VACCINATIONS).write.parquet(
+        str(tmp_path / "covid_vaccinations.parquet"))
+    got = rows_of(covid.covid_location_name_variants(spark, str(tmp_path)))
+    assert got == [("north aland", " North Aland", 3), ("north aland", "North  Aland", 3),
+                   ("north aland", "north aland", 3)]
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
