@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelwise.llm.decontamination import benchmark_passages
 from panelwise.llm.licences import find_licences
+from panelwise.llm.line_dedup import repeated_lines
 from panelwise.llm.near_duplicates import near_duplicates
+from panelwise.llm.pieces import PieceModel, encode_pieces
 from panelwise.llm.repetition import repetition_report
 from panelwise.llm.sharding import regular_tree, shard_plan, with_new_region
+from panelwise.llm.toxicity import toxicity_scores, train
+
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_model(folder: str | None = None) -> PieceModel:
+    """The piece model in ``folder``, or in the folder that TOKENIZER_DIR names."""
+    return PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,6 +41,34 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_licences(read(spark, data_dir, "documents"))
 
 
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a document that an earlier line of the corpus equals or resembles."""
+    return repeated_lines(read(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of every document, with a tenth of the merges left out."""
+    return encode_pieces(read(spark, data_dir, "documents"), piece_model(), dropout=0.1, seed=1)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, and where."""
+    return benchmark_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of the ids, whose labels are left for evaluation."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    known = read(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity_scores(docs, train(docs, known)).select(
+        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and the one document to keep."""
     return near_duplicates(read(spark, data_dir, "documents"), percent=85)

@@ -11,8 +11,9 @@
    whose values are the most common: a linear number of pairs, which links most
    of a large family.  The sketch of the union of two sets estimates their
    similarity and drops clear misses; the rest is decided on the full sets.
-4. Members of one list that are still apart are compared with each other,
-   unless sizes and the number of shingles that nobody else has rule a link out.
+4. Members around one centre that are still apart are compared with each other
+   inside the join, which passes on links only, never the pairs it looks at.
+   Sizes and the number of shingles that nobody else has rule most pairs out first.
 5. Linked classes are merged into components.
 
 Misses are possible only where two linked sets share fewer than half of their
@@ -109,8 +110,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
                .select("node", "s.*").dropDuplicates(["node", "digest"]))
 
     centres = listed.groupBy("value").agg(F.max(F.struct("weight", "node")).alias("top"))
-    pairs = (listed.join(centres, "value").where("node <> top.node")
-             .select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct())
+    families = pin(listed.join(centres, "value")
+                   .select(F.col("top.node").alias("centre"), "node").distinct())
+    pairs = (families.where("node <> centre")
+             .select(F.col("node").alias("a"), F.col("centre").alias("b")))
     sketches = classes.select("node", "values")
     both = (pairs.join(sketches.toDF("a", "va"), "a").join(sketches.toDF("b", "vb"), "b"))
     union = F.slice(F.sort_array(F.array_union("va", "vb")), 1, SKETCH)
@@ -118,27 +121,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     links = pin(_confirmed(both.where(estimate >= LEAST_ESTIMATE).select("a", "b"), full, percent))
     found = components(links)
 
-    # lists that still hold several components: what no other set has cannot be shared
-    grouped = (listed.join(found, listed["node"] == found["vertex"], "left")
-               .select("value", "node", F.coalesce("root", "node").alias("root")))
-    mixed = (grouped.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low < high").select("value"))
-    grouped = pin(grouped.join(mixed, "value", "left_semi"))
+    # families that still hold several components: what no other set has cannot be shared
+    grouped = (families.join(found, families["node"] == found["vertex"], "left")
+               .select("centre", "node", F.coalesce("root", "node").alias("root")))
+    mixed = (grouped.groupBy("centre").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("centre"))
     alone = (full.select("node", F.explode("values").alias("shingle")).groupBy("shingle")
              .agg(F.count(F.lit(1)).alias("freq"), F.min("node").alias("node"))
              .where("freq = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own")))
-    sizes = full.groupBy("node").agg(F.max("n").alias("n")).join(alone, "node", "left")
-    grouped = grouped.join(sizes.select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0)))
-                                        .alias("common")), "node")
-    grouped = grouped.where(_similar(F.col("common"), F.col("n"), F.col("common"), percent))
-    one, two = (grouped.select("value", *[F.col(c).alias(f"{c}_{side}")
-                                          for c in ("node", "root", "n", "common")]) for side in "ab")
-    most = F.least("common_a", "common_b")
-    apart = (one.join(two, "value")
-             .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
-                    & _similar(most, F.col("n_a"), F.col("n_b"), percent))
-             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = pin(_confirmed(apart, full, percent))
+    bounded = (full.join(alone, "node", "left")
+               .select("node", "n", "values", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+               .where(_similar(F.col("common"), F.col("n"), F.col("common"), percent)))
+    grouped = pin(grouped.join(mixed, "centre", "left_semi").join(bounded, "node"))
+    one, two = (grouped.select("centre", *[F.col(c).alias(f"{c}_{side}") for c in
+                                           ("node", "root", "n", "common", "values")]) for side in "ab")
+    possible = _similar(F.least("common_a", "common_b"), F.col("n_a"), F.col("n_b"), percent)
+    shared = F.size(F.array_intersect("values_a", "values_b"))
+    more = (one.join(two, (one["centre"] == two["centre"]) & (F.col("node_a") < F.col("node_b"))
+                     & (F.col("root_a") != F.col("root_b")) & possible
+                     & _similar(shared, F.col("n_a"), F.col("n_b"), percent))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
     found = components(links.union(more))
 
     # classes take the smallest id of their component, rows that of their class
