@@ -11,6 +11,7 @@ from panelwise.llm.decontamination import benchmark_passages
 from panelwise.llm.licences import find_licences
 from panelwise.llm.line_dedup import repeated_lines
 from panelwise.llm.near_duplicates import near_duplicates
+from panelwise.llm.page_text import extract_text
 from panelwise.llm.pieces import PieceModel, encode_pieces
 from panelwise.llm.repetition import repetition_report
 from panelwise.llm.sharding import regular_tree, shard_plan, with_new_region
@@ -74,6 +75,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read(spark, data_dir, "documents"), percent=85)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read(spark, data_dir, "pages"))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents over 16 shards in 2 regions of 2 racks, and where a 17th shard would take them."""
     tree = regular_tree(regions=2, racks=2, shards=4)
