@@ -15,6 +15,7 @@ from panelwise.llm.page_text import extract_text
 from panelwise.llm.pieces import PieceModel, encode_pieces
 from panelwise.llm.repetition import repetition_report
 from panelwise.llm.sharding import regular_tree, shard_plan, with_new_region
+from panelwise.llm.substrings import duplicated_substrings
 from panelwise.llm.toxicity import toxicity_scores, train
 
 
@@ -57,6 +58,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the strings of 400 bytes that occur elsewhere."""
+    return duplicated_substrings(read(spark, data_dir, "documents"))
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of the ids, whose labels are left for evaluation."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
