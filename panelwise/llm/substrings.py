@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType)
 
-from panelwise.sources.storage import pin
+from panelwise.sources.storage import new_location
 
 LEAST = 400
 GRAM = 32
 #: Bytes of different segments that are indexed together; a gram's segments are never divided.
-INDEX_BYTES = 2_000_000
+INDEX_BYTES = 500_000
 _PLACE_BITS = 24
 _STRETCH = 1 << 22  # long texts are cut into overlapping stretches of so many windows
 _UNSET = -1
@@ -86,17 +86,25 @@ def segments(data: bytes, least: int = LEAST) -> Iterator[tuple[int, int, int, i
                     for side, (a, b) in enumerate(sides) if a >= start and b <= end])
 
 
+def _sorted_by(key: np.ndarray, largest: int) -> np.ndarray:
+    """The order that sorts ``key``, whose values are at most ``largest``; equal keys in any order."""
+    bits = len(key).bit_length()
+    if largest.bit_length() + bits > 63:
+        return np.argsort(key)
+    return np.sort(key << bits | np.arange(len(key))) & ((1 << bits) - 1)  # faster than argsort
+
+
 def _suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of ``symbols``, whose last one is unique, and its inverse."""
     n, base = len(symbols), int(symbols.max()) + 1
-    padded = np.r_[symbols, np.zeros(3, np.int64)]
-    key = ((padded[:n] * base + padded[1:n + 1]) * base + padded[2:n + 2]) * base + padded[3:]
-    order = np.argsort(key)
+    padded = np.r_[symbols, np.zeros(2, np.int64)]
+    key = (padded[:n] * base + padded[1:n + 1]) * base + padded[2:]
+    order = _sorted_by(key, base**3)
     ordered = key[order]
-    at, span = np.arange(n), 4
+    at, span = np.arange(n), 3
     while True:
         new = np.r_[True, ordered[1:] != ordered[:-1]]
-        if span == 4:
+        if span == 3:
             heads = np.maximum.accumulate(np.where(new, at, 0))
             rank = np.empty(n, np.int64)
             rank[order] = heads
@@ -109,7 +117,7 @@ def _suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return order, rank
         group = order[open_at]
         key = rank[group] * (n + 1) + np.where(group + span < n, rank[np.minimum(group + span, n - 1)] + 1, 0)
-        inner = np.argsort(key)
+        inner = _sorted_by(key, (n + 1) ** 2)
         order[open_at], ordered = group[inner], key[inner]
         span *= 2
 
@@ -135,7 +143,7 @@ def repeated(texts: list[bytes], least: int = LEAST) -> list[np.ndarray]:
             break
         at = np.arange(total[-1]) + np.repeat(low - total + width, width)
         to = last_first[at]
-        seq = np.argsort(to)
+        seq = _sorted_by(to, n)
         to, symbol, source = to[seq], transform[at[seq]], np.repeat(np.arange(len(width)), width)[seq]
         new = np.r_[True, (symbol[1:] != symbol[:-1]) | (source[1:] != source[:-1])]
         low, high = to[new], to[np.r_[new[1:], True]] + 1
@@ -151,6 +159,13 @@ def repeated(texts: list[bytes], least: int = LEAST) -> list[np.ndarray]:
             zip(np.split(found, cuts[:-1]), ends, sizes)]
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """``table`` as read back from a fresh folder that all executors share."""
+    folder = new_location(table.sparkSession, "duplicated_substrings")
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def _runs(starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of the byte runs covered by windows at the ascending ``starts``."""
     cut = np.flatnonzero(np.diff(starts) > least)
@@ -212,19 +227,19 @@ def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str =
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("text_id"))
     parts = (rows.where(F.octet_length("text") >= least)
-             .select("id", "text_id", F.explode(cut("text")).alias("s")).select("id", "text_id", "s.*"))
-    parts = pin(parts)
+             .select("text_id", F.explode(cut("text")).alias("s")).select("text_id", "s.*"))
+    parts = _written(parts)
     entries = parts.groupBy("gram", "content").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("id", "text_id", "start", "size", "contexts")).alias("holder"))
-    entries = pin(entries.withColumn("copied", F.col("copies") > 1))
+        F.min(F.struct("text_id", "start", "size", "contexts")).alias("holder"))
+    entries = _written(entries.select("gram", "content", "holder", (F.col("copies") > 1).alias("copied")))
     sides = entries.select("gram", "content", F.explode("holder.contexts").alias("context"))
     shared = sides.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
     contested = sides.join(shared, ["gram", "context"]).select("gram", "content").distinct()
     wanted = (entries.join(contested, ["gram", "content"])
-              .groupBy("holder.id", "holder.text_id")
+              .groupBy("holder.text_id")
               .agg(F.collect_list(F.struct("gram", "content", "holder.start", "holder.size")).alias("parts")))
-    held = (rows.join(wanted, rows["id"].eqNullSafe(wanted["id"]) & (rows["text_id"] == wanted["text_id"]))
+    held = (rows.join(wanted, "text_id")
             .select(F.encode("text", "utf-8").alias("data"), F.explode("parts").alias("p"))
             .select("p.gram", "p.content",
                     F.substring("data", (F.col("p.start") + 1).cast("int"), F.col("p.size")).alias("bytes")))
