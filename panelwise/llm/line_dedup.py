@@ -5,9 +5,9 @@ when an earlier line, by document id and place, has an equal or similar set.
 
 1. One pass counts the shingles of all lines in a fixed number of hash buckets;
    the counts order the shingles of each line by rarity.
-2. Two sets with Jaccard similarity t or more share a shingle among the rarest
-   n - ceil(t n) + 1 of each, so only this prefix is listed.  Equal sets are one
-   entry, and shingles that only one set has are dropped at once.
+2. Lines of equal words become one entry, however many there are.  Two sets with Jaccard similarity t or more share a shingle among the rarest
+   n - ceil(t n) + 1 of each, so only this prefix is listed.  Shingles
+   that only one entry has are dropped at once.
 3. Entries of one list are joined if sizes, places in the prefix and a bitmap of
    each set (whose differing bits count differing shingles) leave a match
    possible.  First each entry meets the earliest of its list, which settles
@@ -37,19 +37,23 @@ _HASH_BITS = 48
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``(id, line, shingles)`` for every line with a word; lines count from 0."""
+    """``(id, line, words, entry)`` for every line with a word; lines count from 0."""
     split = docs.select(F.col(id_column).alias("id"),
                         F.posexplode(F.split(text_column, "\n")).alias("line", "body"))
-    split = split.select("id", "line", settled(words(F.col("body"))).alias("words")).where("size(words) > 0")
+    return (split.select("id", "line", settled(words(F.col("body"))).alias("words")).where("size(words) > 0")
+            .select("id", "line", "words", F.xxhash64("words").alias("entry")))
+
+
+def _shingles() -> Column:
+    """The shingles of the column ``words``."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (WIDTH - 1), F.lit(1)))
-    return split.select("id", "line", F.transform(
-        starts, lambda i: F.xxhash64(F.slice("words", i, WIDTH))).alias("shingles"))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WIDTH)))
 
 
 def _ranks(lines: DataFrame) -> Column:
     """An array that gives the rarity rank of each hash bucket, from the counts of all lines."""
     bucket = F.col("shingle").bitwiseAND(BUCKETS - 1).cast("int")
-    counts = lines.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("bucket")).count()
+    counts = lines.select(F.explode(_shingles()).alias("shingle")).groupBy(bucket.alias("bucket")).count()
     ranks = [0] * BUCKETS
     for row in counts.collect():  # as many rows as there are buckets, whatever the corpus
         ranks[row["bucket"]] = int(1000 * math.log2(1 + row["count"]))
@@ -68,16 +72,15 @@ def _could_match(a: str, b: str, percent: int) -> Column:
 
 def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
-    """``(id, line, exact)`` of every line to remove; ``exact`` if an earlier line has an equal set."""
+    """``(id, line, exact)`` of every line to remove; ``exact`` if an earlier line has the same words."""
     lines = _lines(docs, id_column, text_column)
     ranks = _ranks(lines)
     mask = (1 << _HASH_BITS) - 1
-    ranked = F.transform("shingles", lambda h: F.shiftleft(F.get(
+    ranked = F.transform(_shingles(), lambda h: F.shiftleft(F.get(
         ranks, h.bitwiseAND(BUCKETS - 1).cast("int")).cast("long"), _HASH_BITS).bitwiseOR(h.bitwiseAND(mask)))
-    sets = lines.select("id", "line", settled(F.sort_array(F.array_distinct(ranked))).alias("items"))
-    keyed = sets.select("id", "line", "items", F.xxhash64("items").alias("entry"))
+    keyed = lines.select("entry", settled(F.sort_array(F.array_distinct(ranked))).alias("items"))
 
-    classes = pin(keyed.select("id", "line", "entry"))
+    classes = pin(lines.select("id", "line", "entry"))
     first = classes.groupBy("entry").agg(F.min(F.struct("id", "line")).alias("first"))
 
     n = F.size("items")
@@ -97,13 +100,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
              .select(F.col("lead.entry").alias("a"), F.col("e.entry").alias("b")).distinct())
 
     # full sets of the listed entries, from the documents of their first lines
-    wanted = listed.select("e.entry", "e.first").distinct()
-    holders = wanted.select(F.col("first.id").alias("_id")).distinct()
-    held = docs.join(holders, docs[id_column] == holders["_id"], "left_semi")
-    full = _lines(held, id_column, text_column).select(
-        "id", "line", F.array_distinct("shingles").alias("items"))
-    full = pin(full.join(wanted.select("entry", "first.id", "first.line"), ["id", "line"])
-               .select("entry", "items").dropDuplicates(["entry"]))
+    wanted = (listed.select("e.entry", "e.first").distinct().groupBy(F.col("first.id").alias("_id"))
+              .agg(F.collect_list(F.struct("entry", "first.line")).alias("_wanted")))
+    held = (docs.join(wanted, docs[id_column] == wanted["_id"])
+            .select(F.split(text_column, "\n").alias("lines"), F.explode("_wanted").alias("w"))
+            .select("w.entry", settled(words(F.get("lines", F.col("w.line")))).alias("words"))
+            .where(F.xxhash64("words") == F.col("entry")))
+    full = pin(held.select("entry", F.array_distinct(_shingles()).alias("items")).dropDuplicates(["entry"]))
 
     def verified(found: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("one", "two"))

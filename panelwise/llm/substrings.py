@@ -225,7 +225,7 @@ def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str =
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("text_id"))
+    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.md5(text).alias("text_id"))
     parts = (rows.where(F.octet_length("text") >= least)
              .select("text_id", F.explode(cut("text")).alias("s")).select("text_id", "s.*"))
     parts = _written(parts)
@@ -239,18 +239,19 @@ def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str =
     wanted = (entries.join(contested, ["gram", "content"])
               .groupBy("holder.text_id")
               .agg(F.collect_list(F.struct("gram", "content", "holder.start", "holder.size")).alias("parts")))
+    # with its id each text is dealt out just as for the last join, so Spark shuffles them once
     held = (rows.join(wanted, "text_id")
-            .select(F.encode("text", "utf-8").alias("data"), F.explode("parts").alias("p"))
-            .select("p.gram", "p.content",
+            .select("id", F.encode("text", "utf-8").alias("data"), F.explode("parts").alias("p"))
+            .select("id", "p.gram", "p.content",
                     F.substring("data", (F.col("p.start") + 1).cast("int"), F.col("p.size")).alias("bytes")))
     found = (held.repartition("gram").sortWithinPartitions("gram", "content")
              .mapInPandas(index, "gram long, content long, low long, high long"))
 
-    whole = parts.join(entries.where("copied").select("gram", "content"), ["gram", "content"]).select(
-        "text_id", "start", (F.col("start") + F.col("size")).alias("end"))
-    partly = parts.join(found, ["gram", "content"]).select(
-        "text_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
-    runs = (whole.union(partly).distinct().groupBy("text_id")
-            .agg(F.collect_list(F.struct("start", "end")).alias("runs")))
+    whole = entries.where("copied").select("gram", "content", F.lit(0).cast("long").alias("low"),
+                                           F.col("holder.size").cast("long").alias("high"))
+    runs = (parts.join(whole.union(found), ["gram", "content"])
+            .select("text_id", (F.col("start") + F.col("low")).alias("start"),
+                    (F.col("start") + F.col("high")).alias("end"))
+            .distinct().groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("runs")))
     return (rows.join(runs, "text_id", "left").select("id", remove("text", "runs").alias("r"))
             .select(F.col("id").alias(id_column), "r.*"))
