@@ -2,7 +2,6 @@
 
 from panelwise.functions.numeric import (
     percentage,
-    round_decimal,
     rounded_mean,
     rounded_percentage,
     rounded_ratio,
@@ -26,7 +25,6 @@ __all__ = [
     "parse_count",
     "parse_decimal",
     "percentage",
-    "round_decimal",
     "rounded_mean",
     "rounded_percentage",
     "rounded_ratio",

@@ -26,11 +26,6 @@ def percentage(num: Column | str, den: Column | str) -> Column:
     return safe_divide(num, den) * F.lit(100.0)
 
 
-def _floor_div(x: Column, y: Column) -> Column:
-    """Exact floor division of integers for a positive divisor."""
-    return ((x - F.pmod(x, y)) / y).cast("long")
-
-
 def rounded_ratio(num: Column | str, den: Column | str, scale: int,
                   num_scale: int = 0, multiplier: int = 1) -> Column:
     """``round(multiplier * num / den, scale)``, half away from zero, as a double.
@@ -41,15 +36,13 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int,
     ``(58.8 + 58.9) / 2`` becomes 58.9 exactly.  NULL when either side is NULL
     or ``den`` is zero.
     """
-    n = _col(num)
-    d = _col(den).cast("long")
-    p = (n * F.lit(10 ** num_scale)).cast("long") * F.lit(multiplier * 10 ** scale)
-    q = d * F.lit(10 ** num_scale)
-    sign = F.signum(p) * F.signum(q)
-    ap, aq = F.abs(p), F.abs(q)
-    magnitude = _floor_div(ap * 2 + aq, aq * 2)
-    rounded = magnitude * sign.cast("long")
-    return F.when(q != 0, rounded / F.lit(float(10 ** scale)))
+    whole = F.lit(10 ** num_scale)
+    p = (_col(num).cast(f"decimal(28,{num_scale})") * whole).cast("decimal(28,0)") * F.lit(multiplier * 10 ** scale)
+    q = F.nullif(_col(den).cast("decimal(28,0)") * whole, F.lit(0))
+    # integral division of decimals: exact where doubles or longs would lose digits or overflow
+    magnitude = F.call_function("div", F.abs(p) * 2 + F.abs(q), F.abs(q) * 2)
+    sign = (F.signum(p) * F.signum(q)).cast("long")
+    return magnitude * sign / F.lit(float(10 ** scale))
 
 
 def rounded_mean(values: Column | str, scale: int, value_scale: int = 0) -> Column:
@@ -65,11 +58,3 @@ def rounded_mean(values: Column | str, scale: int, value_scale: int = 0) -> Colu
 def rounded_percentage(num: Column | str, den: Column | str, scale: int) -> Column:
     """``num / den * 100`` rounded half away from zero to ``scale`` places, NULL on a zero ``den``."""
     return rounded_ratio(num, den, scale, multiplier=100)
-
-
-def round_decimal(value: Column | str, scale: int, precision: int = 4) -> Column:
-    """Round a decimal half away from zero and fit it to ``decimal(precision, scale)``.
-
-    Values that do not fit become NULL instead of raising under ANSI mode.
-    """
-    return F.round(_col(value), scale).try_cast(f"decimal({precision},{scale})")

@@ -24,8 +24,14 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "num_of_copie
 
 def number_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                       name: str = "row_num") -> DataFrame:
-    """Add each row's copy number within its key (1 for the survivor, above 1 for surplus)."""
-    return number_within(df, keys, order, name)
+    """Add each row's copy number within its key (1 for the survivor, above 1 for surplus).
+
+    Only the rows of repeated keys are sorted and numbered; every other row is number 1.
+    """
+    repeated = duplicate_keys(df, keys, "_copies").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = [df[k].eqNullSafe(repeated[f"_{k}"]) for k in keys]
+    single = df.join(repeated, same, "left_anti").withColumn(name, F.lit(1))
+    return single.unionByName(number_within(df.join(repeated, same, "left_semi"), keys, order, name))
 
 
 def surplus_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -34,6 +40,20 @@ def surplus_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return number_duplicates(df, keys, order, name).filter(F.col(name) > 1)
 
 
+def keep_lowest_id(df: DataFrame, keys: Sequence[str], unique_id: str,
+                   copies: str | None = None) -> DataFrame:
+    """One row per key: the row with the lowest ``unique_id``, which no two rows of a key share.
+
+    Each column is an aggregate of its own, so those that a query never uses are
+    neither read nor shuffled.
+    """
+    rest = [c for c in df.columns if c not in keys and c != unique_id]
+    picked = df.groupBy(*keys).agg(
+        F.min(unique_id).alias(unique_id), *[F.min_by(c, unique_id).alias(c) for c in rest],
+        *([F.count(F.lit(1)).alias(copies)] if copies else []))
+    return picked.select(*df.columns, *([copies] if copies else []))
+
+
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool,
           copies: str | None) -> DataFrame:
     rest = [c for c in df.columns if c not in keys and c not in order]

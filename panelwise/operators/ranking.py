@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators.positions import with_position
+from panelwise.sources.storage import pin
 
 
 def _ranked(df: DataFrame, metric: str, ties: Sequence[str], descending: bool,
@@ -37,6 +38,8 @@ def rank_extremes(df: DataFrame, metric: str, ties: Sequence[str], columns: dict
     ``lowest_<suffix>``.  Ranks run 1..min(n, N), or 1..N without ``n``.
     """
     src = df.select(metric, *dict.fromkeys([*ties, *columns]))
+    if n is None:
+        src = pin(src)  # both directions sort the aggregated rows, not the plan that made them
     hi = _ranked(src, metric, ties, True, n, rank)
     lo = _ranked(src, metric, ties, False, n, rank)
     hi = hi.select(F.col(rank).cast("int").alias(rank),

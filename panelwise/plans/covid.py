@@ -79,7 +79,7 @@ def covid_inspect_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case and death columns of every report, by location and date."""
     return (covid_deaths(spark, data_dir)
             .select("location", "date", "total_cases", "new_cases", "total_deaths")
-            .orderBy("location", "date"))
+            .orderBy("location", "date", "total_cases", "new_cases", "total_deaths"))
 
 
 def covid_death_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def covid_death_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     return (df.select("location", "date", "total_cases", "total_deaths",
                       rounded_percentage("total_deaths", "total_cases", 2)
                       .alias("death_percentage"))
-            .orderBy("location", "date"))
+            .orderBy("location", "date", "total_cases", "total_deaths"))
 
 
 def covid_infection_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def covid_infection_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     df = covid_deaths(spark, data_dir)
     return (df.select("location", "date", "population", "total_cases",
                       percentage("total_cases", "population").alias("covid_percentage"))
-            .orderBy("location", "date"))
+            .orderBy("location", "date", "total_cases", "population"))
 
 
 def covid_peak_infection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -547,9 +547,9 @@ def covid_life_vs_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     v = covid_vaccinations(spark, data_dir).filter(
         (F.col("location") != F.col("continent")) & F.col("life_expectancy").isNotNull()
         & F.col("gdp_per_capita").isNotNull())
-    life = F.col("life_expectancy").cast("decimal(24,4)")
+    life = F.col("life_expectancy").cast("decimal(20,12)")
     out = v.groupBy("location", "gdp_per_capita").agg(
-        rounded_ratio(F.sum(life), F.count(life), 2, num_scale=4).alias("life_expectancy"))
+        F.round(F.sum(life) / F.count(life), 2).cast("double").alias("life_expectancy"))
     return out.orderBy("gdp_per_capita", "location")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.text import blank_to_null, is_blank, parse_decimal, unreadable
 from panelwise.operators.aggregates import span_completeness
-from panelwise.operators.dedup import duplicate_keys, keep_first, number_duplicates
+from panelwise.operators.dedup import duplicate_keys, keep_lowest_id, number_duplicates
 from panelwise.operators.fill import (
     fill_from_group,
     gap_estimates,
@@ -61,7 +61,7 @@ def normalize(raw: DataFrame) -> DataFrame:
 
 def deduplicate(df: DataFrame, copies: str | None = None) -> DataFrame:
     """Keep the row with the lowest ``row_id`` of each (country, year)."""
-    return keep_first(df, KEY, ["row_id"], copies=copies)
+    return keep_lowest_id(df, KEY, "row_id", copies=copies)
 
 
 def fill_status(df: DataFrame) -> DataFrame:

@@ -127,6 +127,12 @@ def test_no_single_partition_window_over_rows(spark, name):
             assert "_part" in plan
 
 
+def test_unused_columns_are_not_read_for_deduplication(spark):
+    plan = life.life_by_year(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    schemas = [line.split("ReadSchema:")[1] for line in plan.splitlines() if "ReadSchema:" in line]
+    assert schemas and not any(c in s for s in schemas for c in ("bmi", "gdp", "adult_mortality", "status"))
+
+
 def test_csv_reader_uses_the_declared_schema(spark, tmp_path):
     from panelwise.sources.readers import read_csv
     path = tmp_path / "life.csv"
@@ -155,7 +161,7 @@ def test_flagship_plan_without_broadcast_reuses_the_pairs_partitioning(spark):
     assert "coalesce(location" not in plan
 
 
-@pytest.mark.parametrize("name,partial", [("life_deduplicated", "partial_min(struct("),
+@pytest.mark.parametrize("name,partial", [("life_deduplicated", "partial_min_by("),
                                           ("covid_latest_reports", "partial_max(struct("),
                                           ("covid_peak_day", "partial_max(struct(")])
 def test_survivor_choice_combines_copies_before_the_shuffle(spark, name, partial):

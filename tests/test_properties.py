@@ -60,9 +60,10 @@ def test_parsers_match_decimal_module(spark, values):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.integers(-10 ** 9, 10 ** 9), st.integers(-10 ** 6, 10 ** 6)),
+@given(st.lists(st.tuples(st.integers(-10 ** 17, 10 ** 17), st.integers(-10 ** 17, 10 ** 17)),
                 min_size=1, max_size=120),
        st.integers(0, 3))
+@example([(391745939327900, 58089667238914)], 2)
 def test_rounded_ratio_matches_decimal_half_up(spark, pairs, scale):
     df = spark.createDataFrame(pairs, "p long, q long")
     got = [r[0] for r in df.select(rounded_ratio("p", "q", scale)).collect()]
