@@ -5,9 +5,10 @@ when an earlier line, by document id and place, has an equal or similar set.
 
 1. One pass counts the shingles of all lines in a fixed number of hash buckets;
    the counts order the shingles of each line by rarity.
-2. Lines of equal words become one entry, however many there are.  Two sets with Jaccard similarity t or more share a shingle among the rarest
-   n - ceil(t n) + 1 of each, so only this prefix is listed.  Shingles
-   that only one entry has are dropped at once.
+2. Lines of equal words become one entry, however many there are.  Two sets with
+   Jaccard similarity t or more share a shingle among the rarest n - ceil(t n) + 1
+   of each, so only this prefix is listed.  Shingles that only one entry has are
+   dropped at once.
 3. Entries of one list are joined if sizes, places in the prefix and a bitmap of
    each set (whose differing bits count differing shingles) leave a match
    possible.  First each entry meets the earliest of its list, which settles
@@ -29,7 +30,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.llm.word_arrays import WIDTH, settled, words
+from panelwise.llm.word_arrays import WIDTH, settled, windows, words
 from panelwise.sources.storage import pin
 
 BUCKETS = 1 << 16
@@ -44,20 +45,25 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             .select("id", "line", "words", F.xxhash64("words").alias("entry")))
 
 
+def _parts() -> Column:
+    """The five-word windows of the column ``words``; one shorter window if it has fewer words."""
+    return F.slice(windows(F.col("words")), 1, F.greatest(F.size("words") - (WIDTH - 1), F.lit(1)))
+
+
 def _shingles() -> Column:
-    """The shingles of the column ``words``."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (WIDTH - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WIDTH)))
+    """The hashed shingles of the column ``words``, repeats included."""
+    return F.transform(_parts(), lambda part: F.xxhash64(part).bitwiseAND((1 << _HASH_BITS) - 1))
 
 
 def _ranks(lines: DataFrame) -> Column:
-    """An array that gives the rarity rank of each hash bucket, from the counts of all lines."""
-    bucket = F.col("shingle").bitwiseAND(BUCKETS - 1).cast("int")
-    counts = lines.select(F.explode(_shingles()).alias("shingle")).groupBy(bucket.alias("bucket")).count()
+    """An array that gives each hash bucket its rarity, in the bits above a hash, from the counts of all lines."""
+    # exploding first keeps the hashing of every shingle inside generated code
+    bucket = F.xxhash64("part").bitwiseAND(BUCKETS - 1).cast("int")
+    counts = lines.select(F.explode(_parts()).alias("part")).groupBy(bucket.alias("bucket")).count()
     ranks = [0] * BUCKETS
     for row in counts.collect():  # as many rows as there are buckets, whatever the corpus
-        ranks[row["bucket"]] = int(1000 * math.log2(1 + row["count"]))
-    return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
+        ranks[row["bucket"]] = int(500 * math.log2(1 + row["count"])) << _HASH_BITS
+    return F.from_json(F.lit(json.dumps(ranks)), "array<bigint>")
 
 
 def _could_match(a: str, b: str, percent: int) -> Column:
@@ -75,42 +81,42 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
     """``(id, line, exact)`` of every line to remove; ``exact`` if an earlier line has the same words."""
     lines = _lines(docs, id_column, text_column)
     ranks = _ranks(lines)
-    mask = (1 << _HASH_BITS) - 1
-    ranked = F.transform(_shingles(), lambda h: F.shiftleft(F.get(
-        ranks, h.bitwiseAND(BUCKETS - 1).cast("int")).cast("long"), _HASH_BITS).bitwiseOR(h.bitwiseAND(mask)))
-    keyed = lines.select("entry", settled(F.sort_array(F.array_distinct(ranked))).alias("items"))
-
-    classes = pin(lines.select("id", "line", "entry"))
-    first = classes.groupBy("entry").agg(F.min(F.struct("id", "line")).alias("first"))
-
+    ranked = F.transform(_shingles(), lambda h: h + F.get(ranks, h.bitwiseAND(BUCKETS - 1).cast("int")))
+    ordered = lines.select("id", "line", "entry", settled(F.sort_array(F.array_distinct(ranked))).alias("items"))
     n = F.size("items")
     prefix = F.slice("items", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
+    classes = pin(ordered.select("id", "line", "entry", prefix.alias("prefix")))
+    first = classes.groupBy("entry").agg(F.min(F.struct("id", "line")).alias("first"))
+
+    # the least and greatest entry of a list tell whether it has two, however often a line is repeated
+    postings = classes.select("entry", F.posexplode("prefix").alias("place", "item"))
+    shared = (postings.groupBy("item").agg(F.min("entry").alias("low"), F.max("entry").alias("high"))
+              .where("low < high").select("item"))
+    places = pin(postings.join(shared, "item", "left_semi").dropDuplicates(["item", "entry"]))
+
+    # full sets of the listed entries, from the documents of their first lines
+    wanted = (places.select("entry").distinct().join(first, "entry").groupBy(F.col("first.id").alias("_id"))
+              .agg(F.collect_list(F.struct("entry", "first")).alias("_wanted")))
+    held = (docs.join(wanted, docs[id_column] == wanted["_id"])
+            .select(F.split(text_column, "\n").alias("lines"), F.explode("_wanted").alias("w"))
+            .select("w.*", settled(words(F.get("lines", F.col("w.first.line")))).alias("words"))
+            .where(F.xxhash64("words") == F.col("entry")))
     bits = F.aggregate("items", F.lit(0).cast("long"), lambda acc, h: acc.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
-    postings = (keyed.select("entry", n.alias("n"), bits.alias("bits"), F.posexplode(prefix).alias("place", "item"))
-                .repartition("item").dropDuplicates(["item", "entry"]))
-    shared = postings.groupBy("item").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1")
-    listed = postings.join(shared.select("item"), "item", "left_semi")
-    listed = pin(listed.join(first, "entry").select(
-        "item", F.struct("first", "entry", "n", "place", "bits").alias("e")))
+    full = pin(held.select("entry", "first", settled(F.array_distinct(_shingles())).alias("items"))
+               .dropDuplicates(["entry"]).withColumn("bits", bits))
+    listed = pin(places.join(full.select("entry", "first", F.size("items").alias("n"), "bits"), "entry")
+                 .select("item", F.struct("first", "entry", "n", "place", "bits").alias("e")))
 
     earliest = listed.groupBy("item").agg(F.min("e").alias("lead"))
     pairs = (listed.join(earliest, "item")
              .where((F.col("lead.entry") != F.col("e.entry")) & _could_match("lead", "e", percent))
              .select(F.col("lead.entry").alias("a"), F.col("e.entry").alias("b")).distinct())
 
-    # full sets of the listed entries, from the documents of their first lines
-    wanted = (listed.select("e.entry", "e.first").distinct().groupBy(F.col("first.id").alias("_id"))
-              .agg(F.collect_list(F.struct("entry", "first.line")).alias("_wanted")))
-    held = (docs.join(wanted, docs[id_column] == wanted["_id"])
-            .select(F.split(text_column, "\n").alias("lines"), F.explode("_wanted").alias("w"))
-            .select("w.entry", settled(words(F.get("lines", F.col("w.line")))).alias("words"))
-            .where(F.xxhash64("words") == F.col("entry")))
-    full = pin(held.select("entry", F.array_distinct(_shingles()).alias("items")).dropDuplicates(["entry"]))
-
     def verified(found: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("one", "two"))
-        return (found.join(full.toDF("a", "one"), "a").join(full.toDF("b", "two"), "b")
+        sets = full.select("entry", "items")
+        return (found.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
                 .where(100 * common >= percent * (F.size("one") + F.size("two") - common))
                 .select(F.col("b").alias("entry")).distinct())
 
