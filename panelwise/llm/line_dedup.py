@@ -12,9 +12,9 @@ when an earlier line, by document id and place, has an equal or similar set.
 3. Entries of one list are joined if sizes, places in the prefix and a bitmap of
    each set (whose differing bits count differing shingles) leave a match
    possible.  First each entry meets the earliest of its list, which settles
-   most of a large family of variants with a linear number of pairs; only what is
-   left meets the others.
-4. Candidates are verified on their full sets.
+   most of a large family of variants with a linear number of pairs.
+4. Candidates are verified on their full sets.  Only what is left meets the other
+   entries of its lists, in a semi join that verifies as it goes.
 
 Shingles are compared by 48 bits of their hash within one rarity rank.
 
@@ -113,22 +113,24 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
              .where((F.col("lead.entry") != F.col("e.entry")) & _could_match("lead", "e", percent))
              .select(F.col("lead.entry").alias("a"), F.col("e.entry").alias("b")).distinct())
 
-    def verified(found: DataFrame) -> DataFrame:
-        common = F.size(F.array_intersect("one", "two"))
-        sets = full.select("entry", "items")
-        return (found.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
-                .where(100 * common >= percent * (F.size("one") + F.size("two") - common))
-                .select(F.col("b").alias("entry")).distinct())
+    sets = full.select("entry", "items")
+    common = F.size(F.array_intersect("one", "two"))
+    similar = 100 * common >= percent * (F.size("one") + F.size("two") - common)
+    matched = pin(pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
+                  .where(similar).select(F.col("b").alias("entry")).distinct())
 
-    matched = pin(verified(pairs))
+    # a semi join passes on each entry that is left once, however many earlier ones it resembles
     left = listed.join(matched, F.col("e.entry") == matched["entry"], "left_anti")
-    others = listed.select("item", F.col("e").alias("o"))
-    more = (left.join(others, "item")
-            .where((F.col("o.first") < F.col("e.first")) & _could_match("o", "e", percent))
-            .select(F.col("o.entry").alias("a"), F.col("e.entry").alias("b")).distinct())
-    similar = matched.union(verified(more)).withColumn("similar", F.lit(True))
-
-    found = classes.join(first, "entry").join(similar, "entry", "left")
+    others = (listed.join(left.select("item").distinct(), "item", "left_semi")
+              .select(F.col("item").alias("list"), F.col("e").alias("o")))
+    more = (left.join(sets.toDF("a", "one"), F.col("e.entry") == F.col("a"))
+            .join(others.join(sets.toDF("b", "two"), F.col("o.entry") == F.col("b")),
+                  (F.col("item") == F.col("list")) & (F.col("o.first") < F.col("e.first"))
+                  & _could_match("o", "e", percent) & similar, "left_semi")
+            .select("e.entry").distinct())
+    near = matched.union(more).withColumn("similar", F.lit(True))
+
+    found = classes.join(first, "entry").join(near, "entry", "left")
     exact = F.struct("id", "line") != F.col("first")
     return (found.where(exact | F.col("similar"))
             .select(F.col("id").alias(id_column), "line", exact.alias("exact")))
