@@ -93,16 +93,15 @@ def fit(features: list[np.ndarray], toxic: np.ndarray) -> Model:
     size = 1 << FEATURE_BITS
     if not len(features) or toxic.all() or not toxic.any():
         return Model(np.empty(0, np.int64), np.empty(0), 8.0 if len(toxic) and toxic.all() else -8.0)
-    flat = np.concatenate(features)
-    owner = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    bad = np.bincount(flat[toxic[owner]], minlength=size) + 1.0
-    good = np.bincount(flat[~toxic[owner]], minlength=size) + 1.0
+    bad, good = np.ones(size), np.ones(size)
+    for found, is_toxic in zip(features, toxic):
+        (bad if is_toxic else good)[found] += 1
     ratio = np.log(bad / (toxic.sum() + 2)) - np.log(good / ((~toxic).sum() + 2))
     used = np.flatnonzero(np.abs(ratio) > LEAST_EVIDENCE * np.sqrt(1 / bad + 1 / good))
     place = np.full(size, -1)
     place[used] = np.arange(len(used))
-    at, row = place[flat], owner
-    at, row = at[at >= 0], row[at >= 0]
+    known = [at[at >= 0] for at in (place[found] for found in features)]
+    at, row = np.concatenate(known), np.repeat(np.arange(len(known)), [len(x) for x in known])
     scale = ratio[used]
 
     weights, bias = np.zeros(len(used)), float(np.log(toxic.mean() / (1 - toxic.mean())))
@@ -127,11 +126,11 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     sample = (docs.join(F.broadcast(chosen), docs[id_column] == chosen["_id"])
               .select("_id", "_toxic", F.col(text_column).alias("_text")).dropDuplicates(["_id"])
               .select("_toxic", _features("_text").alias("features")).toArrow())
-    lists = sample.column("features").combine_chunks()
-    ends = lists.offsets.to_numpy()
-    flat = lists.values.to_numpy()
-    return fit([flat[a:b] for a, b in zip(ends[:-1], ends[1:])],
-               np.array(sample.column("_toxic").to_pylist(), int) == 1)
+    features = []
+    for lists in sample.column("features").chunks:  # views of the collected batches, not copies
+        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        features += [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    return fit(features, np.array(sample.column("_toxic").to_pylist(), int) == 1)
 
 
 def score_texts(texts: pd.Series, table: np.ndarray, bias: float) -> pd.Series:
