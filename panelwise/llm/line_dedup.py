@@ -119,14 +119,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
     matched = pin(pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
                   .where(similar).select(F.col("b").alias("entry")).distinct())
 
-    # a semi join passes on each entry that is left once, however many earlier ones it resembles
-    left = listed.join(matched, F.col("e.entry") == matched["entry"], "left_anti")
-    others = (listed.join(left.select("item").distinct(), "item", "left_semi")
-              .select(F.col("item").alias("list"), F.col("e").alias("o")))
+    # semi joins pass on each entry that is left once, however many earlier ones it may resemble;
+    # the first reads no sets, so that the second carries them for few lists only
+    possible = ((F.col("item") == F.col("list")) & (F.col("o.first") < F.col("e.first"))
+                & _could_match("o", "e", percent))
+    others = listed.select(F.col("item").alias("list"), F.col("e").alias("o"))
+    left = pin(listed.join(matched, F.col("e.entry") == matched["entry"], "left_anti")
+               .join(others, possible, "left_semi"))
+    others = others.join(left.select("item").distinct(), F.col("list") == F.col("item"), "left_semi")
     more = (left.join(sets.toDF("a", "one"), F.col("e.entry") == F.col("a"))
-            .join(others.join(sets.toDF("b", "two"), F.col("o.entry") == F.col("b")),
-                  (F.col("item") == F.col("list")) & (F.col("o.first") < F.col("e.first"))
-                  & _could_match("o", "e", percent) & similar, "left_semi")
+            .join(others.join(sets.toDF("b", "two"), F.col("o.entry") == F.col("b")), possible & similar, "left_semi")
             .select("e.entry").distinct())
     near = matched.union(more).withColumn("similar", F.lit(True))
 
