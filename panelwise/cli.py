@@ -58,6 +58,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the Parquet tables")
     run.add_argument("--out", required=True, help="new folder for the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    ingest = sub.add_parser("ingest-csv", help="type life records delivered as CSV files")
+    ingest.add_argument("--source", required=True, help="CSV file or folder of CSV files, with headers")
+    ingest.add_argument("--out", required=True, help="new folder for the table and its quarantine")
     analyse = sub.add_parser("analyse", help="run an analysis on a written table: the cleaned "
                              "life panel or the current COVID-19 reports")
     analyse.add_argument("query", choices=sorted([*ANALYSES, *LATEST_ANALYSES]))
@@ -97,6 +100,9 @@ def main(argv: list[str] | None = None) -> int:
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.out)
         return 0
+    if args.command == "ingest-csv":
+        life.ingest_life_csv(spark, args.source, args.out)
+        return 0
     job = jobs.StreamJob(args.table, args.checkpoint)
     query = STREAMS[args.job](spark, args.source, job, args.max_files_per_trigger,
                               available_now=args.once)

@@ -33,7 +33,7 @@ from panelwise.operators.windows import (
     trailing_days,
     week_start,
 )
-from panelwise.sources.catalog import publish_view, stage
+from panelwise.sources.catalog import publish_shared_view, publish_view, stage
 from panelwise.sources.readers import covid_deaths, covid_vaccinations
 from panelwise.sources.schemas import COVID_DEATHS, COVID_VACCINATIONS_TYPED, STAGED_VACCINATIONS
 from panelwise.sources.storage import new_location, subpath
@@ -46,6 +46,8 @@ TOP_N = 10
 LATE_AFTER_DAYS = 2
 ROLLING_VIEW = "percent_population_vaccinated"
 ROLLUP_VIEW = "pop_vs_vac"
+SUMMARY_VIEW = "covid_summary"
+COVERAGE_STEP = 10
 STAGING_TABLE = "staged_vaccinations"
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -559,3 +561,92 @@ def covid_daily_vaccinations_us(spark: SparkSession, data_dir: str) -> DataFrame
     doses = parse_count("new_vaccinations")
     return (v.select("location", "date", doses.alias("new_vaccinations"))
             .filter(F.col("new_vaccinations").isNotNull()).orderBy("date"))
+
+
+# --- repairs and summaries ------------------------------------------------------
+
+def _only_continent(df: DataFrame, name: str) -> DataFrame:
+    """Per location whose rows name a continent: that continent, or NULL if they disagree."""
+    low, high = F.min("continent"), F.max("continent")
+    return _countries(df).groupBy("location").agg(F.when(low == high, low).alias(name))
+
+
+def repair_continents(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Fill a NULL continent from the location's other reports, else from its vaccination reports.
+
+    It stays NULL where the consulted rows disagree or name none, as for roll-ups.
+    Only the rows without a continent are joined, so the bulk of the reports is
+    never shuffled.
+    """
+    missing = deaths.filter(F.col("continent").isNull())
+    own = _only_continent(deaths, "_own").withColumn("_named", F.lit(True))
+    repaired = (missing.join(own, "location", "left")
+                .join(_only_continent(vaccinations, "_other"), "location", "left")
+                .withColumn("continent", F.when(F.col("_named"), F.col("_own")).otherwise(F.col("_other"))))
+    return _countries(deaths).unionByName(repaired.select(*deaths.columns))
+
+
+def covid_continent_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every case and death report with its missing continent filled in, written as a new table."""
+    out = subpath(new_location(spark, "covid_continent_repaired"), "table")
+    repaired = repair_continents(covid_deaths(spark, data_dir), covid_vaccinations(spark, data_dir))
+    repaired.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(COVID_DEATHS).parquet(out)
+
+
+def covid_fatality_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per reported case by the share of population vaccinated at the time.
+
+    Reports are added up per location, day and population before each day looks up
+    the last vaccination count, so the window holds a few rows per location and day
+    however many reports a location files.
+    """
+    reports = (_countries(covid_deaths(spark, data_dir)).filter(F.col("new_cases") > 0)
+               .groupBy("location", "date", "population")
+               .agg(F.count(F.lit(1)).alias("reports"), F.sum("new_cases").alias("cases"),
+                    F.sum("new_deaths").alias("deaths")))
+    counts = (_latest_vaccinations(spark, data_dir).filter(F.col("people_vaccinated").isNotNull())
+              .select("location", "date", "people_vaccinated"))
+    # a day's own count comes before its reports
+    so_far = Window.partitionBy("location").orderBy("date", F.col("reports").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    vaccinated = F.coalesce(F.last("people_vaccinated", ignorenulls=True).over(so_far), F.lit(0))
+    known = (reports.unionByName(counts, allowMissingColumns=True)
+             .withColumn("vaccinated", vaccinated).filter(F.col("reports").isNotNull()))
+    steps = F.call_function("div", F.col("vaccinated").cast("decimal(20,0)") * (100 // COVERAGE_STEP),
+                            F.nullif(F.col("population"), F.lit(0)).cast("decimal(20,0)"))
+    return (known.groupBy((steps * COVERAGE_STEP).cast("int").alias("coverage_from"))
+            .agg(F.sum("reports").alias("reports"), F.sum("cases").alias("total_cases"),
+                 F.sum("deaths").alias("total_deaths"))
+            .withColumn("death_percentage", rounded_percentage("total_deaths", "total_cases", 2)))
+
+
+def summary(latest: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Cases, deaths and vaccinations relative to population per country, continent and world.
+
+    Takes the current reports of both panels.  A country's continent and population
+    are the last ones reported; roll-up locations never count.
+    """
+    def last(col: str) -> Column:
+        return F.max_by(col, F.when(F.col(col).isNotNull(), F.col("date"))).alias(col)
+
+    countries = _countries(latest.groupBy("location").agg(
+        last("continent"), last("population"), F.max("total_cases").alias("total_cases"),
+        F.max("total_deaths").alias("total_deaths")))
+    doses = vaccinations.groupBy("location").agg(F.max("people_vaccinated").alias("people_vaccinated"))
+    amounts = ["population", "total_cases", "total_deaths", "people_vaccinated"]
+    level = F.grouping("continent") + F.grouping("location")
+    return (countries.join(doses, "location", "left").rollup("continent", "location")
+            .agg(level.alias("_level"), F.count(F.lit(1)).alias("countries"),
+                 *[F.sum(c).alias(c) for c in amounts])
+            .select(F.when(F.col("_level") == 0, "country").when(F.col("_level") == 1, "continent")
+                    .otherwise("world").alias("level"), "continent", "location", "countries", *amounts,
+                    percentage("total_cases", "population").alias("infected_percentage"),
+                    percentage("total_deaths", "total_cases").alias("death_percentage"),
+                    percentage("people_vaccinated", "population").alias("vaccinated_percentage")))
+
+
+def covid_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary per country, continent and world, published as a view for other sessions."""
+    report = summary(_latest(spark, data_dir), _latest_vaccinations(spark, data_dir))
+    return publish_shared_view(report, SUMMARY_VIEW)

@@ -335,6 +335,65 @@ SELECT a.location, a.date, a.daily_doses,
              WHERE b.location = a.location AND b.date <= a.date) AS BIGINT) AS cumulative_doses
 FROM daily a"""
 
+COVID_CONTINENT_REPAIRED = r"""
+WITH own AS (
+  SELECT location, count(DISTINCT continent) AS n, min(continent) AS name FROM covid_deaths GROUP BY location
+),
+other AS (
+  SELECT location, count(DISTINCT continent) AS n, min(continent) AS name FROM covid_vaccinations GROUP BY location
+)
+SELECT d.* REPLACE (COALESCE(d.continent, CASE WHEN own.n = 1 THEN own.name
+                                               WHEN own.n = 0 AND other.n = 1 THEN other.name END) AS continent)
+FROM covid_deaths d JOIN own ON own.location = d.location LEFT JOIN other ON other.location = d.location"""
+
+COVID_FATALITY_BY_COVERAGE = f"""
+WITH counts AS (
+  SELECT location, date, people_vaccinated FROM ({COVID_VACCINATIONS_LATEST})
+  WHERE people_vaccinated IS NOT NULL
+),
+cases AS (SELECT * FROM covid_deaths WHERE continent IS NOT NULL AND new_cases > 0),
+known AS (
+  SELECT c.*, (CAST(COALESCE(v.people_vaccinated, 0) AS HUGEINT) * 10) // NULLIF(c.population, 0) * 10 AS coverage
+  FROM cases c ASOF LEFT JOIN counts v ON v.location = c.location AND v.date <= c.date
+)
+SELECT CAST(coverage AS INT) AS coverage_from, count(*) AS reports, sum(new_cases) AS total_cases,
+       sum(new_deaths) AS total_deaths,
+       {_round_ratio('sum(new_deaths)', 'sum(new_cases)', 2, 100)} AS death_percentage
+FROM known GROUP BY coverage"""
+
+COVID_SUMMARY_REPORT = "WITH" + _LATEST + f""",
+countries AS (
+  SELECT l.location,
+         (SELECT continent FROM latest x WHERE x.location = l.location AND continent IS NOT NULL
+          ORDER BY date DESC LIMIT 1) AS continent,
+         (SELECT population FROM latest x WHERE x.location = l.location AND population IS NOT NULL
+          ORDER BY date DESC LIMIT 1) AS population,
+         max(total_cases) AS total_cases, max(total_deaths) AS total_deaths,
+         (SELECT max(people_vaccinated) FROM ({COVID_VACCINATIONS_LATEST}) v
+          WHERE v.location = l.location) AS people_vaccinated
+  FROM latest l GROUP BY l.location
+),
+levels AS (
+  SELECT 'country' AS level, continent, location, population, total_cases, total_deaths, people_vaccinated
+  FROM countries WHERE continent IS NOT NULL
+  UNION ALL
+  SELECT 'continent', continent, NULL, population, total_cases, total_deaths, people_vaccinated
+  FROM countries WHERE continent IS NOT NULL
+  UNION ALL
+  SELECT 'world', NULL, NULL, population, total_cases, total_deaths, people_vaccinated
+  FROM countries WHERE continent IS NOT NULL
+),
+totals AS (
+  SELECT level, continent, location, count(*) AS countries, sum(population) AS population,
+         sum(total_cases) AS total_cases, sum(total_deaths) AS total_deaths,
+         sum(people_vaccinated) AS people_vaccinated
+  FROM levels GROUP BY level, continent, location
+)
+SELECT *, {_pct('total_cases', 'population')} AS infected_percentage,
+       {_pct('total_deaths', 'total_cases')} AS death_percentage,
+       {_pct('people_vaccinated', 'population')} AS vaccinated_percentage
+FROM totals"""
+
 # Query name -> expected-result SQL.  The approximate queries have none: their
 # results are only bounded, not fixed.
 COVID_SQL = {
@@ -371,6 +430,9 @@ COVID_SQL = {
     "covid_population_changes": COVID_POPULATION_CHANGES,
     "covid_vaccination_drops": COVID_VACCINATION_DROPS,
     "covid_location_name_variants": COVID_LOCATION_NAME_VARIANTS,
+    "covid_continent_repaired": COVID_CONTINENT_REPAIRED,
+    "covid_fatality_by_coverage": COVID_FATALITY_BY_COVERAGE,
+    "covid_summary_report": COVID_SUMMARY_REPORT,
 }
 
 STREAM_SQL = {

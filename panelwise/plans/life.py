@@ -22,9 +22,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelwise.functions.numeric import safe_divide
 from panelwise.functions.text import blank_to_null, is_blank, parse_decimal, unreadable
 from panelwise.operators.aggregates import span_completeness
 from panelwise.operators.dedup import duplicate_keys, keep_lowest_id, number_duplicates
@@ -36,27 +37,31 @@ from panelwise.operators.fill import (
     overwrite_group,
 )
 from panelwise.plans import life_analysis as analysis
-from panelwise.sources.readers import life_records
-from panelwise.sources.schemas import LIFE_PANEL
-from panelwise.sources.storage import new_location, reads_from, subpath
+from panelwise.sources.readers import covid_deaths, life_records, read_csv_text, typed_fields
+from panelwise.sources.schemas import LIFE_PANEL, LIFE_RECORDS
+from panelwise.sources.storage import new_location, subpath
 
 KEY = ["country", "year"]
 # Status values in the order a missing status is filled from a country's other rows.
 STATUS_PRIORITY = ["Developing", "Developed"]
+PANDEMIC_YEARS = [2020, 2021, 2022]
+# Countries whose name differs between the panels: life panel -> COVID-19 panel.
+COVID_NAMES = {"United States of America": "United States"}
 
 
 # --- cleaning steps -----------------------------------------------------------
 
-def normalize(raw: DataFrame) -> DataFrame:
+def normalize(raw: DataFrame, *more: Column) -> DataFrame:
     """Typed life records: NULL-key rows dropped, status trimmed with blanks as NULL,
-    life expectancy parsed to decimal(4,1) (unreadable text becomes NULL)."""
+    life expectancy parsed to decimal(4,1) (unreadable text becomes NULL).  ``more``
+    adds columns computed from the raw ones."""
     keyed = raw.filter(F.col("row_id").isNotNull() & F.col("country").isNotNull()
                        & F.col("year").isNotNull())
     return keyed.select(
         "row_id", "country", "year",
         blank_to_null("status").alias("status"),
         parse_decimal("life_expectancy").alias("life_expectancy"),
-        "adult_mortality", "bmi", "gdp")
+        "adult_mortality", "bmi", "gdp", *more)
 
 
 def deduplicate(df: DataFrame, copies: str | None = None) -> DataFrame:
@@ -127,6 +132,21 @@ def ingest_life_records(raw: DataFrame, location: str) -> IngestResult:
                         spark.read.parquet(quarantine_path), location)
 
 
+def ingest_life_csv(spark: SparkSession, source: str, location: str) -> IngestResult:
+    """Type life records delivered as CSV and write them and their quarantine under ``location``.
+
+    Every record is kept.  A field that is not a value of its type becomes NULL; the
+    quarantine lists it with the record's ``row_id``, the column's name and the original text.
+    """
+    typed = typed_fields(read_csv_text(spark, source, LIFE_RECORDS), LIFE_PANEL)
+    table_path, quarantine_path = subpath(location, "table"), subpath(location, "quarantine")
+    (typed.select(*LIFE_PANEL.names).withColumn("status", blank_to_null("status"))
+     .write.mode("errorifexists").parquet(table_path))
+    (typed.select("row_id", F.inline("unreadable")).write.mode("errorifexists").parquet(quarantine_path))
+    return IngestResult(spark.read.schema(LIFE_PANEL).parquet(table_path),
+                        spark.read.parquet(quarantine_path), location)
+
+
 @dataclass
 class CleanResult:
     table: DataFrame
@@ -142,8 +162,6 @@ def clean_life_records(raw: DataFrame, location: str) -> CleanResult:
     """
     table_path = subpath(location, "table")
     missing_path = subpath(location, "still_missing")
-    if reads_from(raw, location):
-        raise ValueError(f"refusing to write the cleaned panel over its input {location}")
     (clean_panel(raw).repartition("country").sortWithinPartitions(*KEY)
      .write.mode("errorifexists").parquet(table_path))
     spark = raw.sparkSession
@@ -187,6 +205,32 @@ def life_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "life_interpolated", "life_missing")])
 
 
+def cleaning_changes(raw: DataFrame) -> DataFrame:
+    """One row per change that cleaning makes: rows removed, statuses and values filled."""
+    old = [F.col(c).alias(f"_old_{c}") for c in ("status", "life_expectancy")]
+    d = deduplicate(normalize(raw, *old))
+    c = interpolate_life(fill_status(d.withColumn("_no_status", F.col("status").isNull())
+                                     .withColumn("_no_life_expectancy", F.col("life_expectancy").isNull())))
+
+    def filled(col: str) -> Column:
+        return F.when(F.col(f"_no_{col}") & F.col(col).isNotNull(), F.struct(
+            F.lit(col).alias("change"), F.col(f"_old_{col}").alias("old_value"),
+            F.col(col).cast("string").alias("new_value")))
+
+    fills = (c.select("row_id", "country", "year", F.inline(F.array_compact(F.array(
+        filled("status"), filled("life_expectancy"))))))
+    # comparing ids, which are spread evenly, keeps a key with very many copies out of one task
+    removed = (normalize(raw).select("row_id", "country", "year").join(d.select("row_id"), "row_id", "left_anti")
+               .withColumn("change", F.lit("removed")))
+    return (fills.unionByName(removed, allowMissingColumns=True)
+            .select("row_id", "change", "country", "year", "old_value", "new_value"))
+
+
+def life_cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change the cleaning job makes, with the old and new value, for review."""
+    return cleaning_changes(life_records(spark, data_dir))
+
+
 # --- duplicate reports and cleaning previews ----------------------------------
 
 def life_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,3 +444,49 @@ def life_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def still_missing(df: DataFrame) -> DataFrame:
     """Rows of a cleaned panel still missing a status or a life expectancy."""
     return df.filter(is_blank(F.col("status")) | F.col("life_expectancy").isNull())
+
+
+def life_gdp_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the GDP that best separates countries of low and high life expectancy."""
+    return analysis.gdp_best_split(_cleaned(spark, data_dir))
+
+
+def life_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life expectancy explained by GDP, BMI, adult mortality and development status together."""
+    return analysis.factor_regression(_cleaned(spark, data_dir))
+
+
+# --- beside the COVID-19 panel ---------------------------------------------------
+
+def mortality_vs_covid(panel: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Each country's adult mortality in the pandemic years beside its COVID-19 deaths of the year.
+
+    ``deaths`` holds cumulative counts, so a year's deaths are the growth of the highest
+    count.  One aggregate per location finds the figures of all years.
+    """
+    before = PANDEMIC_YEARS[0] - 1
+    country = (panel.filter(F.col("year").between(before, PANDEMIC_YEARS[-1]))
+               .select("country", "year", "adult_mortality"))
+    earlier = F.max(F.when(F.col("year") == before, F.col("adult_mortality"))).over(Window.partitionBy("country"))
+    country = (country.withColumn(f"adult_mortality_{before}", earlier).filter(F.col("year") > before)
+               .withColumn("location", F.coalesce(*[F.when(F.col("country") == ours, theirs)
+                                                    for ours, theirs in COVID_NAMES.items()], F.col("country"))))
+
+    reported = F.year("date")
+    highest = deaths.groupBy("location").agg(
+        *[F.coalesce(F.max(F.when(reported <= y, F.col("total_deaths"))), F.lit(0)).alias(f"deaths_{y}")
+          for y in [before, *PANDEMIC_YEARS]],
+        *[F.max(F.when(reported == y, F.col("population"))).alias(f"population_{y}") for y in PANDEMIC_YEARS])
+    yearly = highest.select("location", F.inline(F.array(*[F.struct(
+        F.lit(y).alias("year"), (F.col(f"deaths_{y}") - F.col(f"deaths_{y - 1}")).alias("covid_deaths"),
+        F.col(f"population_{y}").alias("population")) for y in PANDEMIC_YEARS])))
+    return (country.join(yearly, ["location", "year"])
+            .select("country", "year", "adult_mortality", f"adult_mortality_{before}", "covid_deaths",
+                    (safe_divide("covid_deaths", "population") * 1000).alias("covid_deaths_per_1000")))
+
+
+def life_mortality_vs_covid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adult mortality in 2020-2022 beside the COVID-19 deaths of the same country and year."""
+    # filling status and life expectancy leaves mortality as it is
+    panel = deduplicate(normalize(life_records(spark, data_dir)))
+    return mortality_vs_covid(panel, covid_deaths(spark, data_dir))

@@ -14,11 +14,14 @@ row per year, and aggregates combine on the map side.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwise.functions.numeric import rounded_ratio
 from panelwise.operators.aggregates import (
     correlation,
     group_means,
@@ -225,6 +228,98 @@ def mortality_outliers(panel: DataFrame) -> DataFrame:
     return med.filter(low).select("country", "year", "adult_mortality", "median_adult_mortality")
 
 
+def gdp_best_split(panel: DataFrame) -> DataFrame:
+    """Per year, the GDP that best separates countries of low and high life expectancy.
+
+    The threshold leaves the smallest squared differences from the means of its two
+    sides; ties go to the lowest.  Countries of equal GDP are added up first, so the
+    running sums see one row per GDP value of a year.  Sums are exact: life expectancy
+    counts in tenths.
+    """
+    tenths = (F.col("life_expectancy") * 10).cast("long")
+    values = (_nonzero_life(panel).filter(F.col("gdp") != 0).groupBy("year", "gdp")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(tenths).alias("s"), F.sum(tenths * tenths).alias("q")))
+    year = Window.partitionBy("year")
+    below = year.orderBy("gdp").rowsBetween(Window.unboundedPreceding, -1)
+
+    def exact(col: str) -> Column:
+        return F.col(col).cast("decimal(18,0)")
+
+    sides = (values.select("year", "gdp", F.sum("n").over(below).alias("low_n"), F.sum("s").over(below).alias("low_s"),
+                           *[F.sum(c).over(year).alias(c) for c in "nsq"])
+             .filter(F.col("low_n").isNotNull()))
+    apart = (exact("n") * exact("low_s") - exact("low_n") * exact("s")).cast("double")
+    spread = (exact("n") * exact("q") - exact("s") * exact("s")).cast("double")
+    share = F.try_divide(apart * apart / (F.col("low_n").cast("double") * (F.col("n") - F.col("low_n"))), spread)
+    # equal splits can differ in the last bits of a double
+    order = F.struct(F.coalesce(F.round(share, 14), F.lit(0.0)), -F.col("gdp"))
+    best = (sides.withColumn("share", share).groupBy("year")
+            .agg(F.max_by(F.struct("gdp", "low_n", "low_s", "n", "s", "share"), order).alias("b")).select("year", "b.*"))
+    high_n, high_s = F.col("n") - F.col("low_n"), F.col("s") - F.col("low_s")
+    return best.select("year", F.col("gdp").alias("gdp_threshold"), F.col("low_n").alias("low_count"),
+                       high_n.alias("high_count"),
+                       rounded_ratio("low_s", F.col("low_n") * 10, 2).alias("low_life_expectancy"),
+                       rounded_ratio(high_s, high_n * 10, 2).alias("high_life_expectancy"),
+                       F.col("share").alias("explained_share"))
+
+
+def _inverse(matrix: list[list[Fraction]]) -> list[list[Fraction]] | None:
+    """The exact inverse of a small matrix; None if it has none."""
+    size = len(matrix)
+    rows = [[*row, *(Fraction(i == j) for j in range(size))] for i, row in enumerate(matrix)]
+    for i in range(size):
+        pivot = next((r for r in range(i, size) if rows[r][i]), None)
+        if pivot is None:
+            return None
+        rows[i], rows[pivot] = rows[pivot], rows[i]
+        rows[i] = [v / rows[i][i] for v in rows[i]]
+        for r in range(size):
+            if r != i:
+                rows[r] = [a - rows[r][i] * b for a, b in zip(rows[r], rows[i])]
+    return [row[size:] for row in rows]
+
+
+def factor_regression(panel: DataFrame) -> DataFrame:
+    """Least-squares fit of life expectancy on GDP, BMI, adult mortality and development status.
+
+    One pass adds up the products of every two variables, exactly; the fit needs only
+    these 21 sums, whatever the number of rows.  Coefficients are NULL where the rows
+    leave them open, for example if every country has the same status.
+    """
+    # variable -> its value as an integer, and how many of these make one unit
+    variables = {
+        "intercept": (F.lit(1), 1),
+        "gdp": (F.col("gdp"), 1),
+        "bmi": (F.col("bmi") * 10, 10),
+        "adult_mortality": (F.col("adult_mortality"), 1),
+        "developed": ((F.col("status") == "Developed").cast("int"), 1),
+        "life_expectancy": (F.col("life_expectancy") * 10, 10),
+    }
+    names = list(variables)
+    terms = names[:-1]
+    used = (_nonzero_life(panel).filter(F.col("status").isin("Developed", "Developing"))
+            .filter((F.col("bmi") != 0) & (F.col("gdp") != 0) & F.col("adult_mortality").isNotNull())
+            .select(*[value.cast("decimal(18,0)").alias(name) for name, (value, _) in variables.items()]))
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    sums = used.agg(*[F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0)).alias(f"{a}*{b}") for a, b in pairs]).first()
+    product = {}
+    for a, b in pairs:
+        product[a, b] = product[b, a] = Fraction(sums[f"{a}*{b}"]) / (variables[a][1] * variables[b][1])
+
+    n, y = int(product["intercept", "intercept"]), "life_expectancy"
+    inverse = _inverse([[product[a, b] for b in terms] for a in terms])
+    rows = [(term, None, None, n, None) for term in terms]
+    if inverse:
+        fitted = [sum(v * product[b, y] for v, b in zip(row, terms)) for row in inverse]
+        residual = product[y, y] - sum(c * product[a, y] for c, a in zip(fitted, terms))
+        total = product[y, y] - product["intercept", y] ** 2 / n
+        r_squared = float(1 - residual / total) if total else None
+        rows = [(term, float(fitted[i]), math.sqrt(residual / (n - len(terms)) * inverse[i][i]) if n > len(terms) else None,
+                 n, r_squared) for i, term in enumerate(terms)]
+    return panel.sparkSession.createDataFrame(
+        rows, "term string, coefficient double, std_error double, n_rows bigint, r_squared double")
+
+
 # Query name -> analysis of the cleaned panel.
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "life_inspect_countries": inspect_countries,
@@ -251,4 +346,6 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "life_status_changes": status_changes,
     "life_bmi_unit_slips": bmi_unit_slips,
     "life_mortality_outliers": mortality_outliers,
+    "life_gdp_best_split": gdp_best_split,
+    "life_factor_regression": factor_regression,
 }

@@ -338,6 +338,62 @@ SELECT c.country, c.year, c.adult_mortality, m.median_adult_mortality
 FROM clean c JOIN medians m ON m.country = c.country
 WHERE c.adult_mortality < m.median_adult_mortality * 0.1"""
 
+LIFE_CLEANING_CHANGES = "WITH" + _CLEAN + r"""
+SELECT r.row_id, 'removed' AS change, r.country, r.year, NULL AS old_value, NULL AS new_value
+FROM life_records r
+WHERE EXISTS (SELECT 1 FROM life_records o
+              WHERE o.country = r.country AND o.year = r.year AND o.row_id < r.row_id)
+UNION ALL
+SELECT c.row_id, 'status', c.country, c.year, r.status, c.status
+FROM clean c JOIN dedup d ON d.row_id = c.row_id JOIN life_records r ON r.row_id = c.row_id
+WHERE d.status IS NULL AND c.status IS NOT NULL
+UNION ALL
+SELECT c.row_id, 'life_expectancy', c.country, c.year, r.life_expectancy, CAST(c.life_expectancy AS VARCHAR)
+FROM clean c JOIN dedup d ON d.row_id = c.row_id JOIN life_records r ON r.row_id = c.row_id
+WHERE d.life_expectancy IS NULL AND c.life_expectancy IS NOT NULL"""
+
+# Every threshold of a year against every row of the year.
+LIFE_GDP_BEST_SPLIT = "WITH" + _CLEAN + f""",
+used AS (SELECT year, gdp, life_expectancy FROM clean WHERE life_expectancy <> 0 AND gdp <> 0),
+sides AS (
+  SELECT t.year, t.gdp AS gdp_threshold, u.gdp >= t.gdp AS high, count(*) AS n,
+         {_mean('life_expectancy', 2, 1)} AS mean, var_pop(life_expectancy) * count(*) AS apart
+  FROM (SELECT DISTINCT year, gdp FROM used) t JOIN used u ON u.year = t.year
+  GROUP BY t.year, t.gdp, high
+),
+splits AS (
+  SELECT l.year, l.gdp_threshold, l.n AS low_count, h.n AS high_count, l.mean AS low_life_expectancy,
+         h.mean AS high_life_expectancy, l.apart + h.apart AS apart
+  FROM sides l JOIN sides h ON h.year = l.year AND h.gdp_threshold = l.gdp_threshold
+  WHERE NOT l.high AND h.high
+),
+spread AS (SELECT year, var_pop(life_expectancy) * count(*) AS total FROM used GROUP BY year)
+SELECT s.year, gdp_threshold, low_count, high_count, low_life_expectancy, high_life_expectancy,
+       CASE WHEN total > 0 THEN 1 - apart / total END AS explained_share
+FROM splits s JOIN spread USING (year)
+QUALIFY row_number() OVER (PARTITION BY s.year ORDER BY round(apart, 6), gdp_threshold) = 1"""
+
+LIFE_MORTALITY_VS_COVID = "WITH" + _CLEAN + r""",
+named AS (
+  SELECT *, CASE country WHEN 'United States of America' THEN 'United States' ELSE country END AS location
+  FROM clean WHERE year BETWEEN 2020 AND 2022
+),
+figures AS (
+  SELECT n.country, n.year, n.adult_mortality,
+         (SELECT p.adult_mortality FROM clean p WHERE p.country = n.country AND p.year = 2019)
+           AS adult_mortality_2019,
+         COALESCE((SELECT max(total_deaths) FROM covid_deaths d
+                   WHERE d.location = n.location AND year(d.date) <= n.year), 0)
+         - COALESCE((SELECT max(total_deaths) FROM covid_deaths d
+                     WHERE d.location = n.location AND year(d.date) < n.year), 0) AS covid_deaths,
+         (SELECT max(population) FROM covid_deaths d
+          WHERE d.location = n.location AND year(d.date) = n.year) AS population
+  FROM named n WHERE n.location IN (SELECT location FROM covid_deaths)
+)
+SELECT country, year, adult_mortality, adult_mortality_2019, covid_deaths,
+       covid_deaths / CAST(NULLIF(population, 0) AS DOUBLE) * 1000 AS covid_deaths_per_1000
+FROM figures"""
+
 # Query name -> expected-result SQL.
 LIFE_SQL = {
     "life_records_ingest": LIFE_RECORDS_INGEST,
@@ -380,4 +436,7 @@ LIFE_SQL = {
     "life_status_changes": LIFE_STATUS_CHANGES,
     "life_bmi_unit_slips": LIFE_BMI_UNIT_SLIPS,
     "life_mortality_outliers": LIFE_MORTALITY_OUTLIERS,
+    "life_cleaning_changes": LIFE_CLEANING_CHANGES,
+    "life_gdp_best_split": LIFE_GDP_BEST_SPLIT,
+    "life_mortality_vs_covid": LIFE_MORTALITY_VS_COVID,
 }

@@ -5,6 +5,8 @@ read back, so later reads do not recompute the plan); ``publish_view`` exposes
 a lazy query under a name for dashboards and later queries.  Both can be run
 again in the same session: the previous table or view of that name is dropped
 first and a staged table always goes to a folder no earlier run used.
+``publish_shared_view`` writes a result and names it in the catalog itself, where
+other sessions find it after this one has ended.
 """
 
 from __future__ import annotations
@@ -70,9 +72,9 @@ def stage(df: DataFrame, name: str, schema: T.StructType, location: str | None =
     a running plan destroys it.
     """
     spark = df.sparkSession
-    location = location or new_location(spark, f"stage-{name}")
-    if reads_from(df, location):
+    if location and reads_from(df, location):
         raise ValueError(f"refusing to stage {name} into {location}, which the query reads")
+    location = location or new_location(spark, f"stage-{name}")
     drop_table(spark, name)
     create_table(spark, name, schema, location)
     insert_into(df, name)
@@ -86,3 +88,19 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     drop_view(spark, name)
     df.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def publish_shared_view(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Write ``df`` and publish it as catalog view ``name``, which any session of the catalog can read.
+
+    The view points at the new files only once they are complete, so readers of an
+    earlier view of that name never see it missing or half written.  A session view
+    of the same name would hide it and is dropped.
+    """
+    spark = df.sparkSession
+    location = location or new_location(spark, f"view-{name}")
+    df.write.mode("errorifexists").parquet(location)
+    drop_view(spark, name)
+    files = location.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{files}`")
+    return spark.table(name)

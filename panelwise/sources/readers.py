@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelwise.functions.text import parse_decimal, unreadable
 from panelwise.sources.schemas import RAW_TABLES
 
 
@@ -33,6 +35,38 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
             .csv(path))
 
 
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the columns of ``schema`` from CSV files with a header, every field as the text it holds.
+
+    Quoted text may contain commas, doubled quotes and line breaks; an empty field is
+    NULL and ``""`` an empty text.  Line breaks in text mean that a file is read by one
+    task: deliver large exports as many files.
+    """
+    text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    return (spark.read.schema(text).option("header", True).option("enforceSchema", False)
+            .option("multiLine", True).option("escape", '"').csv(path))
+
+
+def typed_fields(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """The text columns of ``schema`` as their types, and ``unreadable``: the fields that had none.
+
+    Each entry of ``unreadable`` holds ``column_name`` and ``original``.  Blank fields are NULL.
+    """
+    def parsed(field: T.StructField) -> Column:
+        kind = field.dataType
+        if isinstance(kind, T.StringType):
+            return F.col(field.name)
+        if isinstance(kind, T.DecimalType):
+            return parse_decimal(field.name, kind.precision, kind.scale)
+        return F.trim(field.name).try_cast(kind)
+
+    bad = [F.when(unreadable(f.name, parsed(f)), F.struct(F.lit(f.name).alias("column_name"),
+                                                          F.col(f.name).alias("original")))
+           for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    return text.select(*[parsed(f).alias(f.name) for f in schema.fields],
+                       F.array_compact(F.array(*bad)).alias("unreadable"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the raw panels (``life_records``, ``covid_deaths``, ``covid_vaccinations``)."""
     return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name])

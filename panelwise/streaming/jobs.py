@@ -1,23 +1,19 @@
 """Streaming jobs that keep COVID-19 results current as reports arrive.
 
 Each job reads a folder of Parquet reports as a stream with the declared
-schema, keeps a streaming aggregate in Spark's state store (so a late row
-updates the result of its own date or key whatever order rows arrive in),
-and upserts every changed group into an ``UpsertTable``.  Progress lives in
-the checkpoint folder: a restarted job resumes from the last committed batch
-and no row is lost or applied twice.
+schema and adds every micro-batch, reduced to one row per key, to an
+``UpsertTable``, which merges the batches when it is read.  The streams keep no
+state of their own: late data of any age counts, and nothing grows in memory
+however long a job runs.  Progress lives in the checkpoint folder: a restarted
+job resumes from the last committed batch and no row is lost or applied twice.
 
 * ``daily_totals``: country rows with new cases, summed per date.
 * ``latest_reports``: per (location, date), the greatest report by
   ``reported_at`` and then the other columns (a late row never replaces a
   newer one).
 * ``daily_doses``: parsed doses summed per (location, date); cumulative
-  doses are the running sum over the upserted daily table, so a late row
-  changes its own date and every later one.
-
-No watermark is set: the period keys are calendar days within a fixed span,
-so the state holds at most one small row per key and late data of any age
-still counts.
+  doses are the running sum over the daily table, so a late row changes its
+  own date and every later one.
 """
 
 from __future__ import annotations
@@ -33,10 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from panelwise.functions.numeric import rounded_ratio
 from panelwise.functions.text import parse_count
 from panelwise.operators.windows import running_total
+from panelwise.plans.covid import latest_reports
 from panelwise.sources.readers import table_path
 from panelwise.sources.schemas import COVID_DEATHS, COVID_VACCINATIONS
 from panelwise.sources.storage import new_location, subpath
-from panelwise.streaming.upsert import UpsertTable
+from panelwise.streaming.upsert import Merge, UpsertTable
 
 DAILY_TOTALS = T.StructType([
     T.StructField("date", T.DateType()),
@@ -82,7 +79,7 @@ class StreamJob:
 
 def _start(updates: DataFrame, table: UpsertTable, job: StreamJob, name: str,
            available_now: bool) -> StreamingQuery:
-    writer = (updates.writeStream.outputMode("update")
+    writer = (updates.writeStream.outputMode("append")
               .option("checkpointLocation", job.checkpoint)
               .queryName(name)
               .foreachBatch(table.write_batch))
@@ -91,10 +88,16 @@ def _start(updates: DataFrame, table: UpsertTable, job: StreamJob, name: str,
     return writer.start()
 
 
+def _summed(keys: list[str], amounts: list[str]) -> Merge:
+    """Merge rows of a key by adding up ``amounts``."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in amounts])
+
+
 # --- daily totals -------------------------------------------------------------
 
 def daily_totals_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
-    return UpsertTable(spark, job.table_path, DAILY_TOTALS, ["date"])
+    return UpsertTable(spark, job.table_path, DAILY_TOTALS, ["date"],
+                       _summed(["date"], ["total_cases", "total_deaths"]))
 
 
 def start_daily_totals(spark: SparkSession, source: str, job: StreamJob,
@@ -103,9 +106,7 @@ def start_daily_totals(spark: SparkSession, source: str, job: StreamJob,
     """Sum new cases and deaths per date over country rows with new cases, as reports arrive."""
     rows = read_stream(spark, source, COVID_DEATHS, max_files_per_trigger)
     updates = (rows.filter(F.col("continent").isNotNull() & (F.col("new_cases") > 0))
-               .groupBy("date")
-               .agg(F.sum("new_cases").alias("total_cases"),
-                    F.sum("new_deaths").alias("total_deaths")))
+               .select("date", F.col("new_cases").alias("total_cases"), F.col("new_deaths").alias("total_deaths")))
     return _start(updates, daily_totals_table(spark, job), job, "daily_totals", available_now)
 
 
@@ -118,12 +119,8 @@ def read_daily_totals(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 # --- latest report per location and date --------------------------------------
 
-_REPORT_ORDER = ["reported_at", "iso_code", "continent", "population", "total_cases",
-                 "new_cases", "total_deaths", "new_deaths"]
-
-
 def latest_reports_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
-    return UpsertTable(spark, job.table_path, COVID_DEATHS, ["location", "date"])
+    return UpsertTable(spark, job.table_path, COVID_DEATHS, ["location", "date"], latest_reports)
 
 
 def start_latest_reports(spark: SparkSession, source: str, job: StreamJob,
@@ -131,11 +128,7 @@ def start_latest_reports(spark: SparkSession, source: str, job: StreamJob,
                          available_now: bool = True) -> StreamingQuery:
     """Keep, per (location, date), the greatest report seen so far."""
     rows = read_stream(spark, source, COVID_DEATHS, max_files_per_trigger)
-    best = F.max(F.struct(*[F.col(c) for c in _REPORT_ORDER])).alias("_best")
-    updates = (rows.groupBy("location", "date").agg(best)
-               .select(*[F.col(c) if c in ("location", "date") else F.col(f"_best.{c}").alias(c)
-                         for c in COVID_DEATHS.fieldNames()]))
-    return _start(updates, latest_reports_table(spark, job), job, "latest_reports",
+    return _start(rows, latest_reports_table(spark, job), job, "latest_reports",
                   available_now)
 
 
@@ -146,7 +139,8 @@ def read_latest_reports(spark: SparkSession, job: StreamJob) -> DataFrame:
 # --- daily and cumulative doses -----------------------------------------------
 
 def daily_doses_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
-    return UpsertTable(spark, job.table_path, DAILY_DOSES, ["location", "date"])
+    return UpsertTable(spark, job.table_path, DAILY_DOSES, ["location", "date"],
+                       _summed(["location", "date"], ["daily_doses"]))
 
 
 def start_daily_doses(spark: SparkSession, source: str, job: StreamJob,
@@ -154,8 +148,7 @@ def start_daily_doses(spark: SparkSession, source: str, job: StreamJob,
                       available_now: bool = True) -> StreamingQuery:
     """Sum parsed doses per (location, date) as vaccination reports arrive."""
     rows = read_stream(spark, source, COVID_VACCINATIONS, max_files_per_trigger)
-    updates = (rows.groupBy("location", "date")
-               .agg(F.sum(parse_count("new_vaccinations")).alias("daily_doses")))
+    updates = rows.select("location", "date", parse_count("new_vaccinations").alias("daily_doses"))
     return _start(updates, daily_doses_table(spark, job), job, "daily_doses", available_now)
 
 
@@ -166,6 +159,13 @@ def read_cumulative_doses(spark: SparkSession, job: StreamJob) -> DataFrame:
                          unique=True)
 
 
+def write_cumulative_doses(spark: SparkSession, job: StreamJob, location: str) -> DataFrame:
+    """Write the cumulative doses as of now to a new folder and read them back."""
+    doses = read_cumulative_doses(spark, job)
+    doses.write.mode("errorifexists").parquet(location)
+    return spark.read.schema(doses.schema).parquet(location)
+
+
 # --- run to completion over a folder of reports --------------------------------
 
 def _run(query: StreamingQuery) -> None:
@@ -192,4 +192,5 @@ def covid_cumulative_doses_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Daily and cumulative doses maintained by a stream over all vaccination reports."""
     job = StreamJob.fresh(spark, "covid_cumulative_doses_stream")
     _run(start_daily_doses(spark, table_path(data_dir, "covid_vaccinations"), job))
-    return read_cumulative_doses(spark, job)
+    out = subpath(new_location(spark, "cumulative_doses"), "table")
+    return write_cumulative_doses(spark, job, out)

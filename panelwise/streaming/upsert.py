@@ -6,7 +6,9 @@ rows.  ``UpsertTable.write_batch`` makes that idempotent without deleting
 anything: the batch's rows go to a folder of their own attempt, and a commit
 marker for the batch id is written only if no earlier attempt committed.
 Readers see only committed attempts and, per key, the row of the latest
-batch, so the table holds the newest value of every key.
+batch, so the table holds the newest value of every key.  A table with a ``merge``
+function combines the rows of a key over all batches instead, so that sums and
+latest reports need no state in the stream.
 
 ``compact`` writes the current table as a snapshot that covers every batch
 committed so far; readers then take the newest committed snapshot plus only
@@ -24,7 +26,7 @@ Layout under the table folder::
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,36 +36,52 @@ from pyspark.sql import types as T
 from panelwise.operators.dedup import keep_latest
 from panelwise.sources.storage import subpath
 
+Merge = Callable[[DataFrame], DataFrame]
+
 _COMMIT_SCHEMA = T.StructType([T.StructField("attempt", T.StringType())])
 
 
 class UpsertTable:
-    """A table of ``schema`` keyed by ``keys``, stored under ``path``."""
+    """A table of ``schema`` keyed by ``keys``, stored under ``path``.
+
+    ``merge`` turns any rows of the table into one row per key.  It must give the same
+    result whether rows are merged at once or in parts.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str]):
+                 keys: Sequence[str], merge: Merge | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.merge = merge
+
+    @staticmethod
+    def _read_if_present(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
+        """The files under ``path``; None if nothing was written there yet.  Other errors are raised."""
+        try:
+            return read(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def _commits_path(self, batch_id: int | None = None) -> str:
         base = subpath(self.path, "commits")
         return base if batch_id is None else subpath(base, f"batch_id={batch_id}")
 
     def _committed(self, batch_id: int) -> bool:
-        try:
-            marker = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path(batch_id))
-            return not marker.isEmpty()
-        except AnalysisException:
-            return False
+        marker = self._read_if_present(self.spark.read.schema(_COMMIT_SCHEMA).json, self._commits_path(batch_id))
+        return marker is not None and not marker.isEmpty()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert one micro-batch of rows (one row per key) unless it was already committed."""
+        """Upsert one micro-batch unless it was already committed; without ``merge``, one row per key."""
         if self._committed(batch_id):
             return
         attempt = uuid.uuid4().hex
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if self.merge:
+            rows = self.merge(rows)
         rows.write.mode("errorifexists").parquet(
             subpath(self.path, "data", f"batch_id={batch_id}", f"attempt={attempt}"))
         marker = batch.sparkSession.createDataFrame([(attempt,)], _COMMIT_SCHEMA)
@@ -74,24 +92,22 @@ class UpsertTable:
         stored = T.StructType([*self.schema.fields, T.StructField(part, T.LongType()),
                                T.StructField("attempt", T.StringType())])
         marks = T.StructType([*_COMMIT_SCHEMA.fields, T.StructField(part, T.LongType())])
-        try:
-            data = self.spark.read.schema(stored).parquet(subpath(self.path, data_dir))
-            commits = self.spark.read.schema(marks).json(subpath(self.path, commit_dir))
-        except AnalysisException:
+        data = self._read_if_present(self.spark.read.schema(stored).parquet, subpath(self.path, data_dir))
+        commits = self._read_if_present(self.spark.read.schema(marks).json, subpath(self.path, commit_dir))
+        if data is None or commits is None:
             return None
         return data.join(commits, [part, "attempt"], "left_semi").drop("attempt")
 
     def _snapshot_upto(self) -> int | None:
         marks = T.StructType([*_COMMIT_SCHEMA.fields, T.StructField("upto", T.LongType())])
-        try:
-            commits = self.spark.read.schema(marks).json(subpath(self.path, "snapshot_commits"))
-        except AnalysisException:
+        commits = self._read_if_present(self.spark.read.schema(marks).json, subpath(self.path, "snapshot_commits"))
+        if commits is None:
             return None
         row = commits.agg(F.max("upto")).first()
         return None if row is None else row[0]
 
     def read(self) -> DataFrame:
-        """The current table: per key, the row of the latest committed batch."""
+        """The current table: per key, the merged rows or the row of the latest committed batch."""
         upto = self._snapshot_upto()
         batches = self._committed_parts("data", "commits", "batch_id")
         if batches is not None and upto is not None:
@@ -105,6 +121,8 @@ class UpsertTable:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if self.merge:
+            return self.merge(rows.select(*self.schema.fieldNames()))
         newest = keep_latest(rows, self.keys, ["batch_id"])
         return newest.select(*self.schema.fieldNames())
 

@@ -14,7 +14,7 @@ def test_registry_holds_every_query():
     names = cli.registry()
     assert "covid_rolling_percentage" in names and "life_clean_panel" in names
     assert "covid_daily_totals_stream" in names
-    assert len(names) == 78
+    assert len(names) == 85
 
 
 def test_list_prints_names_and_summaries(capsys):
@@ -35,6 +35,16 @@ def test_run_writes_the_result_and_refuses_an_existing_folder(spark, tmp_path):
     assert os.path.isdir(out)
 
 
+def test_ingest_csv_writes_table_and_quarantine(spark, tmp_path):
+    # one record made up for the test
+    source, out = tmp_path / "records.csv", tmp_path / "ingested"
+    source.write_text("row_id,country,year,status,life_expectancy,adult_mortality,bmi,gdp\n"
+                      "1,Aland,2020,Developed,65.3,n/a,20.5,100\n")
+    assert cli.main(["ingest-csv", "--source", str(source), "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out / "table")).first()["adult_mortality"] is None
+    assert spark.read.parquet(str(out / "quarantine")).first()["original"] == "n/a"
+
+
 def test_stream_once(spark, tmp_path):
     import pyarrow.parquet as pq
     landing = tmp_path / "landing"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -103,3 +104,36 @@ def test_compaction_keeps_the_table_and_later_batches_still_apply(spark):
     expected = con.execute(STREAM_SQL["covid_deaths_stream_upsert"]).fetchall()
     got = jobs.read_latest_reports(spark, job)
     assert_same_rows(got.collect(), expected, got.columns)
+
+
+def test_streams_keep_no_state(spark):
+    for name, table, start in (("totals", "covid_deaths", jobs.start_daily_totals),
+                               ("reports", "covid_deaths", jobs.start_latest_reports),
+                               ("doses", "covid_vaccinations", jobs.start_daily_doses)):
+        query = start(spark, os.path.join(data_dir("sf0.001"), f"{table}.parquet"), jobs.StreamJob.fresh(spark, name))
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+
+
+def test_rows_of_an_interrupted_batch_count_once(spark, tmp_path, monkeypatch):
+    table = jobs.daily_doses_table(spark, jobs.StreamJob(str(tmp_path / "t"), str(tmp_path / "c")))
+    batch = spark.createDataFrame([("Aland", dt.date(2021, 1, 1), 5)] * 2, jobs.DAILY_DOSES)
+
+    def lost(batch_id=None):
+        raise OSError("the job was lost before it wrote the marker")
+
+    table.write_batch(batch, 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "_committed", lambda batch_id: False)
+        patch.setattr(table, "_commits_path", lost)
+        table.write_batch(batch, 1)
+    assert [r.daily_doses for r in table.read().collect()] == [10]
+    table.write_batch(batch, 1)
+    table.write_batch(batch, 1)
+    assert [r.daily_doses for r in table.read().collect()] == [20]
+
+
+def test_an_unreadable_table_is_an_error(spark, tmp_path):
+    table = jobs.daily_doses_table(spark, jobs.StreamJob("nosuchstore://tables/t", str(tmp_path / "c")))
+    with pytest.raises(Exception, match="nosuchstore"):
+        table.read().collect()
