@@ -195,3 +195,33 @@ def test_location_name_variants(spark, tmp_path):
 
 def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_vaccination_drops_compare_with_the_previous_count(spark, tmp_path):
+    # reports made up for the test: a fall after a day without a count, then a rise
+    counts = [(1, "100"), (2, None), (3, "90"), (4, "95")]
+    vacc = [("X", "Asia", "Aland", dt.date(2021, 1, day), 1000, "1", count, 1.0, 70.0, T0) for day, count in counts]
+    spark.createDataFrame(vacc, COVID_VACCINATIONS).write.parquet(str(tmp_path / "covid_vaccinations.parquet"))
+    assert rows_of(covid.covid_vaccination_drops(spark, str(tmp_path))) == [
+        ("Aland", dt.date(2021, 1, 3), dt.date(2021, 1, 1), 100, 90)]
+
+
+def test_continents_are_repaired_only_where_the_rows_agree(spark):
+    # reports made up for the test
+    def deaths(*named):
+        return spark.createDataFrame([("X", continent, place, dt.date(2021, 1, 1), *[1] * 5, T0)
+                                      for place, continent in named], COVID_DEATHS)
+
+    def vaccinations(*named):
+        return spark.createDataFrame([("X", continent, place, dt.date(2021, 1, 1), 1, "1", "1", 1.0, 70.0, T0)
+                                      for place, continent in named], COVID_VACCINATIONS)
+
+    reports = deaths(("Own", None), ("Own", None), ("Own", "Asia"), ("Other", None), ("World", None),
+                     ("Torn", None), ("Torn", "Asia"), ("Torn", "Europe"))
+    doses = vaccinations(("Own", "Europe"), ("Other", "Africa"), ("Other", "Africa"), ("World", None), ("Torn", "Asia"))
+    repaired = covid.repair_continents(reports, doses)
+    got = sorted((r.location, r.continent or "") for r in repaired.collect())
+    assert got == [("Other", "Africa"), ("Own", "Asia"), ("Own", "Asia"), ("Own", "Asia"),
+                   ("Torn", ""), ("Torn", "Asia"), ("Torn", "Europe"), ("World", "")]
+    again = covid.repair_continents(repaired, doses)
+    assert sorted(map(str, again.collect())) == sorted(map(str, repaired.collect()))
