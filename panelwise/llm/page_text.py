@@ -1,22 +1,23 @@
 """Main text of web pages, by deducing the template that pages of one host share.
 
-Every tag of a page is a token: its name with its class and id.  Tokens that
-occur equally often on each page of a host, and so have the same occurrence
-vector, form an equivalence class.  The class of tokens found exactly once on
-every page is the frame of the host's template; other classes, such as list
-items in a menu, nest in the gaps of the frame.  Two tokens that open and close
-one element and belong to one class bound a slot, and the slot that holds the
-article is read out; parts of it that are menus, forms, adverts or comments by
-their tags or class names are left out.
-
-A vector is kept as a sum of page hashes weighted by the counts, so a host with a
-third of all pages is aggregated like any other, and pages are read twice but
-never gathered.  On a host with one page every tag is its own template, and the
-element names alone decide.
+Containers such as ``div`` are told apart by their path: names, classes, ids and
+places among siblings.  They bound slots, which hold the text up to the next
+container.  Slots found on the same pages, and so with the same occurrence vector,
+form an equivalence class; a page that lacks some slots only puts them into another
+class.  Classes nest as their paths do.  A class is part of the template if its
+pages hold different texts and it serves at least a hundredth of the host's pages.
+Its slots with the same text on all of them are template text.  All other slots are
+the article, in page order, without menus, forms, adverts and comments by their tags
+or class names.  If ``article`` or ``main`` elements hold most of it, only they count.
+
+A vector is kept as a sum of page hashes, and texts as their least and greatest
+hash, so a host with a third of all pages is aggregated like any other, and pages
+are read twice but never gathered.  Where all pages of a host are copies, or there is
+one page only, nothing tells template from article and the names alone decide.
 
 Defined results: NULL and empty pages give an empty text; pages without a URL
-share the template of an unnamed host; repeated pages count as often as they
-occur; unclosed and stray tags do not hide the text after them.
+share the template of an unnamed host; unclosed and stray tags do not hide the
+text after them.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|$)"
@@ -44,6 +46,9 @@ MARKS = frozenset("ad ads advert advertisement sponsor sponsored promo banner me
 #: Elements within a line of text; any other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
+#: Elements that text flows through; all others bound slots.
+FLOW = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption hr address table "
+                          "caption colgroup thead tbody tfoot tr th td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -61,50 +66,39 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", page[at:]
 
 
-_COUNTS = ArrayType(StructType([StructField("token", StringType()), StructField("n", IntegerType())]))
+def _is_aside(name: str, named: str) -> bool:
+    return name in ASIDE or bool(named) and not MARKS.isdisjoint(re.split(r"[\W_]+", named))
 
 
-@F.pandas_udf(_COUNTS)
-def _tag_counts(pages: pd.Series) -> pd.Series:
-    rows = []
-    for page in pages:
-        counts: dict[str, int] = {}
-        for kind, name, named in tokens(page or ""):
-            if kind != "text" and name not in VOID:
-                key = f"{'/' if kind == 'close' else ''}{name} {named}".strip()
-                counts[key] = counts.get(key, 0) + 1
-        rows.append([{"token": k, "n": n} for k, n in counts.items()])
-    return pd.Series(rows)
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"), seed % 2**64) - 2**63
 
 
-def template_classes(pages: DataFrame) -> DataFrame:
-    """``(host, frame)`` from ``pages(host, page, html)``: tokens whose class is found once on each page."""
-    counted = pages.select("host", "page", F.explode(_tag_counts("html")).alias("t"))
-    seed = F.xxhash64("page").cast("decimal(38,0)")
-    vectors = (counted.groupBy("host", F.col("t.token").alias("token"))
-               .agg(F.sum(seed * F.col("t.n")).alias("vector")))
-    every = pages.groupBy("host").agg(F.sum(seed).alias("once"))
-    # equal sums mean equal vectors, so the class of the vector (1, 1, ..., 1) has the sum of all seeds
-    return (vectors.join(every, "host").where("vector = once")
-            .groupBy("host").agg(F.sort_array(F.collect_list("token")).alias("frame")))
+class _Container:
+    """An open element that bounds slots: its path, the slot that text now falls into, and its children."""
 
+    def __init__(self, path: int):
+        self.path = self.slot = path
+        self.children: dict[str, int] = {}
 
-def _is_aside(name: str, named: str) -> bool:
-    return name in ASIDE or bool(named) and not MARKS.isdisjoint(re.split(r"[\W_]+", named))
+    def child(self, label: str) -> _Container:
+        place = self.children[label] = self.children.get(label, 0) + 1
+        inner = _Container(_hash(f"{label} {place}", self.path))
+        self.slot = _hash("after", inner.path)
+        return inner
 
 
-def main_text(page: str | None, frame: frozenset[str]) -> str:
-    """The text of the slot of ``frame`` that holds the article of ``page``."""
-    blocks: list[tuple[str, tuple[int, ...]]] = []  # text, and the elements of the frame around it
-    slots: dict[int, str] = {}
-    opened: list[tuple[int, str]] = []
+def blocks(page: str | None) -> list[tuple[int, str, bool]]:
+    """``(slot, text, in_article)`` of the blocks of text outside menus, adverts and the like, in page order."""
+    found: list[tuple[int, str, bool]] = []
+    opened = [("", _Container(0), False)]  # name, container, whether in an article element
     line: list[str] = []
     hidden, depth = "", 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         if text:
-            blocks.append((text, tuple(i for i, _ in opened)))
+            found.append((opened[-1][1].slot, text, opened[-1][2]))
         line.clear()
 
     for kind, name, value in tokens(page or ""):
@@ -126,30 +120,59 @@ def main_text(page: str | None, frame: frozenset[str]) -> str:
             if _is_aside(name, value) and name not in ("html", "body", "article", "main"):
                 end_block()
                 hidden, depth = name, 1
-            elif f"{name} {value}".strip() in frame or name in ("article", "main"):
-                slots[len(slots)] = name
-                opened.append((len(slots) - 1, name))
-        elif kind == "close" and any(n == name for _, n in opened):
-            while opened.pop()[1] != name:
+            elif name not in FLOW:
+                _, around, inside = opened[-1]
+                opened.append((name, around.child(f"{name} {value}"), inside or name in ("article", "main")))
+        elif kind == "close" and any(n == name for n, _, _ in opened):
+            while opened.pop()[0] != name:
                 pass
     end_block()
+    return found
+
+
+_SLOTS = ArrayType(StructType([StructField("slot", LongType()), StructField("text", LongType()),
+                               StructField("longest", LongType())]))
+
+
+@F.pandas_udf(_SLOTS)
+def _slots(pages: pd.Series) -> pd.Series:
+    rows = []
+    for page in pages:
+        texts: dict[int, list[str]] = {}
+        for slot, text, _ in blocks(page):
+            texts.setdefault(slot, []).append(text)
+        longest = _hash(max((t for part in texts.values() for t in part), key=len, default=""))
+        rows.append([{"slot": k, "text": _hash("\n".join(part)), "longest": longest} for k, part in texts.items()])
+    return pd.Series(rows)
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``(host, fixed)`` from ``pages(host, page, html)``: the slots that hold text of the host's template."""
+    found = pages.select("host", "page", F.explode(_slots("html")).alias("s")).select("host", "page", "s.*")
+    slots = found.groupBy("host", "slot").agg(
+        F.sum(F.xxhash64("page").cast("decimal(38,0)")).alias("vector"), F.count(F.lit(1)).alias("pages"),
+        (F.min("text") == F.max("text")).alias("same"), (F.min("longest") < F.max("longest")).alias("differ"))
+    # slots of equal vectors are on the same pages, so any of them tells about these
+    classes = slots.groupBy("host", "vector").agg(
+        F.first("pages").alias("pages"), F.first("differ").alias("differ"),
+        F.collect_list(F.when(F.col("same"), F.col("slot"))).alias("fixed"))
+    every = pages.groupBy("host").agg(F.count(F.lit(1)).alias("every"))
+    return (classes.where(F.col("differ") & (F.size("fixed") > 0)).join(every, "host")
+            .where(F.col("pages") * 100 >= F.col("every"))
+            .groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed")))
+
 
-    for wanted in ("article", "main"):
-        inside = {i for i, name in slots.items() if name == wanted}
-        found = [text for text, around in blocks if not inside.isdisjoint(around)]
-        if found:
-            return " ".join(found)
-    total = sum(len(text) for text, _ in blocks)
-    best = None
-    for slot in slots:  # the innermost slot with most of the text: later ones are never around earlier ones
-        if 2 * sum(len(text) for text, around in blocks if slot in around) > total:
-            best = slot
-    return " ".join(text for text, around in blocks if best is None or best in around)
+def main_text(page: str | None, fixed: frozenset[int]) -> str:
+    """The text of ``page`` outside the slots ``fixed`` by its template."""
+    kept = [(text, inside) for slot, text, inside in blocks(page) if slot not in fixed]
+    marked = sum(len(text) for text, inside in kept if inside)
+    most = 2 * marked > sum(len(text) for text, _ in kept)
+    return " ".join(text for text, inside in kept if inside or not most)
 
 
 @F.pandas_udf(StringType())
-def _main_text(pages: pd.Series, frames: pd.Series) -> pd.Series:
-    return pd.Series([main_text(p, frozenset(f if f is not None else ())) for p, f in zip(pages, frames)])
+def _main_text(pages: pd.Series, fixed: pd.Series) -> pd.Series:
+    return pd.Series([main_text(p, frozenset(f if f is not None else ())) for p, f in zip(pages, fixed)])
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -158,8 +181,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^(?:[\w+.-]+:)?//(?:[^/@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).alias("address"),
                         F.col(html_column).alias("html"), host.alias("host"))
-    frames = template_classes(rows.select("host", "page", "html"))
-    text = _main_text("html", "frame")
-    return (rows.join(frames, "host", "left").select("page", "address", text.alias("text"))
+    fixed = template_texts(rows.select("host", "page", "html"))
+    text = _main_text("html", "fixed")
+    return (rows.join(fixed, "host", "left").select("page", "address", text.alias("text"))
             .select(F.col("page").alias(id_column), F.col("address").alias(url_column), "text",
                     F.length("text").cast("long").alias("n_chars")))

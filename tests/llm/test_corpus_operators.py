@@ -190,6 +190,19 @@ def test_page_text_is_the_article(spark):
     assert got == {1: body, 2: body, 3: body, 4: "plain <text", 5: "", 6: ""}
 
 
+def page_texts(spark, pages, host="http://a.example/"):
+    rows = [(i, host, page) for i, page in enumerate(pages)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_template_text_is_dropped_inside_articles_and_despite_odd_pages(spark):
+    page = "<body><article><h1>{0}</h1><p>{1}</p><div>Follow us everywhere</div></article></body>"
+    texts = [(f"Title {i}", prose(i)) for i in range(4)]
+    pages = [page.format(*x) for x in texts] + ["", "<table><tr><td>Built otherwise</table>"]
+    assert page_texts(spark, pages) == [" ".join(x) for x in texts] + ["", "Built otherwise"]
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_one(spark, docs):
     tree = regular_tree(2, 2, 4)
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text")).unionByName(
