@@ -203,6 +203,14 @@ def test_template_text_is_dropped_inside_articles_and_despite_odd_pages(spark):
     assert page_texts(spark, pages) == [" ".join(x) for x in texts] + ["", "Built otherwise"]
 
 
+def test_an_article_in_several_slots_is_whole(spark):
+    page = ("<body><div><div><h1>Title {0}</h1></div><div>First {0}</div><section>{1}</section>"
+            "<blockquote>Quote {0}</blockquote><div>Last {0}</div></div><div>All rights reserved</div></body>")
+    want = [f"Title {i} First {i} {prose(i)} Quote {i} Last {i}" for i in range(3)]
+    assert page_texts(spark, [page.format(i, prose(i)) for i in range(3)]) == want
+    assert page_texts(spark, [page.format(0, prose(0))]) == [want[0] + " All rights reserved"]
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_one(spark, docs):
     tree = regular_tree(2, 2, 4)
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text")).unionByName(
