@@ -32,17 +32,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from panelwise.sources.storage import pin
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)>?|<[!?][^>]*>?", re.S | re.I)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _DIGITS = re.compile(r"\d+")
 #: Elements that never hold article text.
-ASIDE = frozenset("nav header footer aside form head button select dialog iframe object menu figcaption".split())
+ASIDE = frozenset("nav header footer aside form head button select dialog iframe object menu".split())
 #: Words in a class, id or role that mark an element as no part of the article.
 MARKS = frozenset("ad ads advert advertisement sponsor sponsored promo banner menu nav navbar navigation breadcrumb "
                   "breadcrumbs sidebar widget cookie cookies consent notice alert popup modal share social related "
                   "newsletter subscribe signup login comment comments disqus footer header masthead".split())
+#: Those of them that hold articles of their own, such as comments and teasers.
+HOLDERS = frozenset("sidebar widget related comment comments disqus".split())
+_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_]+\w+")
 #: Elements within a line of text; any other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
@@ -60,14 +65,21 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             yield "text", "", page[at:tag.start()]
         at = tag.end()
         if tag[3]:
-            named = " ".join("".join(x) for x in _NAMED.findall(tag[4] or ""))
-            yield "close" if tag[2] else "open", tag[3].lower(), _DIGITS.sub("0", named.lower())
+            name = tag[3].lower()
+            # the id of a heading or paragraph is made from its text
+            named = " ".join("".join(x[1:]) for x in _NAMED.findall(tag[4] or "")
+                             if name not in FLOW or x[0].lower() != "id")
+            yield "close" if tag[2] else "open", name, _DIGITS.sub("0", named.lower())
     if at < len(page):
         yield "text", "", page[at:]
 
 
-def _is_aside(name: str, named: str) -> bool:
-    return name in ASIDE or bool(named) and not MARKS.isdisjoint(re.split(r"[\W_]+", named))
+def _aside(name: str, named: str) -> int:
+    """0 for an element that may hold article text, 2 for one whose articles are not the page's, else 1."""
+    words = re.split(r"[\W_]+", _LAYOUT.sub("", named)) if named else ()
+    if name == "aside" or not HOLDERS.isdisjoint(words):
+        return 2
+    return int(name in ASIDE or not MARKS.isdisjoint(words))
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -91,9 +103,9 @@ class _Container:
 def blocks(page: str | None) -> list[tuple[int, str, bool]]:
     """``(slot, text, in_article)`` of the blocks of text outside menus, adverts and the like, in page order."""
     found: list[tuple[int, str, bool]] = []
-    opened = [("", _Container(0), False)]  # name, container, whether in an article element
+    # name, container, whether in an article element, and how the element or one around it is left out
+    opened = [("", _Container(0), False, 0)]
     line: list[str] = []
-    hidden, depth = "", 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
@@ -102,34 +114,48 @@ def blocks(page: str | None) -> list[tuple[int, str, bool]]:
         line.clear()
 
     for kind, name, value in tokens(page or ""):
-        if hidden:
-            if name == hidden:
-                depth += 1 if kind == "open" else -1
-                if depth == 0:
-                    hidden = ""
-                continue
-            if not (kind == "open" and name in ("article", "main")):
-                continue
-            hidden, depth = "", 0  # the element before was never closed
+        _, around, inside, hidden = opened[-1]
         if kind == "text":
-            line.append(value)
+            if not hidden:
+                line.append(value)
             continue
         if name not in INLINE:
             end_block()
         if kind == "open" and name not in VOID:
-            if _is_aside(name, value) and name not in ("html", "body", "article", "main"):
+            if name not in INLINE:
+                _end_open(opened, name)
+                _, around, inside, hidden = opened[-1]
+            article = name in ("article", "main")
+            if article and hidden == 1:
+                hidden = 0  # the element before was never closed
+            elif not article and name not in ("html", "body") and hidden < 2:
+                if not (inside and name == "header"):  # an article's own header has its title
+                    hidden = max(hidden, _aside(name, value))
+            if hidden and name in INLINE:
                 end_block()
-                hidden, depth = name, 1
-            elif name not in FLOW:
-                _, around, inside = opened[-1]
-                opened.append((name, around.child(f"{name} {value}"), inside or name in ("article", "main")))
-        elif kind == "close" and any(n == name for n, _, _ in opened):
+            if name not in FLOW:
+                around = around if hidden else around.child(f"{name} {value}")
+            elif name in INLINE and not hidden:
+                continue
+            opened.append((name, around, inside or article, hidden))
+        elif kind == "close" and any(x[0] == name for x in opened):
             while opened.pop()[0] != name:
                 pass
     end_block()
     return found
 
 
+def _end_open(opened: list[tuple[str, _Container, bool, int]], name: str) -> None:
+    """Close the paragraph or list item that the start of the block ``name`` ends."""
+    for i in range(len(opened) - 1, 0, -1):
+        last = opened[i][0]
+        if last == "p" or last == name and name == "li" or {last, name} <= {"dt", "dd"}:
+            del opened[i:]
+            return
+        if last not in INLINE:
+            return
+
+
 _SLOTS = ArrayType(StructType([StructField("slot", LongType()), StructField("text", LongType()),
                                StructField("longest", LongType())]))
 
@@ -181,7 +207,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^(?:[\w+.-]+:)?//(?:[^/@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).alias("address"),
                         F.col(html_column).alias("html"), host.alias("host"))
-    fixed = template_texts(rows.select("host", "page", "html"))
+    # pinned, as Spark splits a hot host only in a join that both sides are shuffled for
+    fixed = pin(template_texts(rows.select("host", "page", "html")))
     text = _main_text("html", "fixed")
     return (rows.join(fixed, "host", "left").select("page", "address", text.alias("text"))
             .select(F.col("page").alias(id_column), F.col("address").alias(url_column), "text",

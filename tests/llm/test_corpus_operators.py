@@ -211,6 +211,16 @@ def test_an_article_in_several_slots_is_whole(spark):
     assert page_texts(spark, [page.format(0, prose(0))]) == [want[0] + " All rights reserved"]
 
 
+def test_names_hide_only_what_is_no_part_of_the_article(spark):
+    pages = ["<article><header><h1>Head</h1></header><h2 id='related-work'>Related work</h2>"
+             "<figure><img><figcaption>Chart</figcaption></figure></article>",
+             "<div><p>One<p class='ad'>Buy<p>Two</p><p>Three</p><ul><li class='promo'>Buy<li>Four</ul></div>",
+             "<article>Text</article><section class='comments'><article>Hm</article></section><aside><article>Ha",
+             "<div class='with-sidebar'><div class='ad'>Buy<article>Text</article></div>"]
+    got = [page_texts(spark, [page])[0] for page in pages]
+    assert got == ["Head Related work Chart", "One Two Three Four", "Text", "Text"]
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_one(spark, docs):
     tree = regular_tree(2, 2, 4)
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text")).unionByName(
