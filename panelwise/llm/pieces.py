@@ -3,15 +3,17 @@
 A text becomes the pieces of a trained merge-type model.  Starting from single
 characters, the agenda holds every adjacent pair that forms a known piece and
 the best-scored one is merged first.  A candidate merge is left out of the
-agenda when a keyed hash of the word, the place and the piece falls below the
-dropout rate, so one seed always gives the same segmentation, on any executor
-and after any retry, while other seeds, and other documents, give other ones.
+agenda when a hash of the seed, the document's id, the word's position, the place
+and the piece falls below the dropout rate.  So one seed always gives the same
+segmentation, on any executor and after any retry, while every occurrence of a
+word, and every other seed, draws anew.
 Characters that no piece covers become byte pieces.  Whatever was merged, the
 pieces of a text join to exactly that text.
 
-Pieces never join two words, so each distinct word of a batch is segmented
-once for each of ``variants`` hash keys, all words together in numpy; a
-document's id picks its key.  Words of many characters go through a heap.
+Pieces never join two words, and which of its possible merges are left out settles
+how a word is segmented.  So occurrences of a word in a batch that leave out the same
+ones are segmented once, all words together in numpy.  Words of many characters go
+through a heap.
 
 Defined results: a NULL text has NULL pieces, an empty one has none; repeated
 rows are encoded alike; columns other than id and text are not read.
@@ -27,7 +29,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -36,6 +37,7 @@ from pyspark.sql.types import (
 SPACE = "▁"  # how a model writes a space
 CHUNK_CHARS = 8_000_000
 LONG_WORD = 48
+MASK_BITS = 40  # words with more possible merges are segmented at every occurrence
 _NEVER = np.iinfo(np.int64).max
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _RUN = re.compile(r" *[^ ]+| +")
@@ -84,6 +86,11 @@ class _Tables:
         self.keys = np.array(sorted(pairs), np.int64)
         self.made = np.array([pairs[k] for k in self.keys.tolist()], np.int32)
         self.pairs = pairs
+        made = sorted(set(pairs.values()))
+        spelt = sorted((_spelling([ord(c) for c in model.pieces[i].decode()]), i) for i in made)
+        self.spellings = np.array([x for x, _ in spelt], np.uint64)
+        self.spelt = np.array([i for _, i in spelt], np.int64)
+        self.widths = sorted({len(model.pieces[i].decode()) for i in made})
         self.order = np.array(model.order, np.int64)
         written = [p or b"" for p in model.pieces]
         self.bytes = np.frombuffer(b"".join(written), np.uint8)
@@ -91,6 +98,13 @@ class _Tables:
         self.lengths = np.array([len(p) for p in written])
 
 
+def _spelling(points: list[int]) -> int:
+    value = 0
+    for point in points:
+        value = (value * int(_A) + point + 1) % 2**64
+    return value
+
+
 @lru_cache(maxsize=2)
 def _tables(model: PieceModel) -> _Tables:
     return _Tables(model)
@@ -103,7 +117,7 @@ def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _skipped(word: np.ndarray, at: np.ndarray, piece: np.ndarray, rate: float) -> np.ndarray:
-    """Whether the keyed hash leaves out the merge that makes ``piece`` at character ``at``."""
+    """Whether the hash of an occurrence leaves out the merge that makes ``piece`` at character ``at``."""
     h = word + at.astype(np.uint64) * _A + piece.astype(np.uint64) * _C
     h = (h ^ (h >> np.uint64(30))) * _B
     h = (h ^ (h >> np.uint64(27))) * _C
@@ -139,15 +153,63 @@ def _merge_long(symbols: np.ndarray, word: np.uint64, rate: float, t: _Tables) -
     return [x for x in s if x is not None]
 
 
-def segment(words: list[str], key: int, rate: float, t: _Tables) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of every word, each with a space in front, one after the other; pieces per word."""
+def _points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all words, each with a space in front, and their number in each word."""
     points = np.frombuffer((" " + " ".join(words)).encode("utf-32-le", "surrogatepass"), np.uint32)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    return points, np.fromiter(map(len, words), np.int64, len(words)) + 1
+
+
+def _possible(points: np.ndarray, lengths: np.ndarray, t: _Tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(word, at, piece)`` of every merge that any segmentation of the words can propose, by word."""
+    unit = np.repeat(np.arange(len(lengths)), lengths)
+    at = np.arange(len(points)) - (np.cumsum(lengths) - lengths)[unit]
+    left = lengths[unit] - at  # characters up to the end of the word
+    begin, value, width = np.arange(len(points)), points.astype(np.uint64) + np.uint64(1), 1
+    found = []
+    for wanted in t.widths:
+        while width < wanted:
+            stay = left[begin] > width
+            begin, value = begin[stay], value[stay]
+            value = value * _A + points[begin + width] + np.uint64(1)
+            width += 1
+        place = np.minimum(np.searchsorted(t.spellings, value), len(t.spellings) - 1)
+        hit = t.spellings[place] == value
+        found.append((begin[hit], t.spelt[place[hit]]))
+    begin, piece = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(begin, kind="stable")
+    begin = begin[order]
+    return unit[begin], at[begin], piece[order]
+
+
+def _alike(index: np.ndarray, draws: np.ndarray, words: list[str], rate: float,
+           t: _Tables) -> tuple[np.ndarray, np.ndarray]:
+    """One occurrence for each word and set of left out merges, and for every occurrence its number among them.
+
+    ``index`` has the word of each occurrence and ``draws`` its hash.
+    """
+    word, at, piece = _possible(*_points(words), t)
+    number = np.bincount(word, minlength=len(words))
+    first = np.cumsum(number) - number
+    key = index << MASK_BITS
+    many = np.flatnonzero(number[index] > MASK_BITS)
+    for bit in range(min(MASK_BITS, number.max(initial=0))):
+        open_at = np.flatnonzero(number[index] > bit) if not bit else open_at[number[index[open_at]] > bit]
+        merge = first[index[open_at]] + bit
+        key[open_at] |= _skipped(draws[open_at], at[merge], piece[merge], rate).astype(np.int64) << bit
+    key[many] = -1 - many
+    _, chosen, same = np.unique(key, return_index=True, return_inverse=True)
+    return chosen, same
+
+
+def segment(words: list[str], hashes: np.ndarray, rate: float, t: _Tables) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of every word, each with a space in front, one after the other; pieces per word.
+
+    ``hashes`` has a hash for each word, from which its left out merges are drawn.
+    """
+    points, lengths = _points(words)
     starts = np.cumsum(lengths) - lengths
     unit = np.repeat(np.arange(len(words)), lengths)
     at = np.arange(len(points)) - starts[unit]
-    hashes = np.add.reduceat((points.astype(np.uint64) + _B) * (at.astype(np.uint64) * _A + _C), starts)
-    hashes = hashes ^ np.uint64(key)
     symbols = t.symbol[points]
     symbols = np.where(symbols < 0, -1 - points.astype(np.int64), symbols)  # left for the byte pieces
 
@@ -204,26 +266,31 @@ def _words(text: str) -> list[str]:
     return [x[1:] for x in _RUN.findall(" " + text)]
 
 
-def encode(texts: list[str], keys: list[int], rate: float, t: _Tables) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all ``texts``, one after the other, and the number of each text's pieces."""
+def encode(texts: list[str], keys: np.ndarray, rate: float, t: _Tables) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all ``texts``, one after the other, and the number of each text's pieces.
+
+    ``keys`` has a hash for each text, from which the merges that it leaves out are drawn.
+    """
     split = [_words(x) if x else [] for x in texts]
-    counts = np.zeros(len(texts), np.int64)
-    parts: list[np.ndarray] = [np.empty(0, np.int32)] * len(texts)
-    for key in sorted(set(keys)):
-        rows = [i for i, k in enumerate(keys) if k == key and split[i]]
-        if not rows:
-            continue
-        seen: dict[str, int] = {}
-        index = np.array([seen.setdefault(w, len(seen)) for i in rows for w in split[i]])
-        ids, sizes = segment(list(seen), key, rate, t)
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[index]
-        out = ids[_gather(begins[index], lengths)]
-        ends = np.cumsum([len(split[i]) for i in rows])
-        cuts = np.cumsum(lengths)[ends - 1]
-        for i, part in zip(rows, np.split(out, cuts[:-1])):
-            parts[i], counts[i] = part, len(part)
-    return np.concatenate(parts), counts
+    n_words = np.fromiter(map(len, split), np.int64, len(split))
+    if not n_words.sum():
+        return np.empty(0, np.int32), n_words
+    seen: dict[str, int] = {}
+    index = np.array([seen.setdefault(w, len(seen)) for part in split for w in part], np.int64)
+    words = list(seen)
+    if rate:
+        position = _gather(np.zeros(len(split), np.int64), n_words).astype(np.uint64)
+        draws = (np.repeat(keys, n_words) ^ (position + _B)) * _A
+        draws = (draws ^ (draws >> np.uint64(32))) * _B
+        chosen, same = _alike(index, draws, words, rate, t)
+        words, draws, index = [words[i] for i in index[chosen].tolist()], draws[chosen], same
+    else:
+        draws = np.zeros(len(words), np.uint64)
+    ids, sizes = segment(words, draws, rate, t)
+    lengths = sizes[index]
+    out = ids[_gather((np.cumsum(sizes) - sizes)[index], lengths)]
+    ends = np.r_[0, np.cumsum(lengths)][np.cumsum(n_words)]
+    return out, np.diff(np.r_[0, ends])
 
 
 def decode(ids: np.ndarray, t: _Tables) -> bytes:
@@ -244,24 +311,23 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0,
-                  variants: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_pieces, pieces, lossless)``: the pieces of each text and whether they decode to it."""
     schema = StructType([docs.schema[id_column], StructField("n_pieces", LongType()),
                          StructField("pieces", ArrayType(IntegerType(), False)),
                          StructField("lossless", BooleanType())])
     rows = docs.select(F.col(id_column), F.col(text_column).alias("text"),
-                       F.pmod(F.xxhash64(id_column), F.lit(variants)).alias("variant"))
+                       F.xxhash64(F.lit(seed).cast("long"), id_column).alias("key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = _tables(model)
-        keys = [xxhash.xxh64_intdigest(str(v), seed) for v in range(variants)]
         for batch in batches:
             every = batch.column(1).to_pylist()
-            variant = batch.column(2).to_pylist()
+            keys = batch.column(2).to_numpy().view(np.uint64)
             for begin, end in _chunks(every):
                 given = every[begin:end]
                 texts = [x or "" for x in given]
-                ids, counts = encode(texts, [keys[v] for v in variant[begin:end]], dropout, t)
+                ids, counts = encode(texts, keys[begin:end], dropout, t)
                 whole = "".join(" " + x for x in texts if x).encode("utf-8", "surrogatepass")
                 ends = np.cumsum(counts)
                 same = [True] * len(texts)

@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from panelwise.llm.licences import find_licences
 from panelwise.llm.line_dedup import drop_repeated_lines, repeated_lines
 from panelwise.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from panelwise.llm.page_text import extract_text
-from panelwise.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from panelwise.llm.pieces import (
+    PieceModel, _alike, _tables, decode_pieces, encode, encode_pieces, segment)
 from panelwise.llm.repetition import keep_varied, measure, repetition_report
 from panelwise.llm.sharding import regular_tree, shard_plan, with_new_region
 from panelwise.llm.substrings import duplicated_substrings
@@ -152,6 +154,24 @@ def test_pieces_decode_losslessly_and_follow_the_library_without_dropout(spark,
     assert all(r.lossless for r in first.collect())
 
 
+def test_every_occurrence_of_a_word_draws_its_own_dropout(spark):
+    model = PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = [(i, " ".join(["international"] * 50)) for i in range(40)]
+    got = encode_pieces(spark.createDataFrame(rows, "doc_id long, text string"), model, 0.1, 1).collect()
+    t, plain = _tables(model), encode(["international"], np.zeros(1, np.uint64), 0.0, t=_tables(model))[0].tolist()
+    assert len({tuple(r.pieces) for r in got}) == 40
+    whole = sum(r.pieces.count(plain[0]) for r in got)
+    assert len(plain) == 1 and 0 < whole < 2000 and all(r.lossless for r in got)
+    # occurrences segmented together equal those segmented one by one
+    words, draws = ["international", "unbelievable", "of", "x" * 60] * 500, np.arange(2000, dtype=np.uint64) * 977
+    index = np.tile(np.arange(4), 500)
+    chosen, same = _alike(index, draws, words[:4], 0.1, t)
+    each, sizes = segment(words, draws, 0.1, t)
+    one, widths = segment([words[i] for i in chosen], draws[chosen], 0.1, t)
+    parts = np.split(one, np.cumsum(widths)[:-1])
+    assert len(chosen) < 1500 and np.concatenate([parts[i] for i in same]).tolist() == each.tolist()
+
+
 def test_duplicated_substrings_match_brute_force(spark):
     shared, long = prose(7, 150), prose(8, 400)
     texts = [prose(1, 100) + shared + "é", shared + prose(2, 90), long, long, long[:700] + "?" + long[701:], "short",
