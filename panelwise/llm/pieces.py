@@ -26,6 +26,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,30 @@ class PieceModel:
         return cls(tuple(pieces), tuple(order), tuple(by_byte[b] for b in range(256)))
 
 
+class _Index:
+    """Places of values among sorted keys; a table by hash spares all searches but those of clashing keys."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.table = np.full(1 << 22, -1, np.int32)
+        self.table[self._slots(keys)] = np.arange(len(keys))
+
+    @staticmethod
+    def _slots(values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * _A >> np.uint64(42)).view(np.int64)
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``values`` are keys, and their places among the keys."""
+        place = self.table[self._slots(values)]
+        hit = np.flatnonzero(place >= 0)
+        wanted, place = values[hit], place[hit]
+        same = self.keys[place] == wanted
+        other = np.flatnonzero(~same)
+        place[other] = np.minimum(np.searchsorted(self.keys, wanted[other]), len(self.keys) - 1)
+        same[other] = self.keys[place[other]] == wanted[other]
+        return hit[same], place[same]
+
+
 class _Tables:
     """Numpy look-ups of a model, made once in each Python worker."""
 
@@ -83,12 +108,12 @@ class _Tables:
                 self.symbol[ord(text)] = i
         pairs = {merged[t[:k]] * self.size + merged[t[k:]]: i for t, i in merged.items()
                  for k in range(1, len(t)) if t[:k] in merged and t[k:] in merged}
-        self.keys = np.array(sorted(pairs), np.int64)
-        self.made = np.array([pairs[k] for k in self.keys.tolist()], np.int32)
+        self.keys = _Index(np.array(sorted(pairs), np.int64))
+        self.made = np.array([pairs[k] for k in self.keys.keys.tolist()], np.int32)
         self.pairs = pairs
         made = sorted(set(pairs.values()))
         spelt = sorted((_spelling([ord(c) for c in model.pieces[i].decode()]), i) for i in made)
-        self.spellings = np.array([x for x, _ in spelt], np.uint64)
+        self.spellings = _Index(np.array([x for x, _ in spelt], np.uint64))
         self.spelt = np.array([i for _, i in spelt], np.int64)
         self.widths = sorted({len(model.pieces[i].decode()) for i in made})
         self.order = np.array(model.order, np.int64)
@@ -172,9 +197,8 @@ def _possible(points: np.ndarray, lengths: np.ndarray, t: _Tables) -> tuple[np.n
             begin, value = begin[stay], value[stay]
             value = value * _A + points[begin + width] + np.uint64(1)
             width += 1
-        place = np.minimum(np.searchsorted(t.spellings, value), len(t.spellings) - 1)
-        hit = t.spellings[place] == value
-        found.append((begin[hit], t.spelt[place[hit]]))
+        hit, place = t.spellings.find(value)
+        found.append((begin[hit], t.spelt[place]))
     begin, piece = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(begin, kind="stable")
     begin = begin[order]
@@ -224,9 +248,8 @@ def segment(words: list[str], hashes: np.ndarray, rate: float, t: _Tables) -> tu
     while len(unit):
         keys = symbols[:-1] * t.size + symbols[1:]
         keys[(unit[:-1] != unit[1:]) | (symbols[:-1] < 0) | (symbols[1:] < 0)] = -1
-        place = np.minimum(np.searchsorted(t.keys, keys), len(t.keys) - 1)
-        hit = np.flatnonzero(t.keys[place] == keys)
-        piece = t.made[place[hit]]
+        hit, place = t.keys.find(keys)
+        piece = t.made[place]
         if rate:
             stay = ~_skipped(hashes[unit[hit]], at[hit], piece, rate)
             hit, piece = hit[stay], piece[stay]
@@ -275,9 +298,8 @@ def encode(texts: list[str], keys: np.ndarray, rate: float, t: _Tables) -> tuple
     n_words = np.fromiter(map(len, split), np.int64, len(split))
     if not n_words.sum():
         return np.empty(0, np.int32), n_words
-    seen: dict[str, int] = {}
-    index = np.array([seen.setdefault(w, len(seen)) for part in split for w in part], np.int64)
-    words = list(seen)
+    every = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
+    index, words = every.indices.to_numpy().astype(np.int64), every.dictionary.to_pylist()
     if rate:
         position = _gather(np.zeros(len(split), np.int64), n_words).astype(np.uint64)
         draws = (np.repeat(keys, n_words) ^ (position + _B)) * _A
