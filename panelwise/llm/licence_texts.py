@@ -1,4 +1,13 @@
-"""Public licence texts and the notices by which documents name a licence."""
+"""Public licence texts and the notices by which documents name a licence.
+
+Long licences are files in ``full_licences``, named after their identifiers.
+"""
+
+from __future__ import annotations
+
+import pkgutil
+import re
+from collections.abc import Iterator
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -42,6 +51,46 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
 OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
 DAMAGE."""
 
+_BSD_3 = _BSD_2.replace("\n\nTHIS SOFTWARE", """
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE""")
+_BSD_3_REGENTS = (_BSD_3.replace("name of the copyright holder", "name of the University")
+                  .replace("COPYRIGHT HOLDERS AND", "REGENTS AND").replace("COPYRIGHT HOLDER OR", "REGENTS OR"))
+
+_UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE."""
+
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
 #: Texts that stand for each licence: its body, with and without its title, and usual notices.
 KNOWN = {
     "MIT": (_MIT, "MIT License\n" + _MIT, "The MIT License (MIT)\n" + _MIT,
@@ -50,7 +99,14 @@ KNOWN = {
     "ISC": (_ISC, "ISC License\n" + _ISC, "SPDX-License-Identifier: ISC"),
     "BSD-2-Clause": (_BSD_2, "BSD 2-Clause License\n" + _BSD_2,
                      "SPDX-License-Identifier: BSD-2-Clause"),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
+    "BSD-3-Clause": (_BSD_3, "BSD 3-Clause License\n" + _BSD_3, _BSD_3_REGENTS,
+                     "SPDX-License-Identifier: BSD-3-Clause"),
+    "Unlicense": (_UNLICENSE, _UNLICENSE + "\nFor more information, please refer to <http://unlicense.org/>",
+                  _UNLICENSE + "\nFor more information, please refer to <http://unlicense.org>",
+                  "SPDX-License-Identifier: Unlicense"),
+    "MPL-2.0": (_MPL_HEADER,),
+    "Apache-2.0": (_APACHE_HEADER, _APACHE_HEADER.split("\n")[0],
+                   "Licensed under the Apache License, Version 2.0.",
                    "SPDX-License-Identifier: Apache-2.0"),
     "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",
                 "Licensed under the GNU General Public License, version 2."),
@@ -60,3 +116,26 @@ KNOWN = {
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-SA-4.0"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"),
 }
+
+#: Licences whose full text is a file.
+FULL = ("Apache-2.0", "Artistic-1.0-Perl", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
+        "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0")
+_END = re.compile(r"^\s*END OF TERMS AND CONDITIONS\s*$", re.M)
+#: The notice that a GNU licence asks for in every source file.
+_NOTICE = re.compile(r"^ +(This (?:program|library) is free software.*?)(?=^\S)", re.M | re.S)
+
+
+def known_texts() -> Iterator[tuple[str, str]]:
+    """``(license_id, body)``: every known text, long ones also without what follows their terms."""
+    for name, texts in KNOWN.items():
+        yield from ((name, text) for text in texts)
+    for name in FULL:
+        text = pkgutil.get_data(__package__, f"full_licences/{name}.txt").decode("utf-8")
+        yield name, text
+        yield name, f"SPDX-License-Identifier: {name}"
+        if "GPL" in name or "GFDL" in name:
+            yield from ((name, f"SPDX-License-Identifier: {name}-{which}") for which in ("only", "or-later"))
+        if end := _END.search(text):
+            yield from ((name, part) for part in (text[:end.start()], text[:end.end()]))
+        if notice := _NOTICE.search(text):
+            yield name, notice[1]

@@ -4,8 +4,9 @@ Every text is brought to a canonical form (lower case, copyright lines dropped,
 punctuation and spacing folded, spelling variants made equal), hashed, and
 looked up by a hash join in the digests of known texts.  A licence inside
 other prose on the same line is no match: a unit has to be the licence as a
-whole.  The known texts are a short list, so their side of the join has a
-fixed size; documents are neither shuffled nor sent to Python.
+whole.  The known texts are a table of licences, standard headers and notices,
+one row each, and can be replaced by a fuller one.  Only its digests are joined;
+documents are neither shuffled nor sent to Python.
 
 Defined results: NULL and blank texts match nothing; rows with several
 licence lines yield a row for each; repeated rows are reported alike.
@@ -13,12 +14,10 @@ licence lines yield a row for each; repeated rows are reported alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm.licence_texts import KNOWN
+from panelwise.llm.licence_texts import known_texts
 
 #: Spellings that mean the same in a licence, as canonical words: found, put in its place.
 EQUIVALENT = (
@@ -48,21 +47,25 @@ def _folded(form: Column) -> Column:
     return F.trim(F.regexp_replace(form, r"\s+", " "))
 
 
-def known_digests(spark, known: Mapping[str, tuple[str, ...]] = KNOWN) -> DataFrame:
-    """``(license_id, digest)`` of the canonical form of each known text."""
-    rows = [(name, text) for name, texts in known.items() for text in texts]
-    table = spark.createDataFrame(rows, "license_id string, body string")
-    return table.select("license_id", F.md5(_folded(canonical(F.col("body")))).alias("digest")).distinct()
+def licence_table(spark: SparkSession) -> DataFrame:
+    """``(license_id, body)`` of the texts that come with this package."""
+    return spark.createDataFrame(list(known_texts()), "license_id string, body string")
+
+
+def known_digests(known: DataFrame) -> DataFrame:
+    """``(license_id, digest)`` of the canonical form of each text of ``known(license_id, body)``."""
+    return known.select("license_id", F.md5(_folded(canonical(F.col("body")))).alias("digest")).distinct()
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  known: Mapping[str, tuple[str, ...]] = KNOWN) -> DataFrame:
+                  known: DataFrame | None = None) -> DataFrame:
     """Rows ``(id, license_id, scope, line)`` for each text or line that is a known licence.
 
     ``scope`` is ``text`` when the whole text is the licence (``line`` is then NULL)
-    and ``line`` when one of several lines is; lines count from 1.
+    and ``line`` when one of several lines is; lines count from 1.  ``known`` has the
+    licences to find as ``(license_id, body)``, by default those of ``licence_table``.
     """
-    digests = known_digests(docs.sparkSession, known)
+    digests = known_digests(licence_table(docs.sparkSession) if known is None else known)
     unit = "struct<line:int,digest:string>"
     lines = F.split("form", "\n")
     whole = F.array(F.struct(F.lit(None).cast("int").alias("line"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelwise.llm.components import components
 from panelwise.llm.decontamination import benchmark_passages, drop_contaminated
+from panelwise.llm.licence_texts import known_texts
 from panelwise.llm.licences import find_licences
 from panelwise.llm.line_dedup import drop_repeated_lines, repeated_lines
 from panelwise.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -100,6 +101,21 @@ def test_licences_by_text_and_line(spark):
     assert got == {(1, "MIT", "text", None), (1, "MIT", "line", 2), (2, "MIT", "text", None)}
 
 
+def test_full_licences_and_headers_are_found(spark):
+    texts = collections.defaultdict(list)
+    for name, text in known_texts():
+        texts[name].append(text)
+    full = {name: max(texts[name], key=len) for name in (
+        "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "CC0-1.0", "Unlicense")}
+    rows = [*full.items(), ("header", '# Licensed under the Apache License, Version 2.0 (the "License");\nimport os')]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    got = {(r.doc_id, r.license_id) for r in find_licences(docs).where("scope = 'text' or doc_id = 'header'").collect()}
+    assert got == {(name, name) for name in full} | {("header", "Apache-2.0")}
+    own = spark.createDataFrame([("own", "My terms")], "license_id string, body string")
+    mine = spark.createDataFrame([("a", "my terms."), ("b", full["GPL-3.0"])], "doc_id string, text string")
+    assert [r.license_id for r in find_licences(mine, known=own).collect()] == ["own"]
+
+
 def test_repeated_lines_match_brute_force(docs):
     lines = [((i, k), shingles(x)) for i, t in enumerate(TEXTS) for k, x in enumerate((t or "").split("\n"))
              if x.split()]
