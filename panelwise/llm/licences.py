@@ -5,8 +5,8 @@ punctuation and spacing folded, spelling variants made equal), hashed, and
 looked up by a hash join in the digests of known texts.  A licence inside
 other prose on the same line is no match: a unit has to be the licence as a
 whole.  The known texts are a table of licences, standard headers and notices,
-one row each, and can be replaced by a fuller one.  Only its digests are joined;
-documents are neither shuffled nor sent to Python.
+one row each, and can be replaced by a fuller one.  Only digests are joined; the
+texts of documents are neither shuffled nor sent to Python.
 
 Defined results: NULL and blank texts match nothing; rows with several
 licence lines yield a row for each; repeated rows are reported alike.
@@ -33,10 +33,15 @@ EQUIVALENT = (
 )
 _COPYRIGHT_LINE = r"(?m)^[ \t*#/]*(?:portions )?(?:copyright(?: ©| \(c\))? (?:\(c\) )?[\d<\[{].*|©.*|\(c\) .*|all rights reserved\.?)$"
 
+#: Lines before the body: blank ones and titles, which stay, or copyright lines that start with a holder's name.
+_HEAD_LINE = (r"\G(?:((?:[^\p{L}\p{N}\n]*|[^\n]{0,60}\blicen[sc]e\b[^\n]{0,40})\n)"
+              r"|[ \t*#/]*(?:portions )?(?:copyright\b|\(c\)|©)[^\n]*(\n))")
+
 
 def canonical(text: Column) -> Column:
     """Canonical form of ``text``, its lines kept apart."""
     form = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    form = F.regexp_replace(form, _HEAD_LINE, "$1$2")
     form = F.regexp_replace(form, r"[^\p{L}\p{M}\p{N}\n]+", " ")
     for found, put in EQUIVALENT:
         form = F.replace(form, F.lit(found), F.lit(put))

@@ -116,6 +116,17 @@ def test_full_licences_and_headers_are_found(spark):
     assert [r.license_id for r in find_licences(mine, known=own).collect()] == ["own"]
 
 
+def test_copyright_lines_without_a_year_do_not_hide_a_licence(spark):
+    body = next(text for name, text in known_texts() if name == "MIT")
+    # made-up holders
+    heads = ["Copyright Example, Inc. and other contributors.", "MIT License\n\nCopyright (c) The Example Authors 2020",
+             "(c) Example", "Copyright Example Ltd, 2019\nCopyright Other Example\nAll rights reserved.\n", "© Example"]
+    rows = [*enumerate(f"{head}\n\n{body}" for head in heads), (9, "Copyright Example\nNo licence\n" + body),
+            (10, body.replace("OR COPYRIGHT HOLDERS BE", "OR\nCOPYRIGHT HOLDERS BE"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert ids(find_licences(docs).where("scope = 'text'")) == [0, 1, 2, 3, 4, 10]
+
+
 def test_repeated_lines_match_brute_force(docs):
     lines = [((i, k), shingles(x)) for i, t in enumerate(TEXTS) for k, x in enumerate((t or "").split("\n"))
              if x.split()]
