@@ -11,6 +11,8 @@
    and its Burrows-Wheeler transform.  Intervals of equal prefixes are extended
    backwards breadth first: level l fixes all common prefixes of l - 1 bytes, so
    after ``least`` levels the neighbours without a value share at least that much.
+   A gram with more segments than one such text holds, as beside a passage that many
+   texts share, is not indexed: the hashes of its windows are counted instead.
 4. The repeated windows of every segment go back to the texts that hold it.
 
 Everything about a text follows from its content, so rows with equal texts get equal
@@ -35,7 +37,7 @@ from panelwise.sources.storage import new_location
 
 LEAST = 400
 GRAM = 32
-#: Bytes of different segments that are indexed together; a gram's segments are never divided.
+#: Bytes of different segments that are indexed together; grams with more have their windows counted.
 INDEX_BYTES = 500_000
 _PLACE_BITS = 24
 _STRETCH = 1 << 22  # long texts are cut into overlapping stretches of so many windows
@@ -172,8 +174,28 @@ def _runs(starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.r_[0, cut + 1]], starts[np.r_[cut, len(starts) - 1]] + least
 
 
+def _counted(held: DataFrame, least: int) -> DataFrame:
+    """``(gram, content, low, high)``: runs of windows of ``held(gram, content, bytes)`` that occur twice or more."""
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def hashes(parts: pd.Series) -> pd.Series:
+        return pd.Series([[xxhash.xxh3_64_intdigest(x[i:i + least]) - 2**63 for i in range(len(x) - least + 1)]
+                          for x in parts])
+
+    @F.pandas_udf(ArrayType(_RUN))
+    def runs(starts: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": a, "end": b} for a, b in zip(*_runs(np.sort(x), least))] for x in starts])
+
+    windows = held.select("gram", "content", F.posexplode(hashes("bytes")).alias("at", "window"))
+    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    return (windows.join(again, "window").groupBy("gram", "content")
+            .agg(F.collect_list(F.col("at").cast("long")).alias("starts"))
+            .select("gram", "content", F.explode(runs("starts")).alias("r"))
+            .select("gram", "content", F.col("r.start").alias("low"), F.col("r.end").alias("high")))
+
+
 def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
+                          text_column: str = "text", index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept_sha256, spans)`` per row; ``spans`` are byte ranges to remove."""
 
     @F.pandas_udf(ArrayType(_SEGMENT))
@@ -195,7 +217,7 @@ def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str =
             for row in zip(batch["gram"], batch["content"], batch["bytes"]):
                 if held and row[:2] == held[-1][:2]:
                     continue
-                if size >= INDEX_BYTES and row[0] != held[-1][0]:
+                if size >= index_bytes and row[0] != held[-1][0]:
                     yield flush()
                     held, size = [], 0
                 held.append(row)
@@ -236,7 +258,11 @@ def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str =
     sides = entries.select("gram", "content", F.explode("holder.contexts").alias("context"))
     shared = sides.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
     contested = sides.join(shared, ["gram", "context"]).select("gram", "content").distinct()
-    wanted = (entries.join(contested, ["gram", "content"])
+    contested = _written(entries.join(contested, ["gram", "content"]).select("gram", "content", "holder"))
+    large = (contested.groupBy("gram").agg(F.sum("holder.size").alias("bytes"))
+             .where(F.col("bytes") > index_bytes).select("gram"))
+    large = _written(large)
+    wanted = (contested
               .groupBy("holder.text_id")
               .agg(F.collect_list(F.struct("gram", "content", "holder.start", "holder.size")).alias("parts")))
     # with its id each text is dealt out just as for the last join, so Spark shuffles them once
@@ -244,12 +270,13 @@ def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str =
             .select("id", F.encode("text", "utf-8").alias("data"), F.explode("parts").alias("p"))
             .select("id", "p.gram", "p.content",
                     F.substring("data", (F.col("p.start") + 1).cast("int"), F.col("p.size")).alias("bytes")))
-    found = (held.repartition("gram").sortWithinPartitions("gram", "content")
+    counted = _counted(held.join(large, "gram", "left_semi"), least)
+    found = (held.join(large, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram", "content")
              .mapInPandas(index, "gram long, content long, low long, high long"))
 
     whole = entries.where("copied").select("gram", "content", F.lit(0).cast("long").alias("low"),
                                            F.col("holder.size").cast("long").alias("high"))
-    runs = (parts.join(whole.union(found), ["gram", "content"])
+    runs = (parts.join(whole.union(found).union(counted), ["gram", "content"])
             .select("text_id", (F.col("start") + F.col("low")).alias("start"),
                     (F.col("start") + F.col("high")).alias("end"))
             .distinct().groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("runs")))

@@ -199,14 +199,11 @@ def test_every_occurrence_of_a_word_draws_its_own_dropout(spark):
     assert len(chosen) < 1500 and np.concatenate([parts[i] for i in same]).tolist() == each.tolist()
 
 
-def test_duplicated_substrings_match_brute_force(spark):
-    shared, long = prose(7, 150), prose(8, 400)
-    texts = [prose(1, 100) + shared + "é", shared + prose(2, 90), long, long, long[:700] + "?" + long[701:], "short",
-             None, "", "ab" * 900]
+def removed_as_by_brute_force(spark, texts, **settings):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(x[i:i + 400] for x in data for i in range(len(x) - 399))
-    for r in duplicated_substrings(docs).collect():
+    for r in duplicated_substrings(docs, **settings).collect():
         x = data[r.doc_id]
         gone = {i + k for i in range(len(x) - 399) if seen[x[i:i + 400]] > 1 for k in range(400)}
         kept = bytes(b for i, b in enumerate(x) if i not in gone)
@@ -214,6 +211,19 @@ def test_duplicated_substrings_match_brute_force(spark):
         assert r.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_duplicated_substrings_match_brute_force(spark):
+    shared, long = prose(7, 150), prose(8, 400)
+    texts = [prose(1, 100) + shared + "é", shared + prose(2, 90), long, long, long[:700] + "?" + long[701:], "short",
+             None, "", "ab" * 900]
+    removed_as_by_brute_force(spark, texts)
+
+
+def test_a_passage_shared_by_many_texts_is_not_indexed_in_one_piece(spark):
+    passage = prose(7, 120)
+    texts = [prose(i + 100, 90) + " " + passage + " " + prose(i + 200, 90) for i in range(40)]
+    removed_as_by_brute_force(spark, texts, index_bytes=4000)
+
+
 def test_toxicity_learns_from_labels_and_scores_odd_texts(spark):
     # made-up insults stand in for toxic language
     rows = [(i, prose(i) + (" you awful blockhead " if i % 4 == 0 else " ") + prose(i + 5000), int(i % 4 == 0))
