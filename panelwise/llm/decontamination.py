@@ -11,11 +11,13 @@
 3. Candidates are verified by the exact similarity of the weighted shingle sets:
    characters in shared shingles over characters in all of them.
 
-Words are runs of letters, marks and digits in lower case.  Only the distinct
+Words are runs of letters, marks and digits in lower case; in scripts without spaces,
+every character is a word.  Items of fewer than five words are one shingle of all their
+words, which a document holds as it is or not at all.  Only the distinct
 shingles of the items are broadcast, and only while their counted number is small.
 
-Defined results: NULL and empty texts hold nothing; items of fewer than five words
-have no shingle and match nothing; rows that repeat an id are reported once.
+Defined results: NULL and empty texts hold nothing; items without a word match
+nothing; rows that repeat an id are reported once.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.llm.word_arrays import WIDTH, settled, windows, words
+from panelwise.llm.word_arrays import WIDTH, settled, windows
+from panelwise.llm.word_arrays import words as split_words
 from panelwise.sources.storage import pin
 
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 RADIUS = 23
 _BLOCKS, _BLOCK_BITS = 8, 8
 _NEAR = [0] + [sum(1 << b for b in flipped) for k in (1, 2) for flipped in combinations(range(_BLOCK_BITS), k)]
@@ -37,6 +41,21 @@ MOST_BROADCAST = 1_000_000
 _WEIGHT_BITS = 8
 
 
+def words(text: Column) -> Column:
+    return split_words(F.regexp_replace(text, _UNSPACED, " $1 "), SEPARATORS)
+
+
+def _short_passages(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``(id, item, start, similarity)`` of ``items(item, w)`` of fewer than five words in ``docs(id, w)``."""
+    found = None
+    for (n,) in items.select(F.size("w").alias("n")).where(F.col("n").between(1, WIDTH - 1)).distinct().collect():
+        parts = docs.select("id", F.posexplode(F.transform("w", lambda _, i: F.slice("w", i + 1, n))).alias("start", "w"))
+        same = (parts.join(items.where(F.size("w") == n), "w").groupBy("id", "item")
+                .agg(F.min("start").alias("start")).withColumn("similarity", F.lit(1.0)))
+        found = same if found is None else found.union(same)
+    return found
+
+
 def _shingles(tokens: Column) -> Column:
     """Distinct shingles of a word array: hashes whose low eight bits are the weight."""
     def one(i: Column) -> Column:
@@ -79,8 +98,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
                        text_column: str = "text", item_column: str = "item_id",
                        item_text_column: str = "text") -> DataFrame:
     """``(id, item, start_word, similarity)``: the best window of each document for each item it holds."""
-    items = (benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column), SEPARATORS).alias("w"))
-             .where(F.size("w") >= WIDTH))
+    items = (benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("w")))
+    short = items.where(F.size("w") < WIDTH)
+    items = items.where(F.size("w") >= WIDTH)
     items = pin(items.select("item", "w", F.size("w").alias("length"), _shingles(F.col("w")).alias("shingles"))
                 .withColumn("print", simhash(F.col("shingles"))))
     places = items.select("length", F.posexplode(windows(F.col("w"))).alias("offset", "part"))
@@ -90,7 +110,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     if known.count() <= MOST_BROADCAST:
         known = F.broadcast(known)
 
-    read = docs.select(F.col(id_column).alias("id"), settled(words(F.col(text_column), SEPARATORS)).alias("w"))
+    read = docs.select(F.col(id_column).alias("id"), settled(words(F.col(text_column))).alias("w"))
     parts = read.select("id", F.posexplode(windows(F.col("w"))).alias("at", "part"))
     hits = pin(parts.select("id", "at", F.xxhash64("part").alias("shingle")).join(known, "shingle", "left_semi"))
     starts = (hits.join(places, "shingle")
@@ -99,7 +119,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     spots = starts.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("spots"))
     holding = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     holding = holding.join(spots, holding["id"].eqNullSafe(spots["id"])).select(
-        holding["id"], words(F.col("text"), SEPARATORS).alias("w"), "spots")
+        holding["id"], words(F.col("text")).alias("w"), "spots")
     windowed = (holding.select("id", "w", F.explode("spots").alias("spot"))
                 .select("id", "spot.start",
                         settled(F.slice("w", F.col("spot.start") + 1, F.col("spot.length"))).alias("w"))
@@ -114,12 +134,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
              .select("mark", "item").distinct())
     common = _weight(F.array_intersect("found", "shingles"))
     union = _weight(F.array_union("found", "shingles"))
-    return (windowed.join(pairs, "mark").join(items.select("item", "shingles"), "item")
+    best = (windowed.join(pairs, "mark").join(items.select("item", "shingles"), "item")
             .select("id", "item", "start", (common / union).alias("similarity"))
             .where(F.col("similarity") * 100 >= percent)
             .groupBy("id", "item").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
-            .select(F.col("id").alias(id_column), F.col("item").alias(item_column),
-                    (-F.col("best.col2")).alias("start_word"), "best.similarity"))
+            .select("id", "item", (-F.col("best.col2")).alias("start"), "best.similarity"))
+    whole = _short_passages(read, short)
+    return (best if whole is None else best.union(whole)).select(
+        F.col("id").alias(id_column), F.col("item").alias(item_column), F.col("start").alias("start_word"), "similarity")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80, id_column: str = "doc_id",
