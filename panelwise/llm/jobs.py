@@ -11,6 +11,7 @@ from panelwise.llm.decontamination import benchmark_passages
 from panelwise.llm.licences import find_licences
 from panelwise.llm.line_dedup import repeated_lines
 from panelwise.llm.near_duplicates import near_duplicates
+from panelwise.llm.packing import pack_documents
 from panelwise.llm.page_text import extract_text
 from panelwise.llm.pieces import PieceModel, encode_pieces
 from panelwise.llm.repetition import repetition_report
@@ -20,6 +21,7 @@ from panelwise.llm.toxicity import toxicity_scores, train
 
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model(folder: str | None = None) -> PieceModel:
@@ -91,3 +93,10 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = regular_tree(regions=2, racks=2, shards=4)
     return shard_plan(read(spark, data_dir, "documents"), tree,
                       with_new_region(tree, "region2", shard=16))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies in sequences of 2,048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    return pack_documents(read(spark, data_dir, "documents"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
