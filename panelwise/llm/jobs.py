@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm.decontamination import benchmark_passages
+from panelwise.llm.filter_audit import count_failures, filter_orders
 from panelwise.llm.licences import find_licences
 from panelwise.llm.line_dedup import repeated_lines
 from panelwise.llm.near_duplicates import near_duplicates
@@ -18,6 +19,8 @@ from panelwise.llm.repetition import repetition_report
 from panelwise.llm.sharding import regular_tree, shard_plan, with_new_region
 from panelwise.llm.substrings import duplicated_substrings
 from panelwise.llm.toxicity import toxicity_scores, train
+from panelwise.sources.storage import new_location
+from panelwise.streaming.jobs import read_stream
 
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -100,3 +103,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
     return pack_documents(read(spark, data_dir, "documents"), path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five overlapping filters remove from each language, in every order."""
+    schema = read(spark, data_dir, "documents").schema
+    docs = read_stream(spark, f"{data_dir}/documents.parquet", schema)
+    return filter_orders(count_failures(docs, read(spark, data_dir, "labels"), new_location(spark, "filter_audit")))
