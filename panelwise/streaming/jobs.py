@@ -18,7 +18,6 @@ job resumes from the last committed batch and no row is lost or applied twice.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +48,11 @@ DAILY_DOSES = T.StructType([
 
 
 def source_pattern(path: str) -> str:
-    """A path the file stream source accepts: a folder as is, a single file as a glob."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return os.path.join(folder, f"[{name[0]}]{name[1:]}")
-    return path
+    """``path`` as a glob, which the file stream source accepts for a folder and a single file, in any store."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if not folder or set("*?[{") & set(path):
+        return path
+    return f"{folder}/[{name[0]}]{name[1:]}"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
