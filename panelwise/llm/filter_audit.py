@@ -10,6 +10,8 @@ as a stream that corrects itself:
    reaches its state as a few rows.
 2. The state of a text holds its smallest id and what that document counts for.  When a
    smaller id arrives, the earlier count is retracted and counted anew as a repeat.
+   Texts share a state entry with a few others of the same hash bucket, since Spark
+   spends far more on an entry than on a text.
 3. The changes add up in a table of counters per part and set of failed filters, whose
    size depends on neither documents nor texts.  The table takes each micro-batch
    exactly once, also after a restart.
@@ -24,9 +26,10 @@ documents without a label count neither as good nor as toxic.
 from __future__ import annotations
 
 import json
+import pickle
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import permutations
 
 import pandas as pd
@@ -47,6 +50,7 @@ MOST_CAPITALS_PERCENT = 3
 _SYMBOL = re.compile(r"[#$%&*|]")
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _LAST = 2**63 - 1
+TEXTS_PER_STATE = 100
 
 _MEASURED = StructType([StructField("digest", BinaryType()), StructField("fails", IntegerType())])
 COUNTERS = StructType([StructField("part", StringType()), StructField("fails", IntegerType()),
@@ -69,10 +73,6 @@ def _measured(texts: pd.Series) -> pd.DataFrame:
                         columns=_MEASURED.names)
 
 
-def _repeats(counts: Iterable[list]) -> Iterator[list]:
-    return ([part, failed | REPEATED, good, toxic, n] for part, failed, good, toxic, n in counts)
-
-
 def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each text of a batch: its smallest id, the counts of that id and those of its repeats."""
     for batch in batches:
@@ -86,29 +86,32 @@ def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts[digest] = least, first, later
         yield pd.DataFrame(
             [(digest, least, json.dumps([[*k, n] for k, n in first.items()]),
-              json.dumps(list(_repeats([*k, n] for k, n in later.items()))))
+              json.dumps([[*k, n] for k, n in later.items()]))
              for digest, (least, first, later) in texts.items()], columns=["digest", "least", "first", "later"])
 
 
 def _corrected(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The changes of the counters that the new rows of one text bring, retractions included."""
-    least, first = state.get if state.exists else (_LAST, "[]")
-    before, changes = first, []
+    """The changes of the counters that new rows of the texts of one bucket bring, retractions included."""
+    texts: dict[bytes, tuple[int, str]] = pickle.loads(state.get[0]) if state.exists else {}
+    changes: Counter = Counter()
+
+    def add(counts: str, repeated: bool = False, sign: int = 1) -> None:
+        for part, failed, good, toxic, n in json.loads(counts):
+            changes[part, failed | REPEATED * repeated, good, toxic] += sign * n
+
     for chunk in chunks:
-        for doc, counts, later in zip(chunk["least"].tolist(), chunk["first"].tolist(), chunk["later"].tolist()):
-            if later != "[]":
-                changes += json.loads(later)
+        for digest, doc, counts, later in zip(*(chunk[c].tolist() for c in ("digest", "least", "first", "later"))):
+            least, first = texts.get(digest, (doc, "[]"))
+            add(counts, doc > least)
+            add(later, True)
             if doc < least:
-                changes += _repeats(json.loads(first))
-                least, first = doc, counts
-            elif doc == least:
-                first = json.dumps(json.loads(first) + json.loads(counts))
-            else:
-                changes += _repeats(json.loads(counts))
-    if first != before:
-        changes += [[*row, -n] for *row, n in json.loads(before)] + json.loads(first)
-        state.update((least, first))
-    yield pd.DataFrame({"changes": [json.dumps(changes)]})
+                add(first, False, -1)
+                add(first, True)
+                first = "[]"
+            if doc <= least:
+                texts[digest] = doc, counts if first == "[]" else json.dumps(json.loads(first) + json.loads(counts))
+    state.update((pickle.dumps(texts),))
+    yield pd.DataFrame({"changes": [json.dumps([[*k, n] for k, n in changes.items() if n])]})
 
 
 def _added(rows: DataFrame) -> DataFrame:
@@ -116,11 +119,11 @@ def _added(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def count_failures(docs: DataFrame, labels: DataFrame, location: str, id_column: str = "doc_id",
+def count_failures(docs: DataFrame, labels: DataFrame, location: str, expected: int, id_column: str = "doc_id",
                    text_column: str = "text", part_column: str = "lang") -> DataFrame:
     """``(part, fails, good, toxic, n)``: documents of the stream ``docs`` by part, failed filters and labels.
 
-    ``labels(id, quality, toxic)`` is a table.  The stream takes all files there are and
+    ``labels(id, quality, toxic)`` is a table, ``expected`` about the number of documents.  The stream takes all files there are and
     ends; it keeps its progress, its state and the counters under ``location``.
     """
     known = labels.groupBy(F.col(id_column).alias("id")).agg(
@@ -130,9 +133,10 @@ def count_failures(docs: DataFrame, labels: DataFrame, location: str, id_column:
     rows = rows.join(known, F.col("doc") == F.col("id"), "left").select(
         "m.digest", F.coalesce("doc", F.lit(_LAST)).alias("doc"), "part", "m.fails",
         F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"))
+    bucket = F.pmod(F.xxhash64("digest"), F.lit(expected // TEXTS_PER_STATE + 1))
     changes = (rows.mapInPandas(_combined, "digest binary, least long, first string, later string")
-               .groupBy("digest").applyInPandasWithState(
-                   _corrected, "changes string", "least long, first string", "append", GroupStateTimeout.NoTimeout))
+               .withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
+                   _corrected, "changes string", "texts binary", "append", GroupStateTimeout.NoTimeout))
     counters = UpsertTable(docs.sparkSession, subpath(location, "counters"), COUNTERS, COUNTERS.names[:-1], _added)
     as_lists = F.from_json("changes", "array<array<string>>")
     each = changes.select(F.explode(as_lists).alias("c")).select(

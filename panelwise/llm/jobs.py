@@ -107,6 +107,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five overlapping filters remove from each language, in every order."""
-    schema = read(spark, data_dir, "documents").schema
-    docs = read_stream(spark, f"{data_dir}/documents.parquet", schema)
-    return filter_orders(count_failures(docs, read(spark, data_dir, "labels"), new_location(spark, "filter_audit")))
+    table = read(spark, data_dir, "documents")
+    docs = read_stream(spark, f"{data_dir}/documents.parquet", table.schema)
+    return filter_orders(count_failures(docs, read(spark, data_dir, "labels"), new_location(spark, "filter_audit"),
+                                        expected=table.count()))
