@@ -30,13 +30,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType)
 
 SPACE = "▁"  # how a model writes a space
-CHUNK_CHARS = 8_000_000
+CHUNK_BYTES = 1_500_000
 LONG_WORD = 48
 MASK_BITS = 40  # words with more possible merges are segmented at every occurrence
 _NEVER = np.iinfo(np.int64).max
@@ -321,15 +322,15 @@ def decode(ids: np.ndarray, t: _Tables) -> bytes:
     return t.bytes[_gather(t.ends[ids] - lengths, lengths)].tobytes()
 
 
-def _chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    begin = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > CHUNK_CHARS:
-            yield begin, i
-            begin, size = i, 0
-        size += len(text or "")
-    if begin < len(texts):
-        yield begin, len(texts)
+def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in parts of bounded size, but for a longer text."""
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+    begin = 0
+    while begin < len(texts):
+        done = sizes[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(sizes, done + CHUNK_BYTES, "right")))
+        yield texts.slice(begin, end - begin)
+        begin = end
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 0,
@@ -344,10 +345,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = _tables(model)
         for batch in batches:
-            every = batch.column(1).to_pylist()
             keys = batch.column(2).to_numpy().view(np.uint64)
-            for begin, end in _chunks(every):
-                given = every[begin:end]
+            end = 0
+            for chunk in _chunks(batch.column(1)):
+                begin, end, given = end, end + len(chunk), chunk.to_pylist()
                 texts = [x or "" for x in given]
                 ids, counts = encode(texts, keys[begin:end], dropout, t)
                 whole = "".join(" " + x for x in texts if x).encode("utf-8", "surrogatepass")
