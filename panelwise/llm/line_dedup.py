@@ -27,7 +27,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.llm.word_arrays import WIDTH, settled, windows, words
@@ -86,19 +86,23 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
     n = F.size("items")
     prefix = F.slice("items", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
     classes = pin(ordered.select("id", "line", "entry", prefix.alias("prefix")))
-    first = classes.groupBy("entry").agg(F.min(F.struct("id", "line")).alias("first"))
-
-    # the least and greatest entry of a list tell whether it has two, however often a line is repeated
-    postings = classes.select("entry", F.posexplode("prefix").alias("place", "item"))
-    shared = (postings.groupBy("item").agg(F.min("entry").alias("low"), F.max("entry").alias("high"))
-              .where("low < high").select("item"))
-    places = pin(postings.join(shared, "item", "left_semi").dropDuplicates(["item", "entry"]))
+    # one row for each different line, so that a line of many documents is listed once
+    entries = classes.groupBy("entry").agg(F.min(F.struct("id", "line")).alias("first"),
+                                           F.any_value("prefix").alias("prefix"))
+    first = pin(entries)
+
+    # items that only one line has are dropped where they arrive, without a second shuffle of all items
+    same_item = Window.partitionBy("item")
+    places = pin(first.select("entry", F.posexplode("prefix").alias("place", "item")).repartition("item")
+                 .withColumn("listed", F.count(F.lit(1)).over(same_item)).where("listed > 1")
+                 .select("item", "entry", "place"))
+    first = first.select("entry", "first")
 
     # full sets of the listed entries, from the documents of their first lines
-    wanted = (places.select("entry").distinct().join(first, "entry").groupBy(F.col("first.id").alias("_id"))
-              .agg(F.collect_list(F.struct("entry", "first")).alias("_wanted")))
-    held = (docs.join(wanted, docs[id_column] == wanted["_id"])
-            .select(F.split(text_column, "\n").alias("lines"), F.explode("_wanted").alias("w"))
+    wanted = (places.select("entry").distinct().join(first, "entry").groupBy(F.col("first.id").alias("id"))
+              .agg(F.collect_list(F.struct("entry", "first")).alias("wanted")))
+    held = (docs.join(wanted, docs[id_column].eqNullSafe(wanted["id"]))
+            .select(F.split(docs[text_column], "\n").alias("lines"), F.explode(wanted["wanted"]).alias("w"))
             .select("w.*", settled(words(F.get("lines", F.col("w.first.line")))).alias("words"))
             .where(F.xxhash64("words") == F.col("entry")))
     bits = F.aggregate("items", F.lit(0).cast("long"), lambda acc, h: acc.bitwiseXOR(
@@ -138,9 +142,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "do
                         text_column: str = "text") -> DataFrame:
     """``docs`` without their repeated lines; a document that loses every line keeps an empty text."""
     gone = (repeated_lines(docs, percent, id_column, text_column)
-            .groupBy(F.col(id_column).alias("_id")).agg(F.collect_set("line").alias("_gone")))
-    kept = F.array_join(F.filter(F.split(text_column, "\n"),
-                                 lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(kept)
-    return (docs.join(gone, docs[id_column] == gone["_id"], "left")
+            .groupBy(F.col(id_column).alias("id")).agg(F.collect_set("line").alias("lines")))
+    kept = F.array_join(F.filter(F.split(docs[text_column], "\n"),
+                                 lambda x, i: ~F.array_contains(gone["lines"], i)), "\n")
+    text = F.when(gone["lines"].isNull(), docs[text_column]).otherwise(kept)
+    return (docs.join(gone, docs[id_column].eqNullSafe(gone["id"]), "left")
             .select(*[text.alias(c) if c == text_column else docs[c] for c in docs.columns]))
