@@ -5,15 +5,15 @@ places among siblings.  They bound slots, which hold the text up to the next
 container.  Slots found on the same pages, and so with the same occurrence vector,
 form an equivalence class; a page that lacks some slots only puts them into another
 class.  Classes nest as their paths do.  A class is part of the template if its
-pages hold different texts and it serves at least a hundredth of the host's pages.
+pages hold different texts and there are at least ten of them, however many the host has.
 Its slots with the same text on all of them are template text.  All other slots are
 the article, in page order, without menus, forms, adverts and comments by their tags
 or class names.  If ``article`` or ``main`` elements hold most of it, only they count.
 
 A vector is kept as a sum of page hashes, and texts as their least and greatest
 hash, so a host with a third of all pages is aggregated like any other, and pages
-are read twice but never gathered.  Where all pages of a host are copies, or there is
-one page only, nothing tells template from article and the names alone decide.
+are read twice but never gathered.  Where all pages of a host are copies, or there are
+few, nothing tells template from article and the names alone decide.
 
 Defined results: NULL and empty pages give an empty text; pages without a URL
 share the template of an unnamed host; unclosed and stray tags do not hide the
@@ -47,7 +47,14 @@ MARKS = frozenset("ad ads advert advertisement sponsor sponsored promo banner me
                   "newsletter subscribe signup login comment comments disqus footer header masthead".split())
 #: Those of them that hold articles of their own, such as comments and teasers.
 HOLDERS = frozenset("sidebar widget related comment comments disqus".split())
-_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_]+\w+")
+#: Words that say where or in what shape a part is; the word before them says what it is.
+SHAPES = frozenset("area bar block body box bottom container content group holder inner item items left links list main "
+                   "outer panel posts right section slot top unit wrap wrapper".split())
+_LAYOUT = re.compile(r"(?:has|with|no|without)[-_]")
+#: Pages that have to share a slot before its text can be template text.
+LEAST_PAGES = 10
+#: Up to so many template slots, of 8 bytes each, are sent to every executor.
+MOST_BROADCAST = 1_000_000
 #: Elements within a line of text; any other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
@@ -74,9 +81,19 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", "", page[at:]
 
 
+def _meaning(name: str) -> str:
+    """The word that says what a class, id or role stands for: ``ad`` in ``ad-box``, but ``free`` in ``ad-free``."""
+    if _LAYOUT.match(name):
+        return ""
+    words = [w for w in re.split(r"[\W_]+", name) if w and w != "0"]
+    while len(words) > 1 and words[-1] in SHAPES:
+        words.pop()
+    return words[-1] if words else ""
+
+
 def _aside(name: str, named: str) -> int:
     """0 for an element that may hold article text, 2 for one whose articles are not the page's, else 1."""
-    words = re.split(r"[\W_]+", _LAYOUT.sub("", named)) if named else ()
+    words = set(map(_meaning, named.split()))
     if name == "aside" or not HOLDERS.isdisjoint(words):
         return 2
     return int(name in ASIDE or not MARKS.isdisjoint(words))
@@ -172,7 +189,7 @@ def _slots(pages: pd.Series) -> pd.Series:
     return pd.Series(rows)
 
 
-def template_texts(pages: DataFrame) -> DataFrame:
+def template_texts(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``(host, fixed)`` from ``pages(host, page, html)``: the slots that hold text of the host's template."""
     found = pages.select("host", "page", F.explode(_slots("html")).alias("s")).select("host", "page", "s.*")
     slots = found.groupBy("host", "slot").agg(
@@ -182,9 +199,7 @@ def template_texts(pages: DataFrame) -> DataFrame:
     classes = slots.groupBy("host", "vector").agg(
         F.first("pages").alias("pages"), F.first("differ").alias("differ"),
         F.collect_list(F.when(F.col("same"), F.col("slot"))).alias("fixed"))
-    every = pages.groupBy("host").agg(F.count(F.lit(1)).alias("every"))
-    return (classes.where(F.col("differ") & (F.size("fixed") > 0)).join(every, "host")
-            .where(F.col("pages") * 100 >= F.col("every"))
+    return (classes.where(F.col("differ") & (F.size("fixed") > 0) & (F.col("pages") >= least_pages))
             .groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed")))
 
 
@@ -202,13 +217,14 @@ def _main_text(pages: pd.Series, fixed: pd.Series) -> pd.Series:
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
-                 html_column: str = "html") -> DataFrame:
-    """``(id, url, text, n_chars)`` for every page."""
+                 html_column: str = "html", least_pages: int = LEAST_PAGES) -> DataFrame:
+    """``(id, url, text, n_chars)`` for every page; text that fewer than ``least_pages`` share is no template's."""
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^(?:[\w+.-]+:)?//(?:[^/@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).alias("address"),
                         F.col(html_column).alias("html"), host.alias("host"))
-    # pinned, as Spark splits a hot host only in a join that both sides are shuffled for
-    fixed = pin(template_texts(rows.select("host", "page", "html")))
+    fixed = pin(template_texts(rows.select("host", "page", "html"), least_pages))
+    if (fixed.agg(F.sum(F.size("fixed"))).first()[0] or 0) <= MOST_BROADCAST:
+        fixed = F.broadcast(fixed)  # otherwise both sides are shuffled and Spark splits a hot host
     text = _main_text("html", "fixed")
     return (rows.join(fixed, "host", "left").select("page", "address", text.alias("text"))
             .select(F.col("page").alias(id_column), F.col("address").alias(url_column), "text",

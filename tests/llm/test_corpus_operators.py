@@ -256,9 +256,10 @@ def test_page_text_is_the_article(spark):
     assert got == {1: body, 2: body, 3: body, 4: "plain <text", 5: "", 6: ""}
 
 
-def page_texts(spark, pages, host="http://a.example/"):
-    rows = [(i, host, page) for i, page in enumerate(pages)]
-    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+def page_texts(spark, pages, least_pages=3):
+    rows = [(i, "http://a.example/", page) for i, page in enumerate(pages)]
+    docs = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = extract_text(docs, least_pages=least_pages).collect()
     return [r.text for r in sorted(got)]
 
 
@@ -287,6 +288,19 @@ def test_names_hide_only_what_is_no_part_of_the_article(spark):
     assert got == ["Head Related work Chart", "One Two Three Four", "Text", "Text"]
 
 
+def test_class_names_are_read_as_a_whole(spark):
+    kept = ["content comments-open", "entry ad-free", "post social-post", "story share-enabled", "no-sidebar"]
+    gone = ["ad-box", "site-header", "comment-list", "cookie_banner_2", "related-posts", "main-nav wide"]
+    page = "<body><div class='{}'><p>Words</p></div></body>"
+    assert page_texts(spark, [page.format(x) for x in kept + gone]) == ["Words"] * len(kept) + [""] * len(gone)
+
+
+def test_text_that_few_pages_share_stays_whatever_the_size_of_the_host(spark):
+    page = "<body><div>{0}</div><div class='{1}'>A sentence of both</div></body>"
+    pages = [page.format(prose(i), "x" if i < 2 else f"y{'z' * i}") for i in range(30)]
+    assert all(text.endswith("A sentence of both") for text in page_texts(spark, pages) + page_texts(spark, pages[:2]))
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_one(spark, docs):
     tree = regular_tree(2, 2, 4)
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text")).unionByName(
