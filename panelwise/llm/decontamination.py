@@ -13,7 +13,8 @@
 
 Words are runs of letters, marks and digits in lower case; in scripts without spaces,
 every character is a word.  Items of fewer than five words are one shingle of all their
-words, which a document holds as it is or not at all.  Only the distinct
+words, which a document holds as it is or not at all; those of one word or fewer than
+eight characters are not looked for.  Only the distinct
 shingles of the items are broadcast, and only while their counted number is small.
 
 Defined results: NULL and empty texts hold nothing; items without a word match
@@ -38,7 +39,9 @@ _BLOCKS, _BLOCK_BITS = 8, 8
 _NEAR = [0] + [sum(1 << b for b in flipped) for k in (1, 2) for flipped in combinations(range(_BLOCK_BITS), k)]
 #: Up to so many distinct item shingles, of 8 bytes each, are sent to every executor.
 MOST_BROADCAST = 1_000_000
-_WEIGHT_BITS = 8
+_WEIGHT_BITS = 24  # a shingle of more characters than fit, 16 million, counts as so many
+#: Words and characters that an item needs to be looked for; shorter ones stand in texts by chance.
+LEAST_WORDS, LEAST_CHARS = 2, 8
 
 
 def words(text: Column) -> Column:
@@ -47,17 +50,17 @@ def words(text: Column) -> Column:
 
 def _short_passages(docs: DataFrame, items: DataFrame) -> DataFrame | None:
     """``(id, item, start, similarity)`` of ``items(item, w)`` of fewer than five words in ``docs(id, w)``."""
-    found = None
-    for (n,) in items.select(F.size("w").alias("n")).where(F.col("n").between(1, WIDTH - 1)).distinct().collect():
-        parts = docs.select("id", F.posexplode(F.transform("w", lambda _, i: F.slice("w", i + 1, n))).alias("start", "w"))
-        same = (parts.join(items.where(F.size("w") == n), "w").groupBy("id", "item")
-                .agg(F.min("start").alias("start")).withColumn("similarity", F.lit(1.0)))
-        found = same if found is None else found.union(same)
-    return found
+    lengths = [n for n, in items.select(F.size("w")).distinct().collect()]
+    if not lengths:
+        return None
+    parts = F.flatten(F.array(*[F.transform("w", lambda _, i: F.struct(i.alias("start"), F.slice("w", i + 1, n).alias("w")))
+                                for n in lengths]))
+    return (docs.select("id", F.explode(parts).alias("p")).select("id", "p.*").join(items, "w")
+            .groupBy("id", "item").agg(F.min("start").alias("start")).withColumn("similarity", F.lit(1.0)))
 
 
 def _shingles(tokens: Column) -> Column:
-    """Distinct shingles of a word array: hashes whose low eight bits are the weight."""
+    """Distinct shingles of a word array: hashes whose low bits are the weight."""
     def one(i: Column) -> Column:
         part = F.slice(tokens, i, WIDTH)
         weight = F.least(F.length(F.array_join(part, "")), F.lit((1 << _WEIGHT_BITS) - 1))
@@ -99,7 +102,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
                        item_text_column: str = "text") -> DataFrame:
     """``(id, item, start_word, similarity)``: the best window of each document for each item it holds."""
     items = (benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("w")))
-    short = items.where(F.size("w") < WIDTH)
+    short = items.where(F.size("w").between(LEAST_WORDS, WIDTH - 1)
+                        & (F.length(F.array_join("w", "")) >= LEAST_CHARS))
     items = items.where(F.size("w") >= WIDTH)
     items = pin(items.select("item", "w", F.size("w").alias("length"), _shingles(F.col("w")).alias("shingles"))
                 .withColumn("print", simhash(F.col("shingles"))))

@@ -172,7 +172,7 @@ def test_short_items_and_items_without_spaces_are_found(spark):
     item = "日本の首都はどこですか"
     docs = spark.createDataFrame([(1, "Say: two WORDS, again two words"), (2, "two other words"), (3, "問題" + item + "東京")],
                                  "doc_id long, text string")
-    items = spark.createDataFrame([(1, "two words"), (2, item), (3, "?")], "item_id long, text string")
+    items = spark.createDataFrame([(1, "two words"), (2, item), (3, "?"), (4, "again"), (5, "say two")], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.start_word) for r in benchmark_passages(docs, items).collect()}
     assert got == {(1, 1, 1), (3, 2, 2)}
 
