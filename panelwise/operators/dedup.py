@@ -96,3 +96,14 @@ def update_matching(df: DataFrame, other: DataFrame, on: Sequence[str],
     out = [F.when(matched, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments
            else F.col(c) for c in df.columns]
     return joined.select(*out)
+
+
+def update_from(df: DataFrame, other: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Take ``columns`` from the row of ``other`` with the same key, NULLs included; other rows stay as they are.
+
+    ``other`` must have at most one row for each key.
+    """
+    found = other.select(*on, F.struct(*columns).alias("_new"))
+    new = F.col("_new")
+    return df.join(found, list(on), "left").select(*[
+        F.when(new.isNotNull(), new[c]).otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])

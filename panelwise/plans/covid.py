@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelwise.functions.numeric import percentage, rounded_percentage, rounded_ratio
 from panelwise.functions.text import parse_count, unreadable
@@ -33,10 +34,10 @@ from panelwise.operators.windows import (
     trailing_days,
     week_start,
 )
-from panelwise.sources.catalog import publish_shared_view, publish_view, stage
+from panelwise.sources.catalog import conform, publish_shared_view, publish_view, stage
 from panelwise.sources.readers import covid_deaths, covid_vaccinations
 from panelwise.sources.schemas import COVID_DEATHS, COVID_VACCINATIONS_TYPED, STAGED_VACCINATIONS
-from panelwise.sources.storage import new_location, subpath
+from panelwise.sources.storage import new_location, pin, subpath
 
 KEY = ["location", "date"]
 # Literals of the queries.
@@ -473,7 +474,7 @@ def covid_rolling_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(rolled, ROLLING_VIEW)
 
 
-def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Joined deaths and vaccinations grouped per day, in the staging table's column order.
 
     Grouped by deaths' continent, location, date and population and by the
@@ -481,10 +482,9 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs.  Both sides are counted per group before the join, so the sum is
     doses x deaths rows x vaccination rows and no pair is materialised.
     """
-    d = (covid_deaths(spark, data_dir)
-         .groupBy("continent", "location", "date", "population")
+    d = (deaths.groupBy("continent", "location", "date", "population")
          .agg(F.count(F.lit(1)).alias("_d_rows")))
-    v = (covid_vaccinations(spark, data_dir)
+    v = (vaccinations
          .select("location", "date", parse_count("new_vaccinations").alias("new_vaccinations"))
          .groupBy("location", "date", "new_vaccinations")
          .agg(F.count(F.lit(1)).alias("_v_rows")))
@@ -494,13 +494,60 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                     total.alias("total_vaccines"))
 
 
+def staged_totals(staged: DataFrame) -> DataFrame:
+    """Total vaccinations per country location and population of staged rows."""
+    return _countries(staged).groupBy("location", "population").agg(F.sum("total_vaccines").alias("total_vaccines"))
+
+
 def covid_staged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the grouped join into a typed table, then total vaccinations per country
     location and population, largest first."""
-    staged = stage(staged_rows(spark, data_dir), STAGING_TABLE, STAGED_VACCINATIONS)
-    return (_countries(staged).groupBy("location", "population")
-            .agg(F.sum("total_vaccines").alias("total_vaccines"))
-            .orderBy(F.desc_nulls_last("total_vaccines"), "location", "population"))
+    rows = staged_rows(covid_deaths(spark, data_dir), covid_vaccinations(spark, data_dir))
+    staged = stage(rows, STAGING_TABLE, STAGED_VACCINATIONS)
+    return staged_totals(staged).orderBy(F.desc_nulls_last("total_vaccines"), "location", "population")
+
+
+class StagedDeliveries:
+    """The staged table under ``location``, kept current from one delivery of reports to the next.
+
+    A delivery stages its dates anew, from all their reports so far, in a folder of its
+    own.  Reports are only ever added, so the newest rows of a date replace all earlier
+    ones, and no date without new reports is read or written.
+    """
+
+    _STORED = T.StructType([*STAGED_VACCINATIONS.fields, T.StructField("delivery", T.IntegerType())])
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
+
+    def add(self, delivery: int, deaths: DataFrame, vaccinations: DataFrame, new: Column) -> None:
+        """Stage the dates of ``new`` reports; ``deaths`` and ``vaccinations`` hold all that are delivered so far."""
+        dates = pin(deaths.where(new).select("date").union(vaccinations.where(new).select("date")).distinct())
+        rows = staged_rows(deaths.join(dates, "date", "left_semi"), vaccinations.join(dates, "date", "left_semi"))
+        (conform(rows, STAGED_VACCINATIONS).write.mode("errorifexists")
+         .parquet(subpath(self.location, f"delivery={delivery}")))
+
+    def read(self) -> DataFrame:
+        """The staged rows as of the last delivery."""
+        rows = self.spark.read.schema(self._STORED).parquet(self.location)
+        newest = rows.groupBy("date").agg(F.max("delivery").alias("delivery"))
+        return rows.join(newest, ["date", "delivery"], "left_semi").select(*STAGED_VACCINATIONS.names)
+
+
+def covid_totals_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged totals after each yearly delivery of reports, each recalculating only the days it reports on."""
+    deaths, vaccinations = covid_deaths(spark, data_dir), covid_vaccinations(spark, data_dir)
+    year = F.year(utc_date("reported_at"))
+    folder = new_location(spark, "totals_by_delivery")
+    staged, totals = StagedDeliveries(spark, subpath(folder, "staged")), subpath(folder, "totals")
+    years = deaths.select(year.alias("y")).union(vaccinations.select(year.alias("y"))).where("y is not null")
+    deliveries = [y for y, in years.distinct().orderBy("y").collect()]  # a handful, whatever the number of reports
+    for delivery in deliveries:
+        staged.add(delivery, deaths.where(year <= delivery), vaccinations.where(year <= delivery), year == delivery)
+        staged_totals(staged.read()).write.parquet(subpath(totals, f"delivery={delivery}"))
+    written = spark.read.schema("location string, population decimal(18,0), total_vaccines long, delivery int")
+    found = written.parquet(*[totals] if deliveries else [])
+    return found.select("delivery", "location", "population", "total_vaccines")
 
 
 def _coverage(spark: SparkSession, data_dir: str) -> DataFrame:

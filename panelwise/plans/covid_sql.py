@@ -267,6 +267,18 @@ FROM staged WHERE continent IS NOT NULL
 GROUP BY location, population
 ORDER BY total_vaccines DESC NULLS LAST"""
 
+COVID_TOTALS_BY_DELIVERY = f"""
+WITH deliveries AS (
+  SELECT year(reported_at) AS delivery FROM covid_deaths UNION SELECT year(reported_at) FROM covid_vaccinations
+)
+SELECT CAST(y.delivery AS INTEGER) AS delivery, d.location, CAST(d.population AS DECIMAL(18,0)) AS population,
+       CAST(sum({_count('v.new_vaccinations')}) AS BIGINT) AS total_vaccines
+FROM deliveries y
+JOIN covid_deaths d ON year(d.reported_at) <= y.delivery
+JOIN covid_vaccinations v ON d.location = v.location AND d.date = v.date AND year(v.reported_at) <= y.delivery
+WHERE d.continent IS NOT NULL
+GROUP BY y.delivery, d.location, d.population"""
+
 _COVERAGE = f"""
 coverage AS (
   SELECT v.location, d.population,
@@ -422,6 +434,7 @@ COVID_SQL = {
     "covid_rolling_percentage": COVID_ROLLING_PERCENTAGE,
     "covid_rolling_view": COVID_ROLLING_VIEW,
     "covid_staged_totals": COVID_STAGED_TOTALS,
+    "covid_totals_by_delivery": COVID_TOTALS_BY_DELIVERY,
     "covid_vaccination_coverage": COVID_VACCINATION_COVERAGE,
     "covid_vaccination_extremes": COVID_VACCINATION_EXTREMES,
     "covid_rollup_coverage": COVID_ROLLUP_COVERAGE,

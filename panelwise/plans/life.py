@@ -28,7 +28,13 @@ from pyspark.sql import functions as F
 from panelwise.functions.numeric import safe_divide
 from panelwise.functions.text import blank_to_null, is_blank, parse_decimal, unreadable
 from panelwise.operators.aggregates import span_completeness
-from panelwise.operators.dedup import duplicate_keys, keep_lowest_id, number_duplicates
+from panelwise.operators.dedup import (
+    delete_matching,
+    duplicate_keys,
+    keep_lowest_id,
+    number_duplicates,
+    update_from,
+)
 from panelwise.operators.fill import (
     fill_from_group,
     gap_estimates,
@@ -37,9 +43,10 @@ from panelwise.operators.fill import (
     overwrite_group,
 )
 from panelwise.plans import life_analysis as analysis
+from panelwise.sources.partitions import PartitionedTable
 from panelwise.sources.readers import covid_deaths, life_records, read_csv_text, typed_fields
 from panelwise.sources.schemas import LIFE_PANEL, LIFE_RECORDS
-from panelwise.sources.storage import new_location, subpath
+from panelwise.sources.storage import new_location, pin, subpath
 
 KEY = ["country", "year"]
 # Status values in the order a missing status is filled from a country's other rows.
@@ -183,6 +190,34 @@ def life_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_life_records(raw, new_location(spark, "life_clean_panel")).table
 
 
+def correct_stored(table: PartitionedTable) -> list[int]:
+    """Merge the copies of each country-year of a stored table; returns the years that were rewritten.
+
+    The row with the lowest ``row_id`` stays and takes the life expectancy of the latest
+    copy that has one.  Years without copies are not touched.
+    """
+    dated = F.when(F.col("life_expectancy").isNotNull(), F.col("row_id"))
+    revised = (table.read().groupBy(*KEY)
+               .agg(F.count(F.lit(1)).alias("copies"), F.min("row_id").alias("kept_id"),
+                    F.max_by("life_expectancy", dated).alias("life_expectancy"))
+               .where("copies > 1"))
+    revised = pin(revised)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        surplus = rows.join(revised.select(*KEY, "kept_id"), KEY).where("row_id > kept_id")
+        return update_from(delete_matching(rows, surplus, ["row_id"]), revised, KEY, ["life_expectancy"])
+
+    return table.change(revised, merged)
+
+
+def life_corrections_applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life records stored as they came, then corrected in place by their own revisions."""
+    table = PartitionedTable(spark, subpath(new_location(spark, "life_corrections"), "table"), LIFE_PANEL, "year")
+    table.create(normalize(life_records(spark, data_dir)))
+    correct_stored(table)
+    return table.read()
+
+
 def life_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row counting what the cleaning job did: rows read, duplicates removed,
     statuses filled and still missing, values interpolated and still missing."""

@@ -68,6 +68,13 @@ def _mean(expr: str, scale: int, value_scale: int) -> str:
 
 LIFE_RECORDS_INGEST = "WITH" + _NORMALIZED + "\nSELECT * FROM norm"
 
+LIFE_CORRECTIONS_APPLIED = "WITH" + _NORMALIZED + """
+SELECT n.* REPLACE ((SELECT c.life_expectancy FROM norm c
+                     WHERE c.country = n.country AND c.year = n.year AND c.life_expectancy IS NOT NULL
+                     ORDER BY c.row_id DESC LIMIT 1) AS life_expectancy)
+FROM norm n
+WHERE NOT EXISTS (SELECT 1 FROM norm c WHERE c.country = n.country AND c.year = n.year AND c.row_id < n.row_id)"""
+
 LIFE_CLEAN_PANEL = "WITH" + _CLEAN + "\nSELECT * FROM clean"
 
 LIFE_INTERPOLATED = LIFE_CLEAN_PANEL
@@ -397,6 +404,7 @@ FROM figures"""
 # Query name -> expected-result SQL.
 LIFE_SQL = {
     "life_records_ingest": LIFE_RECORDS_INGEST,
+    "life_corrections_applied": LIFE_CORRECTIONS_APPLIED,
     "life_clean_panel": LIFE_CLEAN_PANEL,
     "life_cleaning_audit": LIFE_CLEANING_AUDIT,
     "life_duplicate_keys": LIFE_DUPLICATE_KEYS,
