@@ -34,7 +34,7 @@ from panelwise.operators.windows import (
     trailing_days,
     week_start,
 )
-from panelwise.sources.catalog import conform, publish_shared_view, publish_view, stage
+from panelwise.sources.catalog import conform, publish_shared_view, publish_view, stage, store_in_buckets
 from panelwise.sources.readers import covid_deaths, covid_vaccinations
 from panelwise.sources.schemas import COVID_DEATHS, COVID_VACCINATIONS_TYPED, STAGED_VACCINATIONS
 from panelwise.sources.storage import new_location, pin, subpath
@@ -321,6 +321,29 @@ def covid_location_name_variants(spark: SparkSession, data_dir: str) -> DataFram
     return counted.filter(F.col("n_variants") > 1).select("name_key", "location", "n_variants")
 
 
+def covid_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, the days that joining both panels leaves out, and those lost to spelling alone.
+
+    Spellings of a name differ in case or white space only.  They are compared beside the
+    join, which takes names as they are, and so do the results.
+    """
+    deaths = covid_deaths(spark, data_dir).select(*KEY).distinct().withColumn("reported", F.lit(True))
+    doses = (_latest_vaccinations(spark, data_dir).select(*KEY, "new_vaccinations").withColumn("vaccinated", F.lit(True)))
+    days = deaths.join(doses, KEY, "full")
+    spelling = F.lower(F.trim(F.regexp_replace("location", r"[\s\p{Z}]+", " ")))
+    same_name = Window.partitionBy(spelling, "date")
+    lacking = F.col("reported").isNull() | F.col("vaccinated").isNull()
+    # a table has the day under another spelling if any name has it there, as this one has not
+    elsewhere = F.when(F.col("reported").isNull(), F.max("reported").over(same_name)).otherwise(
+        F.max("vaccinated").over(same_name))
+    marked = days.withColumn("respelt", lacking & elsewhere.isNotNull())
+    return marked.groupBy("location").agg(
+        F.count("reported").alias("death_dates"), F.count("vaccinated").alias("vaccination_dates"),
+        F.count(F.when(~lacking, 1)).alias("common_dates"),
+        F.coalesce(F.sum(F.when(F.col("reported").isNull(), F.col("new_vaccinations"))), F.lit(0)).alias("lost_doses"),
+        F.count(F.when(F.col("respelt"), 1)).alias("spelling_dates"))
+
+
 # --- ingest -------------------------------------------------------------------
 
 @dataclass
@@ -436,14 +459,13 @@ def covid_vaccinations_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- joined panels ------------------------------------------------------------
 
-def _rolling(spark: SparkSession, data_dir: str, deaths_filter: Column | None = None) -> DataFrame:
+def _rolling(deaths: DataFrame, vaccinations: DataFrame, deaths_filter: Column | None = None) -> DataFrame:
     """Every country deaths row beside every vaccinations row of equal location and
     date, with the running total of parsed doses over the location's pairs."""
-    d = _countries(covid_deaths(spark, data_dir)).select(
-        "continent", "location", "date", "population")
+    d = _countries(deaths).select("continent", "location", "date", "population")
     if deaths_filter is not None:
         d = d.filter(deaths_filter)
-    v = covid_vaccinations(spark, data_dir).select(
+    v = vaccinations.select(
         "location", "date", "new_vaccinations",
         parse_count("new_vaccinations").alias("_doses"))
     return running_total_of_join(d, v, ["location"], "date", "_doses",
@@ -456,21 +478,36 @@ _ROLLING_COLUMNS = ["continent", "location", "date", "population", "new_vaccinat
 
 def covid_rolling_vaccinations_us(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined panels for the United States with a running total of new vaccinations."""
-    rolled = _rolling(spark, data_dir, F.col("location") == F.lit(US))
+    rolled = _rolling(covid_deaths(spark, data_dir), covid_vaccinations(spark, data_dir), F.col("location") == US)
     return rolled.select(*_ROLLING_COLUMNS)
 
 
+def rolling_percentage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Running vaccinations per country location with their percentage of population."""
+    return _rolling(deaths, vaccinations).select(
+        *_ROLLING_COLUMNS, percentage("rolling_people_vaccinated", "population").alias("vaccine_percentage"))
+
+
 def covid_rolling_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running vaccinations per country location with their percentage of population."""
-    rolled = _rolling(spark, data_dir)
-    return rolled.select(*_ROLLING_COLUMNS,
-                         percentage("rolling_people_vaccinated", "population")
-                         .alias("vaccine_percentage"))
+    return rolling_percentage(covid_deaths(spark, data_dir), covid_vaccinations(spark, data_dir))
+
+
+def store_panels(spark: SparkSession, data_dir: str, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Both panels as tables in equal buckets by location and date, which joins on them read without a shuffle."""
+    return (store_in_buckets(covid_deaths(spark, data_dir), "covid_deaths_stored", KEY, buckets),
+            store_in_buckets(covid_vaccinations(spark, data_dir), "covid_vaccinations_stored", KEY, buckets))
+
+
+def covid_rolling_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running vaccinations from panels stored for repeated joins on location and date."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rolling_percentage(*store_panels(spark, data_dir, buckets))
 
 
 def covid_rolling_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined country panels with running vaccinations, published as a view and read back."""
-    rolled = _rolling(spark, data_dir).select(*_ROLLING_COLUMNS)
+    rolled = _rolling(covid_deaths(spark, data_dir), covid_vaccinations(spark, data_dir)).select(*_ROLLING_COLUMNS)
     return publish_view(rolled, ROLLING_VIEW)
 
 

@@ -214,6 +214,22 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({_PARSED_VACCINATIONS}))
 WHERE rn = 1"""
 
+COVID_JOIN_LOSSES = rf"""
+WITH names AS (SELECT location FROM covid_deaths UNION SELECT location FROM covid_vaccinations),
+spelt AS (SELECT location, lower(trim(regexp_replace(location, '[\s\p{{Z}}]+', ' ', 'g'))) AS name FROM names),
+d AS (SELECT DISTINCT location, name, date FROM covid_deaths JOIN spelt USING (location)),
+v AS (SELECT location, name, date, new_vaccinations FROM ({COVID_VACCINATIONS_LATEST}) JOIN spelt USING (location))
+SELECT location, (SELECT count(*) FROM d WHERE d.location = s.location) AS death_dates,
+       (SELECT count(*) FROM v WHERE v.location = s.location) AS vaccination_dates,
+       (SELECT count(*) FROM d JOIN v USING (location, date) WHERE d.location = s.location) AS common_dates,
+       COALESCE((SELECT CAST(sum(new_vaccinations) AS BIGINT) FROM v ANTI JOIN d USING (location, date)
+                 WHERE v.location = s.location), 0) AS lost_doses,
+       (SELECT count(*) FROM (SELECT location, name, date FROM d ANTI JOIN v USING (location, date)) a
+        WHERE a.location = s.location AND (a.name, a.date) IN (SELECT (name, date) FROM v))
+       + (SELECT count(*) FROM (SELECT location, name, date FROM v ANTI JOIN d USING (location, date)) a
+          WHERE a.location = s.location AND (a.name, a.date) IN (SELECT (name, date) FROM d)) AS spelling_dates
+FROM spelt s"""
+
 COVID_VACCINATION_DROPS = f"""
 WITH latest AS ({COVID_VACCINATIONS_LATEST}),
 present AS (SELECT location, date, people_vaccinated FROM latest
@@ -432,6 +448,8 @@ COVID_SQL = {
     "covid_vaccinations_latest": COVID_VACCINATIONS_LATEST,
     "covid_rolling_vaccinations_us": COVID_ROLLING_VACCINATIONS_US,
     "covid_rolling_percentage": COVID_ROLLING_PERCENTAGE,
+    "covid_rolling_stored": COVID_ROLLING_PERCENTAGE,
+    "covid_join_losses": COVID_JOIN_LOSSES,
     "covid_rolling_view": COVID_ROLLING_VIEW,
     "covid_staged_totals": COVID_STAGED_TOTALS,
     "covid_totals_by_delivery": COVID_TOTALS_BY_DELIVERY,

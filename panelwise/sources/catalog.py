@@ -11,6 +11,8 @@ other sessions find it after this one has ended.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +84,21 @@ def stage(df: DataFrame, name: str, schema: T.StructType, location: str | None =
     return spark.table(name)
 
 
+def store_in_buckets(df: DataFrame, name: str, keys: Sequence[str], buckets: int,
+                     location: str | None = None) -> DataFrame:
+    """Store ``df`` as table ``name`` in ``buckets`` files by a hash of ``keys``, sorted by them, and read it back.
+
+    Joins and aggregates on ``keys`` of tables with equally many buckets need no shuffle.
+    """
+    spark = df.sparkSession
+    location = location or new_location(spark, f"buckets-{name}")
+    drop_table(spark, name)
+    # dealt out as the buckets are, so that each is written by one task into one file
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", location).saveAsTable(name))
+    return spark.table(name)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as session view ``name`` (replacing an earlier one) and read it back."""
     spark = df.sparkSession
