@@ -9,7 +9,7 @@ when an earlier line, by document id and place, has an equal or similar set.
    Jaccard similarity t or more share a shingle among the rarest n - ceil(t n) + 1
    of each, so only this prefix is listed.  Shingles that only one entry has are
    dropped at once.
-3. Entries of one list are joined if sizes, places in the prefix and a bitmap of
+3. Entries of one list are joined if sizes, places in the prefix and bitmaps of
    each set (whose differing bits count differing shingles) leave a match
    possible.  First each entry meets the earliest of its list, which settles
    most of a large family of variants with a linear number of pairs; only what is
@@ -35,6 +35,7 @@ from panelwise.sources.storage import pin
 
 BUCKETS = 1 << 16
 _HASH_BITS = 48
+_BITMAPS = 4  # of 64 bits each; fewer let most pairs of loosely related lines through
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -69,13 +70,21 @@ def _ranks(lines: DataFrame) -> Column:
 def _could_match(a: str, b: str, percent: int) -> Column:
     """Whether sizes, prefix places and bitmaps of two entries allow the similarity."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differing = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    differing = sum((F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in range(_BITMAPS)),
+                    F.lit(0))
     shared = F.least((n + m - differing) / 2,
                      F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place")) + F.least(
                          F.col(f"{a}.place"), F.col(f"{b}.place")))
     return (100 + percent) * shared >= percent * (n + m)
 
 
+def _bitmap(i: int) -> Column:
+    """Bitmap ``i`` of the column ``items``: each item flips one bit of one bitmap."""
+    mine = F.filter("items", lambda h: F.shiftright(h, 6).bitwiseAND(_BITMAPS - 1) == i)
+    return F.aggregate(mine, F.lit(0).cast("long"), lambda acc, h: acc.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))).alias(f"bits{i}")
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """``(id, line, exact)`` of every line to remove; ``exact`` if an earlier line has the same words."""
@@ -86,17 +95,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
     n = F.size("items")
     prefix = F.slice("items", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
     classes = pin(ordered.select("id", "line", "entry", prefix.alias("prefix")))
-    # one row for each different line, so that a line of many documents is listed once
-    entries = classes.groupBy("entry").agg(F.min(F.struct("id", "line")).alias("first"),
-                                           F.any_value("prefix").alias("prefix"))
-    first = pin(entries)
+    first = pin(classes.groupBy("entry").agg(F.min(F.struct("id", "line")).alias("first")))
 
+    # a line of many documents is listed once
+    postings = (classes.groupBy("entry").agg(F.any_value("prefix").alias("prefix"))
+                .select("entry", F.posexplode("prefix").alias("place", "item")))
     # items that only one line has are dropped where they arrive, without a second shuffle of all items
     same_item = Window.partitionBy("item")
-    places = pin(first.select("entry", F.posexplode("prefix").alias("place", "item")).repartition("item")
-                 .withColumn("listed", F.count(F.lit(1)).over(same_item)).where("listed > 1")
+    places = pin(postings.repartition("item").withColumn("listed", F.count(F.lit(1)).over(same_item)).where("listed > 1")
                  .select("item", "entry", "place"))
-    first = first.select("entry", "first")
 
     # full sets of the listed entries, from the documents of their first lines
     wanted = (places.select("entry").distinct().join(first, "entry").groupBy(F.col("first.id").alias("id"))
@@ -105,12 +112,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_column: str = "doc_id"
             .select(F.split(docs[text_column], "\n").alias("lines"), F.explode(wanted["wanted"]).alias("w"))
             .select("w.*", settled(words(F.get("lines", F.col("w.first.line")))).alias("words"))
             .where(F.xxhash64("words") == F.col("entry")))
-    bits = F.aggregate("items", F.lit(0).cast("long"), lambda acc, h: acc.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
     full = pin(held.select("entry", "first", settled(F.array_distinct(_shingles())).alias("items"))
-               .dropDuplicates(["entry"]).withColumn("bits", bits))
-    listed = pin(places.join(full.select("entry", "first", F.size("items").alias("n"), "bits"), "entry")
-                 .select("item", F.struct("first", "entry", "n", "place", "bits").alias("e")))
+               .dropDuplicates(["entry"]).select("*", *map(_bitmap, range(_BITMAPS))))
+    maps = [f"bits{i}" for i in range(_BITMAPS)]
+    listed = pin(places.join(full.select("entry", "first", F.size("items").alias("n"), *maps), "entry")
+                 .select("item", F.struct("first", "entry", "n", "place", *maps).alias("e")))
 
     earliest = listed.groupBy("item").agg(F.min("e").alias("lead"))
     pairs = (listed.join(earliest, "item")
