@@ -436,11 +436,16 @@ def covid_vaccinations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_covid_vaccinations(raw, new_location(spark, "covid_vaccinations_ingest")).table
 
 
-def _latest_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parse_vaccinations(covid_vaccinations(spark, data_dir)).filter(_has_key())
+def latest_vaccinations(vaccinations: DataFrame) -> DataFrame:
+    """One current, parsed vaccination report per (location, date)."""
+    parsed = parse_vaccinations(vaccinations).filter(_has_key())
     return keep_latest(parsed, KEY, ["reported_at"]).select(*parsed.columns)
 
 
+def _latest_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_vaccinations(covid_vaccinations(spark, data_dir))
+
+
 def covid_vaccination_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current vaccination reports whose cumulative people vaccinated falls below the
     location's previous reported day with a count."""
@@ -655,6 +660,13 @@ def _only_continent(df: DataFrame, name: str) -> DataFrame:
     return _countries(df).groupBy("location").agg(F.when(low == high, low).alias(name))
 
 
+def only_continents(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """``(location, continent)``: the one continent that death reports name or, if they name none, vaccination reports."""
+    own, other = _only_continent(deaths, "_own").withColumn("_named", F.lit(True)), _only_continent(vaccinations, "_other")
+    return own.join(other, "location", "full").select(
+        "location", F.when(F.col("_named"), F.col("_own")).otherwise(F.col("_other")).alias("continent"))
+
+
 def repair_continents(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Fill a NULL continent from the location's other reports, else from its vaccination reports.
 
