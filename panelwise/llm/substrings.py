@@ -247,13 +247,13 @@ def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str =
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
 
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.md5(text).alias("text_id"))
+    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("text_id"))
     parts = (rows.where(F.octet_length("text") >= least)
-             .select("id", "text_id", F.explode(cut("text")).alias("s")).select("id", "text_id", "s.*"))
+             .select("text_id", F.explode(cut("text")).alias("s")).select("text_id", "s.*"))
     parts = _written(parts)
     entries = parts.groupBy("gram", "content").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("text_id", "id", "start", "size", "contexts")).alias("holder"))
+        F.min(F.struct("text_id", "start", "size", "contexts")).alias("holder"))
     entries = _written(entries.select("gram", "content", "holder", (F.col("copies") > 1).alias("copied")))
     sides = entries.select("gram", "content", F.explode("holder.contexts").alias("context"))
     shared = sides.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
@@ -263,8 +263,9 @@ def duplicated_substrings(docs: DataFrame, least: int = LEAST, id_column: str =
              .where(F.col("bytes") > index_bytes).select("gram"))
     large = _written(large)
     wanted = (contested
-              .groupBy("holder.text_id", F.col("holder.id").alias("holder_id"))
+              .groupBy("holder.text_id")
               .agg(F.collect_list(F.struct("gram", "content", "holder.start", "holder.size")).alias("parts")))
+    wanted = wanted.join(rows.groupBy("text_id").agg(F.min("id").alias("holder_id")), "text_id")
     # whole rows are dealt out just as for the last join, so Spark shuffles the texts once;
     # of the copies of a text, only the row with the smallest id sends its segments on
     held = (rows.join(wanted, "text_id").where(F.col("id").eqNullSafe(F.col("holder_id")))
