@@ -4,6 +4,10 @@ Each stage takes (spark, docs, folder of tables) and works on all that the stage
 before it kept.  ``run`` writes every stage's result as Parquet in the shared
 checkpoint folder and reads it back, so a lost executor or a failed stage never
 costs the work of earlier stages.
+
+Documents with a NULL or empty text go in the first stage, as too short.  Of rows with
+equal texts one is left; the others lose all their lines and go on as empty texts, which
+become rows without pieces.  Columns other than the id and the text pass unread.
 """
 
 from __future__ import annotations
