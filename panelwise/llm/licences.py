@@ -1,8 +1,8 @@
 """Licence scan: whole texts and single lines that are a known licence or notice.
 
-Every text is brought to a canonical form (lower case, copyright lines dropped,
-punctuation and spacing folded, spelling variants made equal), hashed, and
-looked up by a hash join in the digests of known texts.  A licence inside
+Every text is brought to a canonical form (lower case, copyright lines, list markers and
+the holder's name in clauses dropped, punctuation and spacing folded, spelling variants
+made equal), hashed, and looked up by a hash join in the digests of known texts.  A licence inside
 other prose on the same line is no match: a unit has to be the licence as a
 whole.  The known texts are a table of licences, standard headers and notices,
 one row each, and can be replaced by a fuller one.  Only digests are joined; the
@@ -37,19 +37,34 @@ _COPYRIGHT_LINE = r"(?m)^[ \t*#/]*(?:portions )?(?:copyright(?: ©| \(c\))? (?:\
 _HEAD_LINE = (r"\G(?:((?:[^\p{L}\p{N}\n]*|[^\n]{0,60}\blicen[sc]e\b[^\n]{0,40})\n)"
               r"|[ \t*#/]*(?:portions )?(?:copyright\b|\(c\)|©)[^\n]*(\n))")
 
+#: Numbers and letters of list items, which begin a text or follow punctuation: "; and (b) ", but not "version 2.".
+_LIST_MARKER = r"(\A|[:;.,])([\s*#/>-]+(?:(?:and|or)\s+)?|\A)[(\[]?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)\]](?=\s)"
+
+#: Clauses in which a licence lets everyone put the holder's name, up to 15 words of it.
+_HOLDERS = (
+    (r"\bneither the names? of (?:\S+ ){1,15}?nor the names? of (?:\S+ ){0,15}?contributors\b", "neither holder nor contributors"),
+    (r"\bis provided by (?:\S+ ){1,15}?as is\b", "is provided by holder as is"),
+    (r"\bin no event shall (?:\S+ ){1,15}?be liable\b", "in no event shall holder be liable"),
+)
+
 
 def canonical(text: Column) -> Column:
     """Canonical form of ``text``, its lines kept apart."""
     form = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
     form = F.regexp_replace(form, _HEAD_LINE, "$1$2")
+    form = F.regexp_replace(form, _LIST_MARKER, "$1$2")
     form = F.regexp_replace(form, r"[^\p{L}\p{M}\p{N}\n]+", " ")
     for found, put in EQUIVALENT:
         form = F.replace(form, F.lit(found), F.lit(put))
     return form
 
 
-def _folded(form: Column) -> Column:
-    return F.trim(F.regexp_replace(form, r"\s+", " "))
+def _digest(form: Column) -> Column:
+    """The digest of a canonical text or line, whatever its line breaks and the holder it names."""
+    folded = F.trim(F.regexp_replace(form, r"\s+", " "))
+    for clause, put in _HOLDERS:
+        folded = F.regexp_replace(folded, clause, put)
+    return F.md5(folded)
 
 
 def licence_table(spark: SparkSession) -> DataFrame:
@@ -59,7 +74,7 @@ def licence_table(spark: SparkSession) -> DataFrame:
 
 def known_digests(known: DataFrame) -> DataFrame:
     """``(license_id, digest)`` of the canonical form of each text of ``known(license_id, body)``."""
-    return known.select("license_id", F.md5(_folded(canonical(F.col("body")))).alias("digest")).distinct()
+    return known.select("license_id", _digest(canonical(F.col("body"))).alias("digest")).distinct()
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -74,9 +89,9 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     unit = "struct<line:int,digest:string>"
     lines = F.split("form", "\n")
     whole = F.array(F.struct(F.lit(None).cast("int").alias("line"),
-                             F.md5(_folded(F.col("form"))).alias("digest")).cast(unit))
+                             _digest(F.col("form")).alias("digest")).cast(unit))
     single = F.transform(lines, lambda x, i: F.struct(
-        (i + 1).alias("line"), F.md5(F.trim(x)).alias("digest")).cast(unit))
+        (i + 1).alias("line"), _digest(x).alias("digest")).cast(unit))
     units = (docs.select(F.col(id_column), canonical(F.col(text_column)).alias("form"))
              .where(F.col("form").isNotNull())
              .select(id_column, F.explode(F.when(F.size(lines) > 1, F.concat(whole, single))

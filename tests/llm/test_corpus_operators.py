@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from panelwise.llm.components import components
 from panelwise.llm.decontamination import benchmark_passages, drop_contaminated
 from panelwise.llm.licence_texts import known_texts
-from panelwise.llm.licences import find_licences
+from panelwise.llm.licences import find_licences, known_digests, licence_table
 from panelwise.llm.line_dedup import drop_repeated_lines, repeated_lines
 from panelwise.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from panelwise.llm.page_text import extract_text
@@ -127,6 +128,22 @@ def test_copyright_lines_without_a_year_do_not_hide_a_licence(spark):
     assert ids(find_licences(docs).where("scope = 'text'")) == [0, 1, 2, 3, 4, 10]
 
 
+def test_bullets_and_named_holders_do_not_hide_a_licence(spark):
+    bsd = max((t for n, t in known_texts() if n == "BSD-3-Clause"), key=len)
+    bullets = re.sub(r"(?m)^\d\. ", "* ", bsd)
+    # made-up holders
+    named = re.sub(r"(?i)the name of [^.]*? nor", "the name of Example Widgets, Inc. nor", bsd)
+    liable = re.sub(r"(?s)IN NO EVENT SHALL.*?BE\s+LIABLE", "IN NO EVENT SHALL EXAMPLE LTD. BE LIABLE", bullets)
+    comment = "/*\n" + re.sub("(?m)^", " * ", named.replace("1. ", "(a) ").replace("2. ", "(b) ")) + "\n */"
+    rows = [bsd, bullets, named, liable, comment, " ".join(bsd.split()), bsd.replace("retain", "remove"),
+            "The BSD licence says: neither the name of the holder nor the names of its contributors may be used."]
+    docs = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
+    got = find_licences(docs).where("scope = 'text'")
+    assert ids(got) == [0, 1, 2, 3, 4, 5] and {r.license_id for r in got.collect()} == {"BSD-3-Clause"}
+    digests = known_digests(licence_table(spark)).groupBy("digest").count()
+    assert digests.where("count > 1").isEmpty()  # no two licences have become one
+
+
 def test_repeated_lines_match_brute_force(docs):
     lines = [((i, k), shingles(x)) for i, t in enumerate(TEXTS) for k, x in enumerate((t or "").split("\n"))
              if x.split()]
