@@ -4,10 +4,11 @@
    window as long as the item may hold it: the window starts as far before the
    shingle as the item does.
 2. Every such window gets a 64-bit SimHash, in which each shingle votes with the
-   number of its characters.  Item fingerprints are indexed in eight blocks of
-   eight bits, each with all values up to two flipped bits.  Fingerprints that
-   differ in at most 23 bits agree to two bits in at least one block, so the
-   index finds all of them.
+   number of its characters.  Item fingerprints are indexed in four blocks of
+   sixteen bits, each with all values up to three flipped bits.  Fingerprints that
+   differ in at most 15 bits agree to three bits in at least one block, so the
+   index finds all of them, and about one in 25 unrelated pairs.  Of the windows
+   at 80 % similarity about one in 50 lies outside the radius, above 85 % hardly any.
 3. Candidates are verified by the exact similarity of the weighted shingle sets:
    characters in shared shingles over characters in all of them.
 
@@ -23,6 +24,7 @@ nothing; rows that repeat an id are reported once.
 
 from __future__ import annotations
 
+import json
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +36,9 @@ from panelwise.sources.storage import pin
 
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 _UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
-RADIUS = 23
-_BLOCKS, _BLOCK_BITS = 8, 8
-_NEAR = [0] + [sum(1 << b for b in flipped) for k in (1, 2) for flipped in combinations(range(_BLOCK_BITS), k)]
+_BLOCKS, _BLOCK_BITS, _FLIPS = 4, 16, 3
+RADIUS = _BLOCKS * (_FLIPS + 1) - 1
+_NEAR = [sum(1 << b for b in flipped) for k in range(_FLIPS + 1) for flipped in combinations(range(_BLOCK_BITS), k)]
 #: Up to so many distinct item shingles, of 8 bytes each, are sent to every executor.
 MOST_BROADCAST = 1_000_000
 _WEIGHT_BITS = 24  # a shingle of more characters than fit, 16 million, counts as so many
@@ -91,10 +93,13 @@ def simhash(shingles: Column) -> Column:
 
 def _blocks(fingerprint: str, near: list[int]) -> Column:
     """``(block, value)`` for every block of a fingerprint, with the bits of ``near`` flipped."""
-    return F.explode(F.array(*[
-        F.struct(F.lit(b).alias("block"),
-                 F.shiftright(fingerprint, b * _BLOCK_BITS).bitwiseAND(255).bitwiseXOR(F.lit(x)).alias("value"))
-        for b in range(_BLOCKS) for x in near])).alias("key")
+    flips = F.from_json(F.lit(json.dumps(near)), "array<bigint>")
+
+    def block(b: int) -> Column:
+        value = F.shiftright(fingerprint, b * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
+        return F.transform(flips, lambda x: F.struct(F.lit(b).alias("block"), value.bitwiseXOR(x).alias("value")))
+
+    return F.explode(F.flatten(F.array(*map(block, range(_BLOCKS))))).alias("key")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 80, id_column: str = "doc_id",
