@@ -14,6 +14,7 @@
 4. Members around one centre that are still apart are compared with each other
    inside the join, which passes on links only, never the pairs it looks at.
    Sizes and the number of shingles that nobody else has rule most pairs out first.
+   A large family is dealt into parts, and every two parts meet in a task of their own.
 5. Linked classes are merged into components.
 
 Misses are possible only where two linked sets share fewer than half of their
@@ -41,6 +42,8 @@ from panelwise.sources.storage import pin
 SKETCH = 32
 #: Pairs whose estimated similarity is below this are dropped without a look at the full sets.
 LEAST_ESTIMATE = 0.5
+#: Members of a family in one part, about.
+PART_MEMBERS = 500
 
 _SET = [StructField("n", LongType()), StructField("digest", BinaryType())]
 _SKETCHED = StructType([*_SET, StructField("values", ArrayType(LongType(), False))])
@@ -133,12 +136,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
                .select("node", "n", "values", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
                .where(_similar(F.col("common"), F.col("n"), F.col("common"), percent)))
     grouped = pin(grouped.join(mixed, "centre", "left_semi").join(bounded, "node"))
-    one, two = (grouped.select("centre", *[F.col(c).alias(f"{c}_{side}") for c in
-                                           ("node", "root", "n", "common", "values")]) for side in "ab")
+    parts = grouped.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / PART_MEMBERS).alias("parts"))
+    dealt = (grouped.join(parts, "centre").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+             .withColumn("last", F.col("parts") - 1))
+    one, two = (dealt.select("centre", *cell, *[F.col(c).alias(f"{c}_{side}") for c in
+                                                ("node", "root", "n", "common", "values")])
+                for side, cell in (("a", (F.col("part").alias("low"), F.explode(F.sequence("part", "last")).alias("high"))),
+                                   ("b", (F.explode(F.sequence(F.lit(0).cast("long"), "part")).alias("low"),
+                                          F.col("part").alias("high")))))
     possible = _similar(F.least("common_a", "common_b"), F.col("n_a"), F.col("n_b"), percent)
     shared = F.size(F.array_intersect("values_a", "values_b"))
-    more = (one.join(two, (one["centre"] == two["centre"]) & (F.col("node_a") < F.col("node_b"))
-                     & (F.col("root_a") != F.col("root_b")) & possible
+    once = (one["low"] < one["high"]) | (F.col("node_a") < F.col("node_b"))
+    more = (one.join(two, (one["centre"] == two["centre"]) & (one["low"] == two["low"]) & (one["high"] == two["high"])
+                     & once & (F.col("root_a") != F.col("root_b")) & possible
                      & _similar(shared, F.col("n_a"), F.col("n_b"), percent))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
     found = components(links.union(more))

@@ -168,6 +168,22 @@ def test_near_duplicates_match_brute_force(docs):
     assert set(ids(drop_near_duplicates(docs, 85))) == {i for i in group if group[i] == i}
 
 
+def test_a_large_family_is_compared_in_parts(spark, monkeypatch):
+    # half of each text is the same everywhere, so the centre of the family links only its own kind
+    texts = [prose(500, 60) + " " + edited(prose(501 + kind, 60), *random.Random(i).sample(range(60), i % 3))
+             for i, kind in enumerate([*range(8)] * 6)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    sets = [*map(shingles, texts)]
+    near = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if 100 * len(x & y) >= 85 * len(x | y)}
+    want = [*range(len(texts))]
+    for _ in want:
+        for a, b in near:
+            want[a] = want[b] = min(want[a], want[b])
+    monkeypatch.setattr("panelwise.llm.near_duplicates.PART_MEMBERS", 5)
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want and 1 < len(set(want)) < len(texts)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = dict(tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect())
@@ -185,6 +201,33 @@ def test_benchmark_passages_are_found_and_clean_documents_stay(spark):
     assert ids(drop_contaminated(docs, items)) == [2, 4, 5, 6]
 
 
+def test_benchmark_passages_match_brute_force_near_the_threshold(spark):
+    rng = random.Random(5)
+    names = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 12))) for _ in range(4000)]
+    items = {i: rng.choices(names, k=rng.randint(20, 80)) for i in range(150)}
+
+    def weighed(words):
+        return {tuple(words[i:i + 5]): len("".join(words[i:i + 5])) for i in range(len(words) - 4)}
+
+    docs, similar = {}, {}
+    for i, item in items.items():
+        for copy in range(4):  # one changed word takes up to five shingles with it
+            changed = list(item)
+            for at in rng.sample(range(len(item)), rng.randint(0, max(1, len(item) // 25))):
+                changed[at] = "changed"
+            docs[10 * i + copy] = rng.choices(names, k=30) + changed + rng.choices(names, k=30)
+            x, y = weighed(item), weighed(changed)
+            both = sum(x[k] for k in x.keys() & y)
+            similar[10 * i + copy, i] = both / (sum(x.values()) + sum(y.values()) - both)
+    got = {(r.doc_id, r.item_id) for r in benchmark_passages(
+        spark.createDataFrame([(k, " ".join(w)) for k, w in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")).collect()}
+    want = {pair for pair, share in similar.items() if share >= 0.8}
+    close = {pair for pair in want if similar[pair] < 0.87}
+    assert got <= want and len(close) > 80
+    assert len(got & close) >= 0.95 * len(close) and len(got) >= 0.98 * len(want)
+
+
 def test_short_items_and_items_without_spaces_are_found(spark):
     item = "日本の首都はどこですか"
     docs = spark.createDataFrame([(1, "Say: two WORDS, again two words"), (2, "two other words"), (3, "問題" + item + "東京")],
