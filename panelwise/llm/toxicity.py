@@ -7,11 +7,14 @@ far to trust it.  Features whose ratio could be chance are left out, which keeps
 very long texts from adding up noise.
 
 The model is fitted on a bounded sample of labelled rows, taken in the order of a
-hash of their ids; it is a small array that travels with the scoring function.
+hash of their ids.  Spark counts the features of the sample by class, and only those
+with enough evidence are brought together for the fit, however long the texts are.
+The model is a small array that travels with the scoring function.
 Scoring reads every text whole, needs no shuffle and takes texts in chunks.
 
 Defined results: NULL and empty texts get the score of a text without evidence;
-repeated rows score alike; labels that are NULL are not learned from.
+repeated rows score alike; labels that are NULL are not learned from; of texts that
+repeat an id the least is learned from.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
+from panelwise.sources.storage import pin
+
 SIZES = (4, 5, 6)
 FEATURE_BITS = 20
 #: Labelled texts used to fit the model, at most.
@@ -88,21 +93,11 @@ def _features(texts: pd.Series) -> pd.Series:
     return pd.Series(rows)
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray) -> Model:
-    """The classifier for texts given as sets of ``features`` and their labels."""
-    size = 1 << FEATURE_BITS
-    if not len(features) or toxic.all() or not toxic.any():
+def fit(known: list[np.ndarray], toxic: np.ndarray, used: np.ndarray, scale: np.ndarray) -> Model:
+    """The classifier for texts given as places in ``used``, the features with log ratios ``scale``."""
+    if toxic.all() or not toxic.any():
         return Model(np.empty(0, np.int64), np.empty(0), 8.0 if len(toxic) and toxic.all() else -8.0)
-    bad, good = np.ones(size), np.ones(size)
-    for found, is_toxic in zip(features, toxic):
-        (bad if is_toxic else good)[found] += 1
-    ratio = np.log(bad / (toxic.sum() + 2)) - np.log(good / ((~toxic).sum() + 2))
-    used = np.flatnonzero(np.abs(ratio) > LEAST_EVIDENCE * np.sqrt(1 / bad + 1 / good))
-    place = np.full(size, -1)
-    place[used] = np.arange(len(used))
-    known = [at[at >= 0] for at in (place[found] for found in features)]
     at, row = np.concatenate(known), np.repeat(np.arange(len(known)), [len(x) for x in known])
-    scale = ratio[used]
 
     weights, bias = np.zeros(len(used)), float(np.log(toxic.mean() / (1 - toxic.mean())))
     y, n = toxic.astype(float), len(toxic)
@@ -118,19 +113,36 @@ def fit(features: list[np.ndarray], toxic: np.ndarray) -> Model:
     return Model(used, weights * scale, bias)
 
 
+def _telling(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features of ``sample(toxic, features)`` whose log ratio is no chance, ascending, and their ratios."""
+    texts = {toxic: count for toxic, count in sample.groupBy("toxic").count().collect()}
+    bad, good = (F.count(F.when(is_one, 1)) + 1 for is_one in (F.col("toxic"), ~F.col("toxic")))
+    found = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+             .agg((F.log(bad / (texts.get(True, 0) + 2)) - F.log(good / (texts.get(False, 0) + 2))).alias("ratio"),
+                  F.sqrt(1 / bad + 1 / good).alias("error"))
+             .where(F.abs("ratio") > LEAST_EVIDENCE * F.col("error"))
+             .select("feature", "ratio").orderBy("feature").toPandas())
+    return found["feature"].to_numpy(np.int64), found["ratio"].to_numpy(float)
+
+
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           label_column: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit a model on at most ``sample_rows`` of the labelled ``docs``."""
-    chosen = (labels.where(F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("_id"))
-              .agg(F.max(label_column).alias("_toxic")).orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    sample = (docs.join(F.broadcast(chosen), docs[id_column] == chosen["_id"])
-              .select("_id", "_toxic", F.col(text_column).alias("_text")).dropDuplicates(["_id"])
-              .select("_toxic", _features("_text").alias("features")).toArrow())
-    features = []
-    for lists in sample.column("features").chunks:  # views of the collected batches, not copies
-        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-        features += [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
-    return fit(features, np.array(sample.column("_toxic").to_pylist(), int) == 1)
+    chosen = (labels.where(F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("id"))
+              .agg((F.max(label_column) == 1).alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(sample_rows))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sample = pin(texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+                 .select("toxic", _features("text").alias("features")))
+    used, ratio = _telling(sample)
+
+    def places(found: pd.Series) -> pd.Series:
+        return pd.Series([np.flatnonzero(np.isin(used, x)).astype(np.int32) for x in found])
+
+    places.__annotations__ = {"found": pd.Series, "return": pd.Series}
+    known = F.pandas_udf(places, ArrayType(IntegerType(), False))
+    rows = sample.select("toxic", known("features").alias("known")).toArrow()
+    lists = [np.asarray(x, np.int64) for x in rows.column("known").to_pylist()]
+    return fit(lists, np.array(rows.column("toxic").to_pylist(), bool), used, ratio)
 
 
 def score_texts(texts: pd.Series, table: np.ndarray, bias: float) -> pd.Series:

@@ -302,6 +302,9 @@ def test_toxicity_learns_from_labels_and_scores_odd_texts(spark):
     got = {r.doc_id: r for r in toxicity_scores(docs, train(docs, labels)).collect()}
     assert sum(got[i].predicted == y for i, _, y in rows if i >= 300) >= 98
     assert got[900].score == got[901].score and got[900].predicted == 0
+    clashing = docs.selectExpr("*", "text as id", "doc_id as toxic"), labels.selectExpr("*", "'x' as text", "1 as id")
+    again = toxicity_scores(clashing[0], train(*clashing))
+    assert {r.doc_id: round(r.score, 9) for r in again.collect()} == {i: round(r.score, 9) for i, r in got.items()}
 
 
 def test_page_text_is_the_article(spark):
