@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.plans import covid, covid_series, life
+from panelwise.plans import covid, covid_series, life, life_estimates
 from panelwise.plans.covid import LATEST_ANALYSES
 from panelwise.plans.life_analysis import ANALYSES
 from panelwise.sources.schemas import COVID_DEATHS, LIFE_PANEL
@@ -28,7 +28,7 @@ from panelwise.streaming import jobs
 def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every named query of the workloads, by name."""
     out = {}
-    for module in (life, covid, covid_series, jobs):
+    for module in (life, life_estimates, covid, covid_series, jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if (name.startswith(("life_", "covid_")) and callable(fn)

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelwise.plans.covid import latest_reports, latest_vaccinations, only_continents
+from panelwise.operators.dedup import keep_latest
+from panelwise.plans.covid import latest_reports, latest_vaccinations, only_continents, utc_date
 from panelwise.sources.readers import covid_deaths, covid_vaccinations
 from panelwise.sources.storage import new_location, subpath
 
@@ -94,3 +96,79 @@ def milestones(panel: DataFrame) -> DataFrame:
 def covid_vaccination_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each country had vaccinated each tenth of its population, and how long that took from its first dose."""
     return milestones(covid_clean_panel(spark, data_dir))
+
+
+#: Days whose new cases make up a day's level, and the level per 100,000 people that a wave begins with.
+LEVEL_DAYS, LEAST_LEVEL = 14, 20
+_WAVE = ("location string, wave int, start_date date, peak_date date, end_date date, peak_level bigint, "
+         "cases bigint, deaths bigint")
+
+
+def find_waves(days: pd.DataFrame) -> pd.DataFrame:
+    """The waves of one location from its ``days`` in any order, each with its ``level`` and whether it is ``high`` enough."""
+    found: list[dict] = []
+    wave, lowest = None, None
+    for day in days.sort_values("date").itertuples():
+        if wave is None:
+            lowest = day.level if lowest is None else min(lowest, day.level)
+            if not day.high or day.level < 2 * lowest:
+                continue
+            wave = {"location": day.location, "wave": len(found) + 1, "start_date": day.date, "peak_date": day.date,
+                    "end_date": None, "peak_level": day.level, "cases": 0, "deaths": 0}
+            found.append(wave)
+        wave["cases"] += day.new_cases
+        wave["deaths"] += day.new_deaths
+        if day.level > wave["peak_level"]:
+            wave["peak_level"], wave["peak_date"] = day.level, day.date
+        elif 2 * day.level <= wave["peak_level"]:
+            wave["end_date"], wave, lowest = day.date, None, day.level
+    return pd.DataFrame(found, columns=[c.split()[0] for c in _WAVE.split(", ")])
+
+
+def waves(panel: DataFrame) -> DataFrame:
+    """When the waves of each location of a cleaned ``panel`` began, peaked and ended, and what they brought.
+
+    A wave begins when the cases of two weeks have doubled from their lowest since the last
+    one, and ends when they have halved from their highest.
+    """
+    recent = Window.partitionBy("location").orderBy("date").rowsBetween(1 - LEVEL_DAYS, Window.currentRow)
+    high = (F.col("population") > 0) & (F.col("level").cast("decimal(20,0)") * 100_000
+                                        >= F.col("population").cast("decimal(20,0)") * LEAST_LEVEL)
+    days = panel.select("location", "date", "population", "new_cases", "new_deaths", F.sum("new_cases").over(recent).alias("level"))
+    return (days.select("location", "date", "level", F.coalesce(high, F.lit(False)).alias("high"), "new_cases", "new_deaths")
+            .groupBy("location").applyInPandas(find_waves, _WAVE))  # a row for each day of a location
+
+
+def covid_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each location's waves of infection began, peaked and ended, with their cases and deaths."""
+    return waves(covid_clean_panel(spark, data_dir))
+
+
+def counts_by_delay(deaths: DataFrame) -> DataFrame:
+    """How many dates and cases of each location were known 0, 1, 2 ... days after the dates concerned.
+
+    Reports become one row per date and delay, then differences to what was known before,
+    so that running totals over a location's delays give what was known at each.
+    """
+    delay = F.greatest(F.datediff(utc_date("reported_at"), F.col("date")), F.lit(0))
+    reports = keep_latest(deaths.select("*", delay.alias("delay")).where("delay is not null"), [*KEY, "delay"], ["reported_at"])
+    by_delay = Window.partitionBy(*KEY).orderBy("delay")
+    cases = F.coalesce("new_cases", F.lit(0))
+    changes = (reports.select("location", "delay", (cases - F.lag(cases, 1, 0).over(by_delay)).alias("cases"),
+                              F.when(F.row_number().over(by_delay) == 1, 1).otherwise(0).alias("dates"))
+               .groupBy("location", "delay").agg(F.sum("cases").alias("cases"), F.sum("dates").alias("dates")))
+    spans = changes.groupBy("location").agg(F.max("delay").alias("last"))
+    every = spans.select("location", F.explode(F.sequence(F.lit(0), "last")).alias("delay"))
+    location = Window.partitionBy("location")
+    so_far = location.orderBy("delay")
+    known = every.join(changes, ["location", "delay"], "left").select(
+        "location", F.col("delay").alias("days_after"),
+        F.coalesce(F.sum("dates").over(so_far), F.lit(0)).alias("known_dates"),
+        F.coalesce(F.sum("cases").over(so_far), F.lit(0)).alias("known_cases"), F.sum("cases").over(location).alias("final"))
+    return known.select("location", "days_after", "known_dates", "known_cases",
+                        F.try_divide(F.col("known_cases").cast("double"), F.col("final").cast("double")).alias("known_share"))
+
+
+def covid_counts_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each location's case count was known so many days after the date concerned."""
+    return counts_by_delay(covid_deaths(spark, data_dir))

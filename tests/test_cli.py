@@ -14,7 +14,7 @@ def test_registry_holds_every_query():
     names = cli.registry()
     assert "covid_rolling_percentage" in names and "life_clean_panel" in names
     assert "covid_daily_totals_stream" in names
-    assert len(names) == 91
+    assert len(names) == 96
 
 
 def test_list_prints_names_and_summaries(capsys):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from panelwise.plans import covid_series, covid_series_sql
@@ -12,7 +13,8 @@ from tests.conftest import assert_same_rows, data_dir, duck
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["covid_clean_panel", "covid_vaccination_milestones"])
+@pytest.mark.parametrize("name", ["covid_clean_panel", "covid_vaccination_milestones", "covid_waves",
+                                  "covid_counts_by_delay"])
 def test_matches_expected_sql(spark, name, scale):
     folder = data_dir(scale)
     got = getattr(covid_series, name)(spark, folder)
@@ -32,3 +34,12 @@ def test_lowered_totals_are_reported(spark, tmp_path):
     assert got == [(1, True, 5, 5, 0), (2, True, 20, 15, 0), (3, False, 20, 0, 0), (4, True, 20, 0, 0), (5, True, 20, 0, 0)]
     assert [(r.date.day, r.column_name, r.reported_value, r.new_value) for r in out.lowered.collect()] == [
         (2, "total_cases", 90, 20)]
+
+
+def test_waves_double_and_halve():
+    days = pd.DataFrame({"date": pd.date_range("2021-01-01", periods=11).date, "level": [4, 5, 8, 20, 20, 11, 10, 19, 20, 9, 30],
+                         "location": "Aland", "high": True, "new_cases": 1, "new_deaths": 2})
+    got = [(r.wave, r.start_date.day, r.peak_date.day, r.end_date and r.end_date.day, r.peak_level, r.cases, r.deaths)
+           for r in covid_series.find_waves(days).itertuples()]
+    assert got == [(1, 3, 4, 7, 20, 5, 10), (2, 9, 9, 10, 20, 2, 4), (3, 11, 11, None, 30, 1, 2)]
+    assert covid_series.find_waves(days.assign(high=False)).empty
