@@ -536,6 +536,18 @@ def staged_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
                     total.alias("total_vaccines"))
 
 
+def staged_rows_of(dates: DataFrame, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The staged rows of ``dates``, which holds each of its days once.
+
+    Reports of other days are left out before any shuffle, and the rest are shuffled once,
+    by location and date, for both the counts and the join.
+    """
+    def affected(reports: DataFrame, *columns: str) -> DataFrame:
+        return reports.select(*KEY, *columns).join(F.broadcast(dates), "date", "left_semi").repartition(*KEY)
+
+    return staged_rows(affected(deaths, "continent", "population"), affected(vaccinations, "new_vaccinations"))
+
+
 def staged_totals(staged: DataFrame) -> DataFrame:
     """Total vaccinations per country location and population of staged rows."""
     return _countries(staged).groupBy("location", "population").agg(F.sum("total_vaccines").alias("total_vaccines"))
@@ -565,7 +577,7 @@ class StagedDeliveries:
     def add(self, delivery: int, deaths: DataFrame, vaccinations: DataFrame, new: Column) -> None:
         """Stage the dates of ``new`` reports; ``deaths`` and ``vaccinations`` hold all that are delivered so far."""
         dates = pin(deaths.where(new).select("date").union(vaccinations.where(new).select("date")).distinct())
-        rows = staged_rows(deaths.join(dates, "date", "left_semi"), vaccinations.join(dates, "date", "left_semi"))
+        rows = staged_rows_of(dates, deaths, vaccinations)
         (conform(rows, STAGED_VACCINATIONS).write.mode("errorifexists")
          .parquet(subpath(self.location, f"delivery={delivery}")))
 
@@ -573,7 +585,8 @@ class StagedDeliveries:
         """The staged rows as of the last delivery."""
         rows = self.spark.read.schema(self._STORED).parquet(self.location)
         newest = rows.groupBy("date").agg(F.max("delivery").alias("delivery"))
-        return rows.join(newest, ["date", "delivery"], "left_semi").select(*STAGED_VACCINATIONS.names)
+        # a row for each day, however many rows are staged
+        return rows.join(F.broadcast(newest), ["date", "delivery"], "left_semi").select(*STAGED_VACCINATIONS.names)
 
 
 def covid_totals_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

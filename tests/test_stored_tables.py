@@ -72,6 +72,21 @@ def test_a_delivery_stages_only_its_dates(spark, tmp_path):
     assert {r.date.day for r in second.collect()} == {2, 3}
 
 
+def test_a_delivery_shuffles_each_report_once(spark, tmp_path):
+    deaths, doses = spark.createDataFrame([], COVID_DEATHS), spark.createDataFrame([], COVID_VACCINATIONS)
+    staged = covid.StagedDeliveries(spark, str(tmp_path / "staged"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        staged.add(2021, deaths, doses, F.lit(True))
+        rows = covid.staged_rows_of(deaths.select("date").distinct(), deaths, doses)
+        restaged, read = (df._jdf.queryExecution().executedPlan().toString() for df in (rows, staged.read()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert restaged.count("Exchange hashpartitioning(location") == 2
+    assert "BroadcastHashJoin" in read and "SortMergeJoin" not in read
+
+
 def test_no_reports_mean_no_deliveries(spark, tmp_path):
     empty = str(tmp_path / "none")
     for name, schema in (("covid_deaths", COVID_DEATHS), ("covid_vaccinations", COVID_VACCINATIONS)):
