@@ -26,7 +26,8 @@ TOTALS = ("total_cases", "total_deaths")
 
 def _settled(total: str) -> Column:
     """The lowest ``total`` of this or any later day, 0 at least; days without one repeat the day before."""
-    later = Window.partitionBy("location").orderBy("date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # from the last day back, so that each day adds to one running minimum
+    later = Window.partitionBy("location").orderBy(F.desc("date"))
     return F.when(F.col(total).isNotNull(), F.greatest(F.min(total).over(later), F.lit(0)))
 
 

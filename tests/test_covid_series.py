@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pandas as pd
 import pytest
@@ -36,6 +37,20 @@ def test_lowered_totals_are_reported(spark, tmp_path):
         (2, "total_cases", 90, 20)]
 
 
+@pytest.fixture
+def series_plan(spark):
+    series = covid_series.daily_series(spark.createDataFrame([], COVID_DEATHS), spark.createDataFrame([], COVID_VACCINATIONS))
+    return series._jdf.queryExecution().executedPlan().toString()
+
+
+# A frame from a day to the last one is gone through anew for every day.
+TO_THE_END = r"[^)]*\) windowspecdefinition\([^)]*currentrow\$\(\), unboundedfollowing"
+
+
+def test_lowest_later_totals_take_one_pass(series_plan):
+    assert "min(total_cases" in series_plan and not re.search(r"min\(total_" + TO_THE_END, series_plan)
+
+
 def test_waves_double_and_halve():
     days = pd.DataFrame({"date": pd.date_range("2021-01-01", periods=11).date, "level": [4, 5, 8, 20, 20, 11, 10, 19, 20, 9, 30],
                          "location": "Aland", "high": True, "new_cases": 1, "new_deaths": 2})
