@@ -41,10 +41,10 @@ def daily_series(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
              .groupBy("location", F.greatest("date", "first").alias("date"))
              .agg(F.max("people_vaccinated").alias("people_vaccinated")))
     so_far = Window.partitionBy("location").orderBy("date")
-    onwards = so_far.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     panel = days.join(reports, KEY, "left").join(doses, KEY, "left").select(
         *KEY, F.coalesce("reported", F.lit(False)).alias("reported"),
-        F.coalesce(F.last("population", True).over(so_far), F.first("population", True).over(onwards)).alias("population"),
+        F.coalesce(F.last("population", True).over(so_far), F.first("population", True).over(ever)).alias("population"),
         *[F.col(t).alias(f"reported_{t}") for t in TOTALS], *[_settled(t).alias(t) for t in TOTALS],
         F.max("people_vaccinated").over(so_far).alias("people_vaccinated"))
     for total in TOTALS:

@@ -51,6 +51,10 @@ def test_lowest_later_totals_take_one_pass(series_plan):
     assert "min(total_cases" in series_plan and not re.search(r"min\(total_" + TO_THE_END, series_plan)
 
 
+def test_later_populations_take_one_pass(series_plan):
+    assert "last(population" in series_plan and not re.search(r"first\(population" + TO_THE_END, series_plan)
+
+
 def test_waves_double_and_halve():
     days = pd.DataFrame({"date": pd.date_range("2021-01-01", periods=11).date, "level": [4, 5, 8, 20, 20, 11, 10, 19, 20, 9, 30],
                          "location": "Aland", "high": True, "new_cases": 1, "new_deaths": 2})
