@@ -3,8 +3,8 @@
 The reports skip days, repeat totals that later fall, and leave populations out.  The
 cleaned panel has every day from a location's first to its last report.  A total that
 falls later was too high, so the lower figure holds from the day it is reached; every
-lowered report is listed.  Windows run over one row per day of a location, after the
-reports of a day have become one.
+lowered report is listed.  Windows run over the reports of a location, after those of a
+day have become one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators.dedup import keep_latest
@@ -24,35 +24,47 @@ KEY = ["location", "date"]
 TOTALS = ("total_cases", "total_deaths")
 
 
-def _settled(total: str) -> Column:
-    """The lowest ``total`` of this or any later day, 0 at least; days without one repeat the day before."""
-    # from the last day back, so that each day adds to one running minimum
-    later = Window.partitionBy("location").orderBy(F.desc("date"))
-    return F.when(F.col(total).isNotNull(), F.greatest(F.min(total).over(later), F.lit(0)))
-
-
 def daily_series(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """The cleaned panel, with the totals as reported in ``reported_total_cases`` and ``reported_total_deaths``."""
-    reports = latest_reports(deaths).select(*KEY, "population", *TOTALS).withColumn("reported", F.lit(True))
-    spans = reports.groupBy("location").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    days = spans.select("location", F.explode(F.sequence("first", "last")).alias("date"))
-    # vaccinations from before the first report count from that day on
-    doses = (latest_vaccinations(vaccinations).join(spans, "location")
-             .groupBy("location", F.greatest("date", "first").alias("date"))
-             .agg(F.max("people_vaccinated").alias("people_vaccinated")))
-    so_far = Window.partitionBy("location").orderBy("date")
-    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    panel = days.join(reports, KEY, "left").join(doses, KEY, "left").select(
-        *KEY, F.coalesce("reported", F.lit(False)).alias("reported"),
-        F.coalesce(F.last("population", True).over(so_far), F.first("population", True).over(ever)).alias("population"),
-        *[F.col(t).alias(f"reported_{t}") for t in TOTALS], *[_settled(t).alias(t) for t in TOTALS],
-        F.max("people_vaccinated").over(so_far).alias("people_vaccinated"))
-    for total in TOTALS:
-        panel = panel.withColumn(total, F.coalesce(F.last(total, True).over(so_far), F.lit(0)))
-    for total in TOTALS:
-        rise = F.col(total) - F.lag(total, 1, 0).over(so_far)
-        panel = panel.withColumn(total.replace("total", "new"), rise)
-    return panel.join(only_continents(deaths, vaccinations), "location", "left")
+    """The cleaned panel, with the totals as reported in ``reported_total_cases`` and ``reported_total_deaths``.
+
+    Reports of both panels are put in order once for each direction.  Each then stands for its day and
+    those up to the next report, so days without any are neither shuffled nor sorted.
+    """
+    # reports without a location tell which days there are, but no figures
+    known = F.col("location").isNotNull()
+    reports = latest_reports(deaths).select(
+        *KEY, F.lit(True).alias("of_cases"), *[F.when(known, F.col(c)).alias(c) for c in ("population", *TOTALS)])
+    doses = latest_vaccinations(vaccinations).select(*KEY, "people_vaccinated").where("people_vaccinated is not null")
+    events = reports.unionByName(doses.withColumn("of_cases", F.lit(False)), allowMissingColumns=True).where("date is not null")
+
+    report_day = F.when(F.col("of_cases"), F.col("date"))
+    # from the last day back, so that each day adds to one running minimum
+    later = (Window.partitionBy("location").orderBy(F.desc("date"), F.desc("of_cases"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    settled = events.select(
+        "*", F.max(report_day).over(later).alias("last"), F.last("population", True).over(later).alias("next_population"),
+        *[F.when(F.col(t).isNotNull(), F.greatest(F.min(t).over(later), F.lit(0))).alias(f"settled_{t}") for t in TOTALS])
+    in_order = Window.partitionBy("location").orderBy("date", "of_cases")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    total = {(t, name): F.coalesce(F.last(f"settled_{t}", True).over(window), F.lit(0))
+             for t in TOTALS for name, window in (("now", so_far), ("before", before))}
+    changes = settled.select(
+        *KEY, "of_cases", "last", F.min(report_day).over(so_far).alias("first"), F.lead("date").over(in_order).alias("next"),
+        F.coalesce(F.last("population", True).over(so_far), "next_population").alias("population"),
+        *[F.col(t).alias(f"reported_{t}") for t in TOTALS], *[total[t, "now"].alias(t) for t in TOTALS],
+        F.max("people_vaccinated").over(so_far).alias("people_vaccinated"),
+        *[(total[t, "now"] - total[t, "before"]).alias(t.replace("total", "new")) for t in TOTALS])
+    # the last report of a day knows all of it; vaccinations from before the first report count from that day on
+    changes = changes.where("first is not null and date <= last and (next is null or next > date)")
+    until = F.least(F.date_sub("next", 1), "last")
+    days = (changes.join(only_continents(deaths, vaccinations), "location", "left")
+            .withColumn("day", F.explode(F.sequence("date", until))))
+    same = F.col("day") == F.col("date")
+    return days.select(
+        "location", F.col("day").alias("date"), (same & F.col("of_cases") & known).alias("reported"), "population",
+        *[F.when(same, F.col(f"reported_{t}")).alias(f"reported_{t}") for t in TOTALS], *TOTALS, "people_vaccinated",
+        *[F.when(same, F.col(n)).otherwise(0).alias(n) for n in ("new_cases", "new_deaths")], "continent")
 
 
 @dataclass
@@ -84,12 +96,14 @@ def covid_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def milestones(panel: DataFrame) -> DataFrame:
     """The first day on which each country of a cleaned ``panel`` had vaccinated 10 %, 20 % ... of its population."""
     countries = panel.where(F.col("continent").isNotNull() & (F.col("people_vaccinated") > 0))
-    started = countries.groupBy("location").agg(F.min("date").alias("started"))
-    tenths = F.least(F.floor(F.col("people_vaccinated").cast("decimal(20,0)") * 10 / F.col("population")), F.lit(10))
-    reached = (countries.where("population > 0").withColumn("tenths", tenths.cast("int")).where("tenths > 0")
-               .groupBy("location", "continent", "tenths").agg(F.min("date").alias("date")))
-    return (reached.select("location", "continent", "date", F.explode(F.sequence(F.lit(1), "tenths")).alias("tenth"))
-            .groupBy("location", "continent", "tenth").agg(F.min("date").alias("reached_on")).join(started, "location")
+    # the least number of people that makes up each tenth, in whole numbers that never exceed the population
+    least = [F.expr(f"population div 10 * {k} + (population % 10 * {k} + 9) div 10") for k in range(1, 11)]
+    tenths = sum(((F.col("people_vaccinated") >= people).cast("int") for people in least), F.lit(0))
+    reached = (countries.withColumn("tenths", F.when(F.col("population") > 0, tenths).otherwise(0))
+               .groupBy("location", "continent", "tenths").agg(F.min("date").alias("date"))
+               .withColumn("started", F.min("date").over(Window.partitionBy("location"))).where("tenths > 0"))
+    return (reached.select("location", "continent", "date", "started", F.explode(F.sequence(F.lit(1), "tenths")).alias("tenth"))
+            .groupBy("location", "continent", "tenth", "started").agg(F.min("date").alias("reached_on"))
             .select("location", (F.col("tenth") * 10).alias("coverage"), "continent", "reached_on",
                     F.datediff("reached_on", "started").alias("days_since_first_dose")))
 

@@ -55,6 +55,26 @@ def test_later_populations_take_one_pass(series_plan):
     assert "last(population" in series_plan and not re.search(r"first\(population" + TO_THE_END, series_plan)
 
 
+def test_days_without_reports_are_added_after_the_last_shuffle(series_plan):
+    assert "Generate explode(sequence(" in series_plan and "Exchange" not in series_plan.split("Generate")[0]
+
+
+def test_vaccinations_on_days_without_case_reports(spark):
+    # reports made up for the test: cases on days 3 and 6; vaccinations before, between and after them
+    known = dt.datetime(2021, 6, 1)
+    cases = [("A", "Asia", "Aland", dt.date(2021, 1, day), None if day == 3 else 100, day, None, None, None, known) for day in (3, 6)]
+    doses = [("A", "Asia", "Aland", dt.date(2021, 1, day), None, people, known)
+             for day, people in ((1, "9"), (2, "4"), (5, "70"), (6, "20"), (8, "100"))]
+    vaccinations = spark.createDataFrame([dict(zip(("iso_code", "continent", "location", "date", "new_vaccinations",
+                                                    "people_vaccinated", "reported_at"), row)) for row in doses], COVID_VACCINATIONS)
+    panel = covid_series.daily_series(spark.createDataFrame(cases, COVID_DEATHS), vaccinations)
+    assert [(r.date.day, r.reported, r.population, r.total_cases, r.new_cases, r.people_vaccinated)
+            for r in panel.orderBy("date").collect()] == [
+        (3, True, 100, 3, 3, 9), (4, False, 100, 3, 0, 9), (5, False, 100, 3, 0, 70), (6, True, 100, 6, 3, 70)]
+    assert {(r.coverage, r.reached_on.day, r.days_since_first_dose) for r in covid_series.milestones(panel).collect()} == {
+        (tenth, 5, 2) for tenth in range(10, 80, 10)}
+
+
 def test_waves_double_and_halve():
     days = pd.DataFrame({"date": pd.date_range("2021-01-01", periods=11).date, "level": [4, 5, 8, 20, 20, 11, 10, 19, 20, 9, 30],
                          "location": "Aland", "high": True, "new_cases": 1, "new_deaths": 2})
