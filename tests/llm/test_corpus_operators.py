@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelwise.llm import line_dedup
 from panelwise.llm.components import components
 from panelwise.llm.decontamination import benchmark_passages, drop_contaminated
 from panelwise.llm.licence_texts import known_texts
@@ -26,6 +27,7 @@ from panelwise.llm.repetition import keep_varied, measure, repetition_report
 from panelwise.llm.sharding import regular_tree, shard_plan, with_new_region
 from panelwise.llm.substrings import duplicated_substrings
 from panelwise.llm.toxicity import toxicity_scores, train
+from panelwise.sources.storage import pin
 
 SCHEMA = "doc_id long, text string, digest string, n int, value string, entry string"
 VOCABULARY = [f"w{i}" for i in range(4000)]
@@ -154,6 +156,23 @@ def test_repeated_lines_match_brute_force(docs):
     assert kept[8] == "" and kept[0] == TEXTS[0] and kept[15] is None and kept[20] == prose(90)
 
 
+def test_sets_of_lines_are_not_shuffled_to_find_their_copies(spark, docs, monkeypatch):
+    plans = []
+
+    def pinned(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return pin(table)
+
+    monkeypatch.setattr(line_dedup, "pin", pinned)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated_lines(docs)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sets = next(plan for plan in plans if "bits0" in plan)
+    assert "Join" in sets and "Exchange" not in sets.split("Join")[0]
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {i: shingles(t) for i, t in enumerate(TEXTS)}
     group = {i: i for i in sets}
