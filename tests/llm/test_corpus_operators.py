@@ -173,6 +173,13 @@ def test_sets_of_lines_are_not_shuffled_to_find_their_copies(spark, docs, monkey
     assert "Join" in sets and "Exchange" not in sets.split("Join")[0]
 
 
+def test_texts_of_lines_without_a_candidate_are_held_back(spark):
+    docs = spark.createDataFrame([(i, f"{prose(i, 5)}\n{prose(-i, 5)}") for i in range(1000)], "doc_id long, text string")
+    wanted = spark.createDataFrame([((i, 1),) for i in (3, 500, 999)], "key struct<id: long, line: int>")
+    got = {tuple(r.key): r.body for r in line_dedup._wanted_lines(docs, wanted, "doc_id", "text").collect()}
+    assert {(i, 1): prose(-i, 5) for i in (3, 500, 999)}.items() <= got.items() and len(got) < 10
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {i: shingles(t) for i, t in enumerate(TEXTS)}
     group = {i: i for i in sets}
