@@ -156,6 +156,15 @@ def test_repeated_lines_match_brute_force(docs):
     assert kept[8] == "" and kept[0] == TEXTS[0] and kept[15] is None and kept[20] == prose(90)
 
 
+def test_lines_are_split_at_a_character_whatever_their_spaces(spark):
+    spaces = "\t\x0b\x0c\r "
+    texts = ["one two three four five six", *(f"{x}One{x}two{x}{x}three four{x}five six{x}" for x in spaces), spaces]
+    lines = line_dedup._lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), "doc_id", "text")
+    assert [r.n for r in lines.groupBy("entry").agg(F.count("id").alias("n")).collect()] == [6]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert ",  , -1)" in plan and "]+, -1)" not in plan
+
+
 def test_sets_of_lines_are_not_shuffled_to_find_their_copies(spark, docs, monkeypatch):
     plans = []
 
